@@ -1,0 +1,23 @@
+"""Join helpers that broadcast a side only after its size has been checked."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest number of rows a lookup list may have to be shipped whole to every task.
+BROADCAST_ROW_LIMIT = 100_000
+
+
+def fits_broadcast(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> bool:
+    """True when `df` has at most `max_rows` rows; reads at most max_rows + 1 of them."""
+    return df.limit(max_rows + 1).count() <= max_rows
+
+
+def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner",
+               max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Join to a side that is usually small: broadcast it when its row count is within bound,
+    else fall back to a shuffle join (sort-merge, with adaptive skew splitting)."""
+    if fits_broadcast(small, max_rows):
+        return big.join(F.broadcast(small), on, how)
+    return big.join(small, on, how)
