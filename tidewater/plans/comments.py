@@ -6,7 +6,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.operators import series as S
 from tidewater.operators import text as T
+from tidewater.session import run_folder
+from tidewater.sources.documents import append_documents, read_collection
 from tidewater.sources.tables import read_table
 
 
@@ -69,3 +72,13 @@ def approx_distinct_words_by_product(spark: SparkSession, data_dir: str) -> Data
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
     return T.top_words(_texts(spark, data_dir, "content"), k=k)
+
+
+def month_counts_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store month token counts as one `{token: "n"}` document each in a new monthcount
+    collection, then read the collection back as (label, value)."""
+    collection = f"{run_folder(spark, 'month_counts_to_documents')}/monthcount"
+    counts = T.token_count(_lines(spark, data_dir).select("value"), "value")
+    append_documents(S.count_documents(counts), collection)
+    docs = S.with_fields(read_collection(spark, collection))
+    return docs.select(F.explode("fields").alias("label", "value"))

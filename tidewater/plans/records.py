@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from tidewater.operators import ordered as O
 from tidewater.operators import records as R
+from tidewater.plans.jobs import DEFAULT_MAX_ROWS_PER_FILE, record_store_flush
+from tidewater.session import run_folder
 from tidewater.sources.tables import read_table
 
 DEFAULT_CUT = "2018-07-01 00:00:00"
@@ -94,3 +96,9 @@ def approx_hot_record_keys(spark: SparkSession, data_dir: str, share: float = 0.
 def record_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
     gets = read_table(spark, data_dir, "get_requests").select("request_id", "key")
     return R.lookup(gets, state(spark, data_dir)).select("request_id", "key", "found", "value")
+
+
+def record_store_flush_job(spark: SparkSession, data_dir: str,
+                           max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
+    return record_store_flush(spark, put_requests(spark, data_dir), run_folder(spark, "record_store_flush_job"),
+                              max_rows_per_file)

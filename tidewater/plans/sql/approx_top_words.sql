@@ -1,0 +1,2 @@
+-- approx_top_words: DuckDB statement over the tables as views.
+SELECT word, count(*) AS n FROM (SELECT unnest(regexp_extract_all(content, '[^ \t\n\r\f]+')) AS word FROM comment_texts) GROUP BY word ORDER BY n DESC, word LIMIT 100;
