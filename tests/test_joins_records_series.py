@@ -156,3 +156,34 @@ def test_documents_and_series(spark):
     assert raw.labels == ["2024-02", "2024-01", "2024-02", "2024-03"] and raw.counts == [5, 2, 3, 6]
     stored = S.count_documents(spark.createDataFrame([("2024-01", 3), ("", 1)], "token string, n bigint"))
     assert sorted(r.value for r in stored.collect()) == ['{"":"1"}', '{"2024-01":"3"}']
+
+
+def _brute_sessions(rows, gap):
+    result = []
+    for node in sorted({n for n, _ in rows}):
+        times = sorted(t for n, t in rows if n == node)
+        start = prev = None
+        count = 0
+        for t in times:
+            if prev is None or (t - prev).total_seconds() > gap:
+                if start is not None:
+                    result.append((node, start, prev, count))
+                start, count = t, 0
+            prev, count = t, count + 1
+        result.append((node, start, prev, count))
+    return sorted(result)
+
+
+def test_sessions_match_brute_force_with_ties_and_edges(spark):
+    import random
+    rng = random.Random(7)
+    base = dt.datetime(2018, 1, 1, 0, 59, 50)
+    rows = []
+    for _ in range(400):
+        node = rng.choice(["n1", "n1", "n1", "n2", "n3"])
+        seconds = rng.choice([rng.randint(0, 7200), rng.randint(0, 40), 10, 14, 18])
+        rows.append((node, base + dt.timedelta(seconds=seconds, microseconds=rng.choice([0, 0, 500000]))))
+    events = spark.createDataFrame(rows, "node string, received_at timestamp_ntz").repartition(7)
+    got = sorted((r.node, r.burst_start, r.burst_end, r.requests)
+                 for r in O.sessions(events, "node", "received_at", 4.0, bucket="minute").collect())
+    assert got == _brute_sessions(rows, 4.0)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Characters U+0000 to U+0020 are trimmed from both ends before parsing, as a line-oriented
 # feed trims padding and control characters.
-_EDGE_CONTROL = r"^[\x00-\x20]+|[\x00-\x20]+\z"
+_EDGE_CONTROL = "".join(chr(c) for c in range(0x21))
 
 
 def strict_int(field: Column) -> Column:
@@ -15,7 +15,7 @@ def strict_int(field: Column) -> Column:
 
     Decimals, blanks, full-width digits and values outside the int range are NULL.
     """
-    text = F.regexp_replace(field, _EDGE_CONTROL, "")
+    text = F.btrim(field, F.lit(_EDGE_CONTROL))
     return F.when(text.rlike(r"^[+-]?[0-9]+\z"), text.try_cast("int"))
 
 

@@ -34,32 +34,36 @@ BAD_INTEGER = "bad_integer"
 
 
 def with_parsed_fields(lines: DataFrame, value: str = "value") -> DataFrame:
-    """Add `time`, the seven integer fields and `reason` (NULL when the line parses)."""
+    """Add `time`, the seven integer fields and `reason` (NULL when the line parses).
+
+    The fields are computed once in one projection; `reason` refers to them by name."""
     parts = F.split(F.col(value), ",")
-    ints = {name: strict_int(F.get(parts, i + 1)) for i, name in enumerate(READING_FIELDS)}
+    ints = [strict_int(F.get(parts, i + 1)).alias(name) for i, name in enumerate(READING_FIELDS)]
+    parsed = lines.select("*", F.size(parts).alias("_fields"), F.get(parts, 0).alias("time"), *ints)
     any_bad = F.lit(False)
-    for column in ints.values():
-        any_bad = any_bad | column.isNull()
-    reason = (F.when(F.col(value).isNull() | (F.size(parts) < 8), F.lit(TOO_FEW_FIELDS))
+    for name in READING_FIELDS:
+        any_bad = any_bad | F.col(name).isNull()
+    reason = (F.when(F.col(value).isNull() | (F.col("_fields") < 8), F.lit(TOO_FEW_FIELDS))
               .when(any_bad, F.lit(BAD_INTEGER)))
-    return lines.select(
-        "*",
-        F.get(parts, 0).alias("time"),
-        *[column.alias(name) for name, column in ints.items()],
-        reason.alias("reason"),
-    )
+    return parsed.withColumn("reason", reason).drop("_fields")
+
+
+def _rows_where(condition, *columns: str):
+    """One-row array of `columns` where `condition` holds, else NULL; `inline` of it keeps or
+    drops the row. Unlike a filter, it is not pushed below the parse and re-evaluated there."""
+    return F.inline(F.when(condition, F.array(F.struct(*columns))))
 
 
 def parse_readings(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Typed readings of the lines that parse: `keep` columns, time and the seven integers."""
     parsed = with_parsed_fields(lines, value)
-    return parsed.filter(F.col("reason").isNull()).select(*keep, "time", *READING_FIELDS)
+    return parsed.select(_rows_where(F.col("reason").isNull(), *keep, "time", *READING_FIELDS))
 
 
 def reading_rejects(lines: DataFrame, value: str = "value", keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines that do not parse, as stored, with `reason` (too_few_fields or bad_integer)."""
     parsed = with_parsed_fields(lines, value)
-    return parsed.filter(F.col("reason").isNotNull()).select(*keep, value, "reason")
+    return parsed.select(_rows_where(F.col("reason").isNotNull(), *keep, value, "reason"))
 
 
 def drop_sentinel(readings: DataFrame, sentinel: int = SENTINEL_STATION) -> DataFrame:

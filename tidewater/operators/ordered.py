@@ -53,7 +53,9 @@ def sessionize(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
 
     joined = lagged.join(carry, part, "inner")
     is_start = F.col("_inner_start") | (F.col("_prev").isNull() & F.col("_first_start"))
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A RANGE frame takes in every row with the same time, so the result does not depend on how
+    # rows with equal times happen to be ordered in either window.
+    upto = in_bucket.rangeBetween(Window.unboundedPreceding, Window.currentRow)
     start = F.coalesce(F.max(F.when(is_start, F.col(time))).over(upto), F.col("_carry_start"))
     return joined.withColumn(name, start).drop(
         "_bucket", "_prev", "_inner_start", "_first_start", "_carry_start")
