@@ -14,12 +14,14 @@ def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sensor_lines")
 
 
-def readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return A.parse_readings(feed_lines(spark, data_dir), keep=FEED_COLUMNS)
+def readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Parsed readings; only the `keep` columns of the feed ride along, so the scan reads just
+    what the query needs."""
+    return A.parse_readings(feed_lines(spark, data_dir), keep=keep)
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return readings(spark, data_dir)
+    return readings(spark, data_dir, keep=FEED_COLUMNS)
 
 
 def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
