@@ -25,10 +25,22 @@ def test_no_python_udfs(spark, sf0001, module, name):
 
 
 def test_alerts_are_narrow_and_pruned(spark, sf0001):
-    df = sensor.threshold_alerts(spark, sf0001)
-    plan = _plan(df)
-    assert "Exchange" not in plan
+    from tidewater.operators import alerts as A
+    from tidewater.sources.tables import read_table
+
+    plan = _plan(sensor.threshold_alerts(spark, sf0001))
+    assert "hashpartitioning" not in plan
     assert "ReadSchema: struct<value:string>" in plan
+    # Without the spreading of a one-row-group table, alerting is a single narrow stage.
+    lines = read_table(spark, sf0001, "sensor_lines", spread_small=False)
+    assert "Exchange" not in _plan(A.threshold_alerts(A.parse_readings(lines)))
+
+
+def test_large_inputs_are_not_spread(spark, sf0001):
+    from tidewater.sources.tables import spread
+
+    wide = spark.read.parquet(f"{sf0001}/sensor_lines.parquet").repartition(64)
+    assert spread(wide) is wide
 
 
 def test_counts_aggregate_partially_before_shuffle(spark, sf0001):

@@ -55,7 +55,11 @@ def with_write_entries(requests: DataFrame, path: str = "path", body: str = "bod
 
 def parse_writes(requests: DataFrame, keep: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
     """Flat write log: keep columns, position, key, value (one row per write)."""
-    with_entries = with_write_entries(requests)
+    return writes_from_entries(with_write_entries(requests), keep)
+
+
+def writes_from_entries(with_entries: DataFrame, keep: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
+    """One row per entry of `entries` (see `with_write_entries`)."""
     return (with_entries.select(*keep, F.posexplode("entries").alias("position", "w"))
             .select(*keep, F.col("position").cast("int").alias("position"),
                     F.col("w.key").alias("key"), last_wins(F.col("w.value")).alias("value")))

@@ -9,11 +9,22 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer tasks than the session has cores (a small table stored
+    as one unsplittable row group) over all cores, so per-row parsing runs in parallel. A large
+    input already splits into many tasks and is returned unchanged, with no extra shuffle."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def read_table(spark: SparkSession, data_dir: str, name: str, spread_small: bool = True) -> DataFrame:
     """Read `<data_dir>/<name>.parquet`; column pruning and filters reach the scan."""
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if spread_small else df
 
 
 def table_schema(spark: SparkSession, data_dir: str, name: str):
     """Schema of a table, taken from its Parquet footer (for streaming reads)."""
-    return read_table(spark, data_dir, name).schema
+    return spark.read.parquet(table_path(data_dir, name)).schema

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.operators import alerts as A
-from tidewater.streaming.runner import each_batch, init_output, stream_socket, write_batch
+from tidewater.sources.tables import spread
+from tidewater.streaming.runner import init_output, stream_socket, write_batch
 
 FEED_KEEP = ("received_at", "feed")
 # Event time of a reading: its time text in this exact form.
@@ -33,12 +34,16 @@ def alert_writer(lines: DataFrame, output: str) -> DataStreamWriter:
     init_output(spark, f"{output}/rejects", reject_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = A.with_parsed_fields(batch)
-        write_batch(alerts_with_lines(parsed.filter(F.col("reason").isNull())), f"{output}/alerts", batch_id)
-        write_batch(parsed.filter(F.col("reason").isNotNull()).select(*FEED_KEEP, "value", "reason"),
-                    f"{output}/rejects", batch_id)
+        parsed = A.with_parsed_fields(spread(batch)).persist()
+        try:
+            readings = parsed.filter(F.col("reason").isNull()).select("time", *A.READING_FIELDS)
+            write_batch(alerts_with_lines(readings), f"{output}/alerts", batch_id)
+            write_batch(parsed.filter(F.col("reason").isNotNull()).select(*FEED_KEEP, "value", "reason"),
+                        f"{output}/rejects", batch_id)
+        finally:
+            parsed.unpersist()
 
-    return lines.writeStream.foreachBatch(each_batch(process))
+    return lines.writeStream.foreachBatch(process)
 
 
 def as_event_time(df: DataFrame, column: str = "received_at") -> DataFrame:
@@ -86,7 +91,7 @@ def event_time_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:
                 .groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("alerts")))
 
     init_output(lines.sparkSession, output, counts(lines.sparkSession.createDataFrame([], lines.schema)).schema)
-    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(counts(batch), output, batch_id))
+    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(counts(spread(batch)), output, batch_id))
 
 
 def event_time_alert_totals(per_batch: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidewater.functions import drop_one_trailing_cr
 from tidewater.operators import series as S
 from tidewater.operators import text as T
+from tidewater.sources.tables import spread
 from tidewater.streaming.runner import each_batch, init_output, write_batch
 
 DELIVERY = ("file_name", "arrived_at")
@@ -34,7 +35,7 @@ def month_count_writer(lines: DataFrame, counts_root: str, collection: str) -> D
     init_output(spark, collection, S.count_documents(empty).schema, fmt="text")
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = delivery_token_counts(batch).persist()
+        counts = delivery_token_counts(spread(batch)).persist()
         try:
             write_batch(counts, counts_root, batch_id)
             write_batch(S.count_documents(counts), collection, batch_id, fmt="text")
@@ -49,24 +50,27 @@ def delivery_totals(per_batch: DataFrame) -> DataFrame:
 
 
 def delivery_id() -> F.Column:
-    """A folder-safe delivery name: file name and arrival time to the microsecond."""
+    """A delivery's name: file name and arrival time to the microsecond."""
     return F.concat(F.col("file_name"), F.lit("@"),
                     F.date_format(F.col("arrived_at"), "yyyyMMdd'T'HHmmssSSSSSS"))
 
 
 def archive_writer(lines: DataFrame, archive: str, files_per_delivery: int = 1) -> DataStreamWriter:
-    """Archive each delivery's lines (one trailing CR removed) as text, in at most
-    `files_per_delivery` files under `archive/batch_id=N/delivery=...`. Every delivery gets its
-    own folder, so nothing is overwritten; a replayed batch replaces only its own folder."""
+    """Archive each delivery's lines (one trailing CR removed) as text under
+    `archive/batch_id=N`, each delivery in at most `files_per_delivery` files.
+
+    Rows are hash-partitioned by delivery (plus a salt below `files_per_delivery`), and each task
+    writes one file, so a delivery never spans more tasks than allowed while small deliveries
+    share files. Every batch has its own folder: nothing is overwritten, and a replayed batch
+    replaces only its own folder."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(delivery_id().alias("delivery"),
-                            drop_one_trailing_cr(F.col("value")).alias("value"))
+        rows = batch.select(delivery_id().alias("_delivery"), drop_one_trailing_cr(F.col("value")).alias("value"))
         if files_per_delivery > 1:
             salt = F.pmod(F.xxhash64("value", F.monotonically_increasing_id()), F.lit(files_per_delivery))
-            rows = rows.repartition("delivery", salt)
+            rows = rows.repartition("_delivery", salt)
         else:
-            rows = rows.repartition("delivery")
-        write_batch(rows, archive, batch_id, fmt="text", partition_by=("delivery",))
+            rows = rows.repartition("_delivery")
+        write_batch(rows.select("value"), archive, batch_id, fmt="text")
 
     return lines.writeStream.foreachBatch(process)
 

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.operators import records as R
-from tidewater.streaming.runner import each_batch, init_output, read_batches, write_batch
+from tidewater.sources.tables import spread
+from tidewater.streaming.runner import init_output, read_batches, write_batch
 
 LOG_COLUMNS = ("request_id", "received_at", "node", "position", "key", "value")
 
@@ -21,10 +22,14 @@ def upsert_writer(requests: DataFrame, log_root: str, rejects_root: str) -> Data
     init_output(spark, rejects_root, R.write_rejects(empty).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        write_batch(R.parse_writes(batch).select(*LOG_COLUMNS), log_root, batch_id)
-        write_batch(R.write_rejects(batch), rejects_root, batch_id)
-
-    return requests.writeStream.foreachBatch(each_batch(process))
+        parsed = R.with_write_entries(spread(batch)).persist()
+        try:
+            write_batch(R.writes_from_entries(parsed).select(*LOG_COLUMNS), log_root, batch_id)
+            write_batch(parsed.filter(F.col("entries").isNull()).drop("entries"), rejects_root, batch_id)
+        finally:
+            parsed.unpersist()
+
+    return requests.writeStream.foreachBatch(process)
 
 
 def current_state(spark: SparkSession, log_root: str, snapshot: str | None = None) -> DataFrame:
