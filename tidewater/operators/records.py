@@ -38,8 +38,8 @@ def _key_is_scalar_text(body: Column, key_text: Column) -> Column:
             .otherwise(key_text.isNotNull()))
 
 
-def with_write_entries(requests: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
-    """Add `entries`, the array of (key, value) writes of a valid body, NULL when invalid."""
+def write_entries(path: str = "path", body: str = "body") -> Column:
+    """The array of (key, value) writes of a valid body, NULL when the body is invalid."""
     b = F.col(body)
     single = F.from_json(b, _SINGLE)
     single_ok = (single.isNotNull() & single["value"].isNotNull()
@@ -50,19 +50,30 @@ def with_write_entries(requests: DataFrame, path: str = "path", body: str = "bod
     entries = (F.when((F.col(path) == SINGLE_PATH) & single_ok,
                       F.array(F.struct(single["key"].alias("key"), single["value"].alias("value"))))
                .when((F.col(path) == BATCH_PATH) & batch_ok, F.map_entries(batch)))
-    return requests.withColumn("entries", entries)
+    return entries
+
+
+def with_write_entries(requests: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
+    """Add `entries` (see `write_entries`)."""
+    return requests.withColumn("entries", write_entries(path, body))
 
 
 def parse_writes(requests: DataFrame, keep: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
-    """Flat write log: keep columns, position, key, value (one row per write)."""
-    return writes_from_entries(with_write_entries(requests), keep)
+    """Flat write log: keep columns, position, key, value (one row per write).
+
+    The entries expression is exploded directly: exploding a projected column would let the
+    optimizer add a non-empty filter below the projection and parse every body twice."""
+    return _flatten(requests.select(*keep, F.posexplode(write_entries()).alias("position", "w")), keep)
 
 
 def writes_from_entries(with_entries: DataFrame, keep: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
-    """One row per entry of `entries` (see `with_write_entries`)."""
-    return (with_entries.select(*keep, F.posexplode("entries").alias("position", "w"))
-            .select(*keep, F.col("position").cast("int").alias("position"),
-                    F.col("w.key").alias("key"), last_wins(F.col("w.value")).alias("value")))
+    """One row per entry of an `entries` column (see `with_write_entries`)."""
+    return _flatten(with_entries.select(*keep, F.posexplode("entries").alias("position", "w")), keep)
+
+
+def _flatten(exploded: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    return exploded.select(*keep, F.col("position").cast("int").alias("position"),
+                           F.col("w.key").alias("key"), last_wins(F.col("w.value")).alias("value"))
 
 
 def write_rejects(requests: DataFrame) -> DataFrame:
@@ -97,6 +108,21 @@ def merge_records(current: DataFrame, updates: DataFrame) -> DataFrame:
     return up.unionByName(kept)
 
 
+def merge_at(writes: DataFrame, cut: str, time: str = "received_at") -> DataFrame:
+    """`merge_records` of the state before `cut` and the updates from `cut` on, in one pass:
+    per key, the last write on each side of the cut (`max_by` skips rows whose ordering is NULL,
+    so each side only sees its own writes), then the update if there is one."""
+    at = F.lit(cut).cast(writes.schema[time].dataType)
+    late = F.col(time) >= at
+    row = F.struct("value")
+    merged = writes.groupBy("key").agg(
+        F.max_by(row, F.when(late, _order())).alias("_update"),
+        F.max_by(row, F.when(~late, _order())).alias("_current"))
+    return merged.select(
+        "key", F.coalesce(F.col("_update.value"), F.col("_current.value")).alias("value"),
+        F.when(F.col("_update").isNotNull(), F.lit("update")).otherwise(F.lit("current")).alias("source"))
+
+
 def split_at(writes: DataFrame, cut: str, time: str = "received_at") -> tuple[DataFrame, DataFrame]:
     """Writes before `cut` and writes from `cut` on."""
     at = F.lit(cut).cast(writes.schema[time].dataType)

@@ -45,8 +45,7 @@ def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def merge_records(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
-    before, after = R.split_at(writes(spark, data_dir), cut)
-    return R.merge_records(R.latest_records(before), R.latest_records(after))
+    return R.merge_at(writes(spark, data_dir), cut)
 
 
 def get_record(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
