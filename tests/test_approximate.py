@@ -52,3 +52,29 @@ def test_top_words(spark, sf001):
     for word, n in counts.items():
         if n > ck + 0.002 * total:
             assert word in got
+
+
+def test_reading_arrival_delay(spark, sf001):
+    import datetime as dt
+    import re
+
+    rows = S.readings(spark, sf001, keep=("received_at", "feed")).collect()
+    delays = defaultdict(list)
+    for r in rows:
+        if re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}", r.time):
+            try:
+                event = dt.datetime.strptime(r.time, "%Y-%m-%d %H:%M:%S")
+            except ValueError:
+                continue
+            delays[r.feed].append((r.received_at - event).total_seconds())
+    got = {r.feed: r for r in S.reading_arrival_delay(spark, sf001).collect()}
+    assert set(got) == set(delays)
+    for feed, values in delays.items():
+        row = got[feed]
+        values.sort()
+        assert row.readings == len(values)
+        assert abs(row.mean_delay_s - sum(values) / len(values)) < 1e-6
+        assert abs(row.max_delay_s - values[-1]) < 1e-6
+        assert row.over_one_hour == sum(1 for v in values if v > 3600)
+        ranks = [i + 1 for i, v in enumerate(values) if abs(v - row.p99_delay_s) < 1e-6]
+        assert ranks and min(abs(k - 0.99 * len(values)) for k in ranks) <= 0.01 * len(values) + 1

@@ -82,3 +82,15 @@ def month_counts_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     append_documents(S.count_documents(counts), collection)
     docs = S.with_fields(read_collection(spark, collection))
     return docs.select(F.explode("fields").alias("label", "value"))
+
+
+def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export files that arrived more than once: deliveries, first and last arrival, and the
+    smallest and largest number of lines in one delivery (equal for a plain resend)."""
+    per_delivery = (_lines(spark, data_dir).groupBy("file_name", "arrived_at")
+                    .agg(F.count(F.lit(1)).alias("lines")))
+    return (per_delivery.groupBy("file_name")
+            .agg(F.count(F.lit(1)).alias("deliveries"), F.min("arrived_at").alias("first_arrival"),
+                 F.max("arrived_at").alias("last_arrival"), F.min("lines").alias("min_lines"),
+                 F.max("lines").alias("max_lines"))
+            .filter(F.col("deliveries") > 1))

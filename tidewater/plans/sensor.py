@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tidewater.operators import alerts as A
+from tidewater.streaming.alerts import EVENT_TIME_FORMAT, EVENT_TIME_PATTERN
 from tidewater.sources.tables import read_table
 
 FEED_COLUMNS = ("received_at", "feed")
@@ -50,3 +52,35 @@ def peak_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.pollutant_quantiles(readings(spark, data_dir))
+
+
+def feed_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed: lines received, lines rejected for each reason, and the rejected share."""
+    parsed = A.with_parsed_fields(feed_lines(spark, data_dir).select("feed", "value"))
+    return parsed.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count(F.when(F.col("reason") == A.TOO_FEW_FIELDS, 1)).alias("too_few_fields"),
+        F.count(F.when(F.col("reason") == A.BAD_INTEGER, 1)).alias("bad_integer"),
+    ).withColumn("rejected_share", (F.col("too_few_fields") + F.col("bad_integer")) / F.col("lines"))
+
+
+def alert_counts_by_feed_hour(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per feed, arrival hour and metric: shows which feed reports the exceedances."""
+    alerts = A.threshold_alerts(readings(spark, data_dir, keep=FEED_COLUMNS), keep=FEED_COLUMNS)
+    return (alerts.groupBy("feed", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour_start"), "metric")
+            .agg(F.count(F.lit(1)).alias("alerts")))
+
+
+def reading_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed, how long after their event time readings arrive (seconds; negative when the
+    sender's clock runs ahead): readings with a parseable time, mean, maximum, approximate p99,
+    and readings more than an hour late. This is the input for choosing a stream's watermark."""
+    parsed = readings(spark, data_dir, keep=FEED_COLUMNS)
+    event = F.try_to_timestamp(F.col("time"), F.lit(EVENT_TIME_FORMAT))
+    delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(event)) / F.lit(1_000_000)
+    timed = (parsed.filter(F.col("time").rlike(EVENT_TIME_PATTERN))
+             .select("feed", delay.alias("delay")).filter(F.col("delay").isNotNull()))
+    return timed.groupBy("feed").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("delay").alias("mean_delay_s"),
+        F.max("delay").alias("max_delay_s"), F.percentile_approx("delay", 0.99, 10000).alias("p99_delay_s"),
+        F.count(F.when(F.col("delay") > 3600, 1)).alias("over_one_hour"))
