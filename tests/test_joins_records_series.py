@@ -2,7 +2,6 @@
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from tidewater.operators import joins as J
 from tidewater.operators import ordered as O

@@ -1,7 +1,6 @@
 """Streams driven from small files, several micro-batches, restarted on the same checkpoint."""
 
 import datetime as dt
-import os
 import tempfile
 
 from pyspark.sql import functions as F
@@ -141,6 +140,8 @@ def test_upsert_stream_and_bursts(spark):
     bursts = SR.stream_bursts(stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1))
     run_available(bursts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/bursts"),
                   f"{root}/ck-bursts")
-    emitted = sorted((r.node, r.requests) for r in spark.read.parquet(f"{root}/bursts").collect())
-    assert ("n1", 2) in emitted
-    assert os.path.isdir(f"{root}/ck-bursts/state")
+    assert spark.read.parquet(f"{root}/bursts").count() == 0
+    final = sorted((r.node, r.burst_start, r.burst_end, r.requests)
+                   for r in SR.all_bursts(spark, f"{root}/bursts", f"{root}/ck-bursts").collect())
+    assert final == [("n1", t, t + dt.timedelta(seconds=3), 2), ("n1", t + dt.timedelta(seconds=20), t + dt.timedelta(seconds=20), 1),
+                     ("n2", t + dt.timedelta(seconds=21), t + dt.timedelta(seconds=21), 1)]

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 DEFAULT_BUCKET = "hour"
 
 
-def _seconds(ts: Column) -> Column:
-    return F.unix_micros(ts.cast("timestamp")) / F.lit(1_000_000)
+def _apart(earlier: Column, later: Column) -> Column:
+    """Seconds from `earlier` to `later`, on the values themselves (no time-zone conversion)."""
+    return F.timestamp_diff("MICROSECOND", earlier, later) / F.lit(1_000_000)
 
 
 def sessionize(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
@@ -32,7 +33,7 @@ def sessionize(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
     rows = events.withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
     in_bucket = Window.partitionBy(*part).orderBy(time)
     lagged = rows.withColumn("_prev", F.lag(time).over(in_bucket))
-    inner_start = F.col("_prev").isNotNull() & (_seconds(F.col(time)) - _seconds(F.col("_prev")) > gap)
+    inner_start = F.col("_prev").isNotNull() & (_apart(F.col("_prev"), F.col(time)) > gap)
     lagged = lagged.withColumn("_inner_start", inner_start)
 
     per_bucket = lagged.groupBy(*part).agg(
@@ -43,7 +44,7 @@ def sessionize(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
     per_bucket = per_bucket.withColumn("_prev_last", F.lag("_last").over(across))
     per_bucket = per_bucket.withColumn(
         "_first_start",
-        F.col("_prev_last").isNull() | (_seconds(F.col("_first")) - _seconds(F.col("_prev_last")) > gap))
+        F.col("_prev_last").isNull() | (_apart(F.col("_prev_last"), F.col("_first")) > gap))
     per_bucket = per_bucket.withColumn(
         "_bucket_last_start",
         F.coalesce(F.col("_last_inner_start"), F.when(F.col("_first_start"), F.col("_first"))))

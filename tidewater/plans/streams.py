@@ -7,7 +7,6 @@ the outputs, so running a query again never mixes with an earlier run."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tidewater.operators import records as R
 from tidewater.session import run_folder
@@ -18,19 +17,16 @@ from tidewater.streaming import records as SR
 from tidewater.streaming.runner import read_batches, run_available, stream_files
 
 
+# Files taken per micro-batch: bounds a batch when a large backlog of files is waiting.
+FILES_PER_TRIGGER = 1000
+
+
 def table_stream(spark: SparkSession, data_dir: str, name: str,
-                 max_files_per_trigger: int | None = None) -> DataFrame:
+                 max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     return stream_files(spark, table_path(data_dir, name), table_schema(spark, data_dir, name),
                         max_files_per_trigger=max_files_per_trigger)
 
 
-def open_state(spark: SparkSession, checkpoint: str) -> DataFrame:
-    """Aggregates still held in the state store after the last batch (windows the watermark
-    has not closed yet), flattened to key and value columns."""
-    state = spark.read.format("statestore").load(checkpoint)
-    return state.select("key.*", "value.*")
-
-
 def air_quality_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_folder(spark, "air_quality_alert_job")
     lines = table_stream(spark, data_dir, "sensor_lines")
@@ -52,11 +48,7 @@ def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     checkpoint = f"{run}/checkpoint"
     run_available(counts.writeStream.outputMode("append").format("parquet").option("path", f"{run}/hours"),
                   checkpoint)
-    emitted = spark.read.parquet(f"{run}/hours").select("hour", "metric", "alerts")
-    still_open = open_state(spark, checkpoint).select(F.col("window").alias("hour"), "metric",
-                                                      F.col("count").alias("alerts"))
-    return (emitted.unionByName(still_open)
-            .select(F.col("hour.start").cast("timestamp_ntz").alias("hour_start"), "metric", "alerts"))
+    return SA.all_hours(spark, f"{run}/hours", checkpoint)
 
 
 def stream_event_time_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,10 +100,4 @@ def stream_write_bursts(spark: SparkSession, data_dir: str, gap: str = "4 second
     checkpoint = f"{run}/checkpoint"
     run_available(bursts.writeStream.outputMode("append").format("parquet").option("path", f"{run}/bursts"),
                   checkpoint)
-    columns = ["node", "burst_start", "burst_end", "requests"]
-    emitted = spark.read.parquet(f"{run}/bursts").select(*columns)
-    # A session's state row holds the grouping key, the window and the three aggregates.
-    still_open = (spark.read.format("statestore").load(checkpoint).select("value.*")
-                  .toDF("node", "session", *columns[1:]).select(*columns))
-    return (emitted.unionByName(still_open)
-            .select("node", *[F.col(c).cast("timestamp_ntz").alias(c) for c in columns[1:3]], "requests"))
+    return SR.all_bursts(spark, f"{run}/bursts", checkpoint)

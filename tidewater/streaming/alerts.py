@@ -63,7 +63,7 @@ def dedup_alerts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
     return alerts.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
 
 
-def hourly_alert_counts(lines: DataFrame, delay: str = "0 seconds") -> DataFrame:
+def hourly_alert_counts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
     """Alerts per arrival hour and metric; with append output each hour is emitted once, when
     the watermark (newest arrival minus `delay`) has passed its end."""
     readings = A.parse_readings(as_event_time(lines).withWatermark("received_at", delay), keep=("received_at",))
@@ -72,6 +72,16 @@ def hourly_alert_counts(lines: DataFrame, delay: str = "0 seconds") -> DataFrame
             .agg(F.count(F.lit(1)).alias("alerts")))
 
 
+def all_hours(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """Hours emitted to `sink` plus the hours still open in the checkpoint's state store: the
+    final result of a bounded run (hour_start, metric, alerts)."""
+    emitted = spark.read.parquet(sink).select("hour", "metric", "alerts")
+    state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
+    still_open = state.select(F.col("window").alias("hour"), "metric", F.col("count").alias("alerts"))
+    return (emitted.unionByName(still_open)
+            .select(F.col("hour.start").cast("timestamp_ntz").alias("hour_start"), "metric", "alerts"))
+
+
 def event_hour(time_text) -> F.Column:
     """Start of the event hour of a reading's time text, NULL when the text has another form."""
     parsed = F.try_to_timestamp(time_text, F.lit(EVENT_TIME_FORMAT))

@@ -55,7 +55,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def stream_bursts(requests: DataFrame, gap: str = "4 seconds", delay: str = "0 seconds") -> DataFrame:
+def stream_bursts(requests: DataFrame, gap: str = "4 seconds", delay: str = "10 minutes") -> DataFrame:
     """Bursts per node: a session window closes after `gap` without requests. With append
     output each burst is emitted once, when the watermark passes its end."""
     events = (requests.select("node", F.col("received_at").cast("timestamp").alias("received_at"))
@@ -63,3 +63,17 @@ def stream_bursts(requests: DataFrame, gap: str = "4 seconds", delay: str = "0 s
     return (events.groupBy("node", F.session_window("received_at", gap).alias("session"))
             .agg(F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end"),
                  F.count(F.lit(1)).alias("requests")))
+
+
+BURST_COLUMNS = ("node", "burst_start", "burst_end", "requests")
+
+
+def all_bursts(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
+    """Bursts emitted to `sink` plus those still open in the checkpoint's state store: the final
+    result of a bounded run. A session's state row holds the node, the window and the three
+    aggregates in that order."""
+    emitted = spark.read.parquet(sink).select(*BURST_COLUMNS)
+    still_open = (spark.read.format("statestore").load(checkpoint).select("value.*")
+                  .toDF("node", "session", *BURST_COLUMNS[1:]).select(*BURST_COLUMNS))
+    return (emitted.unionByName(still_open)
+            .select("node", *[F.col(c).cast("timestamp_ntz").alias(c) for c in BURST_COLUMNS[1:3]], "requests"))
