@@ -112,3 +112,18 @@ def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: l
     unkeyed = probes.filter(F.col(key).isNull()).select("*", F.lit(None).cast(answered.schema["_hit"].dataType).alias("_hit"))
     return (answered.unionByName(unkeyed)
             .select(*probe_cols, F.col("_hit").isNotNull().alias("found"), F.col("_hit.v").alias("value")))
+
+
+def next_time(events: DataFrame, key: str, time: str, order: list[str], name: str = "next_at",
+              bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Add `name`, the time of the next row of the same key in (time, *order) order, NULL for
+    the last row. A bucket's last row looks ahead to the first time of the key's next non-empty
+    bucket, taken from a per-(key, bucket) table."""
+    rows = events.withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(time, *order)
+    ahead = rows.withColumn("_next", F.lead(time).over(in_bucket))
+    firsts = rows.groupBy(key, "_bucket").agg(F.min(time).alias("_first"))
+    following = firsts.withColumn(
+        "_following", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket"))).drop("_first")
+    joined = ahead.join(following, [key, "_bucket"], "inner")
+    return joined.withColumn(name, F.coalesce("_next", "_following")).drop("_bucket", "_next", "_following")

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidewater.functions import last_wins
+from tidewater.operators.ordered import next_time
 
 SINGLE_PATH = "/process"
 BATCH_PATH = "/batchProcess"
@@ -189,3 +190,14 @@ def hot_keys(writes: DataFrame, share: float = 0.01) -> DataFrame:
 def records_json(state: DataFrame) -> DataFrame:
     """Export shape: one JSON line per record, `{"key":...,"value":{...}}`."""
     return state.select(F.to_json(F.struct("key", "value")).alias("value"))
+
+
+def key_history(writes: DataFrame) -> DataFrame:
+    """Every write with the interval in which its value was the key's current value:
+    valid_from (its received_at) and valid_to (the next write's received_at, NULL while current).
+    Writes with equal times follow request_id and position, so a later one in that order
+    replaces the earlier one at once (an empty interval)."""
+    timed = next_time(writes.select("key", "request_id", "position", "received_at", "value"),
+                      "key", "received_at", ["request_id", "position"], name="valid_to")
+    return timed.select("key", "request_id", "position", F.col("received_at").alias("valid_from"),
+                        "valid_to", "value")

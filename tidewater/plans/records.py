@@ -100,3 +100,8 @@ def record_store_flush_job(spark: SparkSession, data_dir: str,
                            max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
     return record_store_flush(spark, put_requests(spark, data_dir), run_folder(spark, "record_store_flush_job"),
                               max_rows_per_file)
+
+
+def record_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit trail of the store: every write of every key with the interval it was current."""
+    return R.key_history(writes(spark, data_dir))

@@ -84,3 +84,20 @@ def reading_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("readings"), F.avg("delay").alias("mean_delay_s"),
         F.max("delay").alias("max_delay_s"), F.percentile_approx("delay", 0.99, 10000).alias("p99_delay_s"),
         F.count(F.when(F.col("delay") > 3600, 1)).alias("over_one_hour"))
+
+
+def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station (not the placeholder id 0) and event day: parsed readings, readings with at
+    least one alert, and alert rows. Readings whose time text is not `yyyy-MM-dd HH:mm:ss` have
+    no event day and are left out."""
+    parsed = A.drop_sentinel(readings(spark, data_dir))
+    event = F.try_to_timestamp(F.col("time"), F.lit(EVENT_TIME_FORMAT))
+    day = F.when(F.col("time").rlike(EVENT_TIME_PATTERN), F.to_date(event))
+    alerts_per_reading = F.lit(0)
+    for _, column, limit in A.DEFAULT_LIMITS:
+        alerts_per_reading = alerts_per_reading + (F.col(column) >= limit).cast("int")
+    dated = parsed.select("station_id", day.alias("day"), alerts_per_reading.alias("_alerts"))
+    return (dated.filter(F.col("day").isNotNull()).groupBy("station_id", "day")
+            .agg(F.count(F.lit(1)).alias("readings"),
+                 F.count(F.when(F.col("_alerts") > 0, 1)).alias("alerted"),
+                 F.sum("_alerts").cast("bigint").alias("alerts")))
