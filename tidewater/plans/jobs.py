@@ -61,11 +61,12 @@ def record_store_flush(spark: SparkSession, requests: DataFrame, output: str,
     return state
 
 
-def main(argv: list[str]) -> int:
-    from tidewater.session import build_session
-
+def main(argv: list[str], spark: SparkSession | None = None) -> int:
     command, *args = argv
-    spark = build_session(f"tidewater-{command}")
+    own = spark is None
+    if own:
+        from tidewater.session import build_session
+        spark = build_session(f"tidewater-{command}")
     if command == "word-count":
         word_count_job(spark, args[1:], args[0]).count()
     elif command == "person-order-join":
@@ -75,7 +76,8 @@ def main(argv: list[str]) -> int:
         record_store_flush(spark, read_table(spark, args[0], "put_requests"), args[1], limit).count()
     else:
         raise SystemExit(f"unknown job {command}")
-    spark.stop()
+    if own:
+        spark.stop()
     return 0
 
 
