@@ -37,7 +37,7 @@ def sf0001(data_root):
 
 @pytest.fixture(scope="session", params=["sf0.01", "odd"])
 def dataset(request, data_root):
-    """Each reference comparison runs on sf0.01 and on the small table copy with nulls,
+    """Each comparison with reference SQL or stated rules runs on sf0.01 and on the small table copy with nulls,
     repeated rows and repeated keys."""
     path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
