@@ -145,3 +145,43 @@ def test_upsert_stream_and_bursts(spark):
                    for r in SR.all_bursts(spark, f"{root}/bursts", f"{root}/ck-bursts").collect())
     assert final == [("n1", t, t + dt.timedelta(seconds=3), 2), ("n1", t + dt.timedelta(seconds=20), t + dt.timedelta(seconds=20), 1),
                      ("n2", t + dt.timedelta(seconds=21), t + dt.timedelta(seconds=21), 1)]
+
+
+def test_hourly_counts_and_bursts_survive_restart(spark):
+    from collections import Counter
+
+    from tidewater.operators import ordered as O
+
+    root = tempfile.mkdtemp(prefix="restart-")
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    _stage(spark, f"{root}/in", 0, _feed_rows(1, 20), FEED_SCHEMA)
+    _stage(spark, f"{root}/in", 1, _feed_rows(4, 20), FEED_SCHEMA)
+
+    def run_hours():
+        counts = SA.hourly_alert_counts(stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1))
+        run_available(counts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/hours"),
+                      f"{root}/ck-hours")
+
+    def run_bursts():
+        requests = stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1).withColumnRenamed("feed", "node")
+        bursts = SR.stream_bursts(requests, gap="10 minutes", delay="0 seconds")
+        run_available(bursts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/bursts"),
+                      f"{root}/ck-bursts")
+
+    run_hours()
+    run_bursts()
+    _stage(spark, f"{root}/in", 2, _feed_rows(9, 20), FEED_SCHEMA)
+    run_hours()
+    run_bursts()
+    emitted = [(r.hour.start, r.metric) for r in spark.read.parquet(f"{root}/hours").collect()]
+    assert len(emitted) == len(set(emitted)) and emitted
+    final = {(r.hour_start, r.metric): r.alerts for r in SA.all_hours(spark, f"{root}/hours", f"{root}/ck-hours").collect()}
+    every = spark.read.parquet(f"{root}/in/*")
+    alerts = A.threshold_alerts(A.parse_readings(every, keep=("received_at",)), keep=("received_at",))
+    want = Counter((r.received_at.replace(minute=0, second=0, microsecond=0), r.metric) for r in alerts.collect())
+    assert final == dict(want)
+    batch = {(r.node, r.burst_start, r.burst_end, r.requests) for r in
+             O.sessions(every.withColumnRenamed("feed", "node"), "node", "received_at", 600.0).collect()}
+    streamed = [(r.node, r.burst_start, r.burst_end, r.requests)
+                for r in SR.all_bursts(spark, f"{root}/bursts", f"{root}/ck-bursts").collect()]
+    assert len(streamed) == len(set(streamed)) and set(streamed) == batch
