@@ -39,32 +39,42 @@ def _key_is_scalar_text(body: Column, key_text: Column) -> Column:
             .otherwise(key_text.isNotNull()))
 
 
-def write_entries(path: str = "path", body: str = "body") -> Column:
-    """The array of (key, value) writes of a valid body, NULL when the body is invalid."""
+def _parsed_bodies(requests: DataFrame, path: str, body: str) -> DataFrame:
+    """Parse each body once, with the schema of its own path: `_single` for single-record
+    bodies (NULL otherwise) and `_batch` for batch bodies (NULL otherwise)."""
     b = F.col(body)
-    single = F.from_json(b, _SINGLE)
-    single_ok = (single.isNotNull() & single["value"].isNotNull()
-                 & _key_is_scalar_text(b, single["key"]))
-    batch = F.from_json(b, _BATCH)
-    batch_ok = batch.isNotNull() & ~F.exists(F.map_values(batch), lambda v: v.isNull())
-    # Conditions short-circuit, so each body is parsed with the schema of its own path only.
-    entries = (F.when((F.col(path) == SINGLE_PATH) & single_ok,
-                      F.array(F.struct(single["key"].alias("key"), single["value"].alias("value"))))
-               .when((F.col(path) == BATCH_PATH) & batch_ok, F.map_entries(batch)))
-    return entries
+    return requests.select(
+        "*",
+        F.when(F.col(path) == SINGLE_PATH, F.from_json(b, _SINGLE)).alias("_single"),
+        F.when(F.col(path) == BATCH_PATH, F.from_json(b, _BATCH)).alias("_batch"))
+
+
+def _entries_of_parsed(body: str) -> Column:
+    """The array of (key, value) writes from the parsed columns, NULL when the body is invalid."""
+    single, batch = F.col("_single"), F.col("_batch")
+    single_ok = single["value"].isNotNull() & _key_is_scalar_text(F.col(body), single["key"])
+    batch_ok = ~F.exists(F.map_values(batch), lambda v: v.isNull())
+    return (F.when(single.isNotNull() & single_ok,
+                   F.array(F.struct(single["key"].alias("key"), single["value"].alias("value"))))
+            .when(batch.isNotNull() & batch_ok, F.map_entries(batch)))
 
 
 def with_write_entries(requests: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
-    """Add `entries` (see `write_entries`)."""
-    return requests.withColumn("entries", write_entries(path, body))
+    """Add `entries`, the array of (key, value) writes of a valid body, NULL when invalid."""
+    parsed = _parsed_bodies(requests, path, body)
+    return parsed.withColumn("entries", _entries_of_parsed(body)).drop("_single", "_batch")
 
 
-def parse_writes(requests: DataFrame, keep: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
+def parse_writes(requests: DataFrame, keep: tuple[str, ...] = REQUEST_COLUMNS,
+                 path: str = "path", body: str = "body") -> DataFrame:
     """Flat write log: keep columns, position, key, value (one row per write).
 
-    The entries expression is exploded directly: exploding a projected column would let the
-    optimizer add a non-empty filter below the projection and parse every body twice."""
-    return _flatten(requests.select(*keep, F.posexplode(write_entries()).alias("position", "w")), keep)
+    Bodies are parsed once in a projection; the entries are exploded as an expression over the
+    parsed columns, because exploding a plain projected column would let the optimizer add a
+    non-empty filter below the projection and parse every body a second time."""
+    parsed = _parsed_bodies(requests, path, body)
+    exploded = parsed.select(*keep, F.posexplode(_entries_of_parsed(body)).alias("position", "w"))
+    return _flatten(exploded, keep)
 
 
 def writes_from_entries(with_entries: DataFrame, keep: tuple[str, ...] = REQUEST_COLUMNS) -> DataFrame:
