@@ -71,47 +71,53 @@ def sessions(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
 
 
 def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: list[str],
-              value: str, bucket: str = DEFAULT_BUCKET, probe_id: str = "request_id") -> DataFrame:
-    """For each probe row, the `value` of the last fact with the same key and time at or before
-    the probe's time (facts ordered by `order`). Adds `found` and `value` to the probes.
-
-    Within a (key, bucket) partition probes and facts are merged in time order; the last fact of
-    earlier buckets comes from a per-(key, bucket) table joined back as a carry.
+              value: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """For each probe row, the `value` of the last fact with the same key and a time at or
+    before the probe's time (facts ordered by time, then `order`). Adds `found` and `value`.
+
+    Within a (key, bucket) partition, probes and facts are merged in time order (facts first at
+    equal times) and each probe takes the last fact seen. A probe whose bucket has no earlier
+    fact takes the carry: the last fact of the key's earlier buckets, found on a small
+    per-(key, bucket) timeline.
     """
-    f = facts.select(F.col(key).alias("_k"), F.col(time).alias("_t"), *[F.col(c).alias(f"_o{i}") for i, c in enumerate(order)],
-                     F.col(value).alias("_v")).withColumn("_b", F.date_trunc(bucket, F.col("_t")))
-    p = probes.withColumn("_k", F.col(key)).withColumn("_t", F.col(time)).withColumn(
-        "_b", F.date_trunc(bucket, F.col("_t")))
-    ordering = F.struct("_t", *[f"_o{i}" for i in range(len(order))])
-
-    last_in_bucket = f.groupBy("_k", "_b").agg(F.max_by(F.struct(F.col("_v").alias("v")), ordering).alias("_w"))
-    probe_buckets = p.filter(F.col("_k").isNotNull()).select("_k", "_b").distinct()
-    timeline = (last_in_bucket.select("_k", "_b", F.lit(1).alias("_kind"), "_w")
+    ranks = [f"_o{i}" for i in range(len(order))]
+    fact_rows = facts.select(F.col(key).alias("_k"), F.col(time).alias("_t"),
+                             *[F.col(c).alias(r) for c, r in zip(order, ranks)],
+                             F.struct(F.col(value).alias("v")).alias("_w"))
+    fact_rows = fact_rows.withColumn("_b", F.date_trunc(bucket, F.col("_t")))
+    hit_type = fact_rows.schema["_w"].dataType
+    keyed = probes.filter(F.col(key).isNotNull())
+    probe_rows = keyed.select(F.col(key).alias("_k"), F.col(time).alias("_t"),
+                              F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
+    probe_rows = probe_rows.withColumn("_b", F.date_trunc(bucket, F.col("_t")))
+
+    # Last fact of each (key, bucket), and for each probe bucket the last fact of earlier buckets.
+    last_in_bucket = fact_rows.groupBy("_k", "_b").agg(
+        F.max_by("_w", F.struct("_t", *ranks)).alias("_w"))
+    probe_buckets = probe_rows.select("_k", "_b").distinct()
+    timeline = (last_in_bucket.withColumn("_kind", F.lit(1))
                 .unionByName(probe_buckets.select("_k", "_b", F.lit(0).alias("_kind"),
-                                                  F.lit(None).cast(last_in_bucket.schema["_w"].dataType).alias("_w"))))
-    earlier = Window.partitionBy("_k").orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, 0)
-    carry = (timeline.withColumn("_carry", F.last("_w", ignorenulls=True).over(earlier))
+                                                  F.lit(None).cast(hit_type).alias("_w"))))
+    before = Window.partitionBy("_k").orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    carry = (timeline.withColumn("_carry", F.last("_w", ignorenulls=True).over(before))
              .filter(F.col("_kind") == 0).select("_k", "_b", "_carry"))
 
-    probe_cols = [c for c in probes.columns]
-    n_order = len(order)
-    probe_rows = p.filter(F.col("_k").isNotNull()).select(
-        "_k", "_b", "_t", F.lit(1).alias("_kind"), *[F.lit(None).cast(f.schema[f"_o{i}"].dataType).alias(f"_o{i}") for i in range(n_order)],
-        F.lit(None).cast(last_in_bucket.schema["_w"].dataType).alias("_w"),
-        F.struct(*[F.col(c) for c in probe_cols]).alias("_probe"))
-    fact_rows = f.select("_k", "_b", "_t", F.lit(0).alias("_kind"), *[f"_o{i}" for i in range(n_order)],
-                         F.struct(F.col("_v").alias("v")).alias("_w"),
-                         F.lit(None).cast(probe_rows.schema["_probe"].dataType).alias("_probe"))
-    merged = probe_rows.unionByName(fact_rows)
-    in_bucket = (Window.partitionBy("_k", "_b").orderBy("_t", "_kind", *[f"_o{i}" for i in range(n_order)])
-                 .rowsBetween(Window.unboundedPreceding, 0))
-    answered = (merged.withColumn("_seen", F.last("_w", ignorenulls=True).over(in_bucket))
+    # Facts and probes of a bucket in one time-ordered stream.
+    probe_type = probe_rows.schema["_probe"].dataType
+    merged = (fact_rows.select("_k", "_b", "_t", F.lit(0).alias("_kind"), *ranks, "_w",
+                               F.lit(None).cast(probe_type).alias("_probe"))
+              .unionByName(probe_rows.select("_k", "_b", "_t", F.lit(1).alias("_kind"),
+                                             *[F.lit(None).cast(fact_rows.schema[r].dataType).alias(r) for r in ranks],
+                                             F.lit(None).cast(hit_type).alias("_w"), "_probe")))
+    upto = (Window.partitionBy("_k", "_b").orderBy("_t", "_kind", *ranks)
+            .rowsBetween(Window.unboundedPreceding, 0))
+    answered = (merged.withColumn("_seen", F.last("_w", ignorenulls=True).over(upto))
                 .filter(F.col("_kind") == 1)
                 .join(carry, ["_k", "_b"], "left")
                 .select("_probe.*", F.coalesce("_seen", "_carry").alias("_hit")))
-    unkeyed = probes.filter(F.col(key).isNull()).select("*", F.lit(None).cast(answered.schema["_hit"].dataType).alias("_hit"))
+    unkeyed = probes.filter(F.col(key).isNull()).withColumn("_hit", F.lit(None).cast(hit_type))
     return (answered.unionByName(unkeyed)
-            .select(*probe_cols, F.col("_hit").isNotNull().alias("found"), F.col("_hit.v").alias("value")))
+            .select(*probes.columns, F.col("_hit").isNotNull().alias("found"), F.col("_hit.v").alias("value")))
 
 
 def next_time(events: DataFrame, key: str, time: str, order: list[str], name: str = "next_at",
