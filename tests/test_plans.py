@@ -60,3 +60,10 @@ def test_text_scans_read_only_needed_columns(spark, sf0001):
 def test_collection_filter_reaches_the_scan(spark, sf0001):
     plan = _plan(documents.month_chart_job(spark, sf0001))
     assert "PushedFilters: [IsNotNull(collection), EqualTo(collection,monthcount)]" in plan
+
+
+def test_record_key_filter_runs_before_the_aggregation(spark, sf0001):
+    plan = _plan(records.get_record(spark, sf0001))
+    filter_at = plan.index("Filter (isnotnull(w#")
+    assert plan.index("partial_max_by") < filter_at
+    assert "= 100)" in plan[filter_at:filter_at + 80]
