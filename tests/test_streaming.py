@@ -136,8 +136,15 @@ def test_upsert_stream_and_bursts(spark):
     assert state == {"a": ({"v": "2"}, 2), "b": ({"v": "3"}, 3)}
     snapshot = SR.compact(spark, f"{root}/log", f"{root}/compacted")
     assert snapshot.count() == 2
+    third = [(5, t + dt.timedelta(seconds=40), "n1", "/process", '{"key": "a", "value": {"v": "4"}}')]
+    _stage(spark, f"{root}/in", 2, third, schema_text)
+    run_available(SR.upsert_writer(stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1),
+                                   f"{root}/log", f"{root}/rejects"), f"{root}/ck")
+    after = {r.key: (r.value, r.last_request_id, r.writes)
+             for r in SR.current_state(spark, f"{root}/log", f"{root}/compacted").collect()}
+    assert after == {"a": ({"v": "4"}, 5, 2), "b": ({"v": "3"}, 3, 1)}
     assert read_batches(spark, f"{root}/rejects").count() == 1
-    bursts = SR.stream_bursts(stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1))
+    bursts = SR.stream_bursts(stream_files(spark, f"{root}/in/part00[01]", schema, max_files_per_trigger=1))
     run_available(bursts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/bursts"),
                   f"{root}/ck-bursts")
     assert spark.read.parquet(f"{root}/bursts").count() == 0

@@ -33,20 +33,29 @@ def upsert_writer(requests: DataFrame, log_root: str, rejects_root: str) -> Data
 
 
 def current_state(spark: SparkSession, log_root: str, snapshot: str | None = None) -> DataFrame:
-    """Each key's last write over the log (and an earlier compacted snapshot, if given)."""
-    log = read_batches(spark, log_root).select(*LOG_COLUMNS)
+    """Each key's last write: over the whole log, or over a compacted snapshot plus only the log
+    batches written after it (older batch folders are pruned, not read)."""
+    log = read_batches(spark, log_root)
     if snapshot:
-        log = read_snapshot(spark, snapshot).unionByName(log)
+        through = spark.read.parquet(snapshot).agg(F.max("through_batch")).scalar()
+        log = read_snapshot(spark, snapshot).unionByName(
+            log.filter(F.col("batch_id") > through).select(*LOG_COLUMNS))
+    else:
+        log = log.select(*LOG_COLUMNS)
     return R.latest_records(log)
 
 
 def compact(spark: SparkSession, log_root: str, new_path: str) -> DataFrame:
     """Reduce the write log to one write per key and save it to a new path (never over the log
-    being read). Later reads take the snapshot plus batches written after it."""
-    state = R.latest_records(read_batches(spark, log_root).select(*LOG_COLUMNS))
+    being read), noting the last batch it covers. Later reads take the snapshot plus the batches
+    written after it."""
+    log = read_batches(spark, log_root)
+    through = log.agg(F.max("batch_id")).collect()[0][0]
+    state = R.latest_records(log.select(*LOG_COLUMNS))
     snapshot = state.select(F.col("last_request_id").alias("request_id"),
                             F.col("last_at").alias("received_at"), F.lit(None).cast("string").alias("node"),
-                            F.col("last_position").alias("position"), "key", "value")
+                            F.col("last_position").alias("position"), "key", "value",
+                            F.lit(through).cast("int").alias("through_batch"))
     snapshot.write.mode("errorifexists").parquet(new_path)
     return read_snapshot(spark, new_path)
 
