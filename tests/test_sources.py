@@ -60,3 +60,21 @@ def test_documents_append_only(spark):
     second = append_documents(docs, collection)
     assert first != second
     assert [r.doc for r in read_collection(spark, collection).collect()] == ['{"2018-01":"3"}'] * 2
+
+
+def test_documents_through_another_format(spark):
+    collection = tempfile.mkdtemp(prefix="collection-fmt-") + "/wordcount"
+    docs = spark.createDataFrame([('{"good":"3"}',), ('{"bad":"1"}',)], "value string")
+    append_documents(docs, collection, fmt="parquet")
+    append_documents(docs, collection, fmt="parquet")
+    got = sorted(r.doc for r in read_collection(spark, collection, fmt="parquet").collect())
+    assert got == ['{"bad":"1"}', '{"bad":"1"}', '{"good":"3"}', '{"good":"3"}']
+
+
+def test_lookup_hits_only(spark):
+    from tidewater.operators.records import lookup
+
+    state = spark.createDataFrame([("a", {"t": "1"})], STATE_SCHEMA)
+    gets = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "request_id bigint, key string")
+    assert sorted((r.request_id, r.found) for r in lookup(gets, state).collect()) == [(1, True), (2, False), (3, False)]
+    assert [(r.request_id, r.value) for r in lookup(gets, state, keep_missing=False).collect()] == [(1, {"t": "1"})]

@@ -145,13 +145,14 @@ def get_record(state: DataFrame, key: str) -> DataFrame:
     return state.filter(F.col("key") == F.lit(key)).select("key", "value")
 
 
-def lookup(requests: DataFrame, state: DataFrame, key: str = "key") -> DataFrame:
+def lookup(requests: DataFrame, state: DataFrame, key: str = "key", keep_missing: bool = True) -> DataFrame:
     """Answer lookups against a state: found and value (NULL when the key was never written).
+    With `keep_missing=False` only lookups of written keys are returned.
 
     The state has one row per key, so the join is skew-free on its side; repeated lookups of a
     hot key are split by adaptive skew handling."""
     answers = state.select(F.col("key").alias("_k"), F.col("value").alias("_v"), F.lit(True).alias("_f"))
-    joined = requests.join(answers, requests[key] == answers["_k"], "left")
+    joined = requests.join(answers, requests[key] == answers["_k"], "left" if keep_missing else "inner")
     return joined.select(*requests.columns, F.coalesce(F.col("_f"), F.lit(False)).alias("found"),
                          F.col("_v").alias("value"))
 
