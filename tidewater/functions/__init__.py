@@ -12,4 +12,5 @@ from tidewater.functions.numbers import strict_int, digits_count
 from tidewater.functions.jsonmaps import (
     json_object_map,
     last_wins,
+    parse_json,
 )

@@ -11,9 +11,18 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+# Standard JSON only: Spark's reader would otherwise also accept single-quoted strings.
+STRICT_JSON = {"allowSingleQuotes": "false"}
+
+
+def parse_json(text: Column, schema: str) -> Column:
+    """`from_json` with standard JSON syntax."""
+    return F.from_json(text, schema, STRICT_JSON)
+
+
 def json_object_map(text: Column, value_type: str = "string") -> Column:
     """Parse a JSON object into `map<string, value_type>`; NULL when it is not an object."""
-    return F.from_json(text, f"map<string,{value_type}>")
+    return parse_json(text, f"map<string,{value_type}>")
 
 
 def last_wins(m: Column) -> Column:

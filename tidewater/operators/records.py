@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tidewater.functions import last_wins
+from tidewater.functions import last_wins, parse_json
 from tidewater.operators.ordered import next_time
 
 SINGLE_PATH = "/process"
@@ -30,9 +30,9 @@ def _key_is_scalar_text(body: Column, key_text: Column) -> Column:
 
     The string parse gives objects, arrays and booleans as JSON text, so only texts that could
     be one of those are parsed again with the matching type."""
-    as_bool = F.from_json(body, "key boolean")["key"]
-    as_object = F.from_json(body, "key map<string,string>")["key"]
-    as_array = F.from_json(body, "key array<string>")["key"]
+    as_bool = parse_json(body, "key boolean")["key"]
+    as_object = parse_json(body, "key map<string,string>")["key"]
+    as_array = parse_json(body, "key array<string>")["key"]
     return (F.when(key_text.isin("true", "false"), as_bool.isNull())
             .when(key_text.startswith("{"), as_object.isNull())
             .when(key_text.startswith("["), as_array.isNull())
@@ -45,8 +45,8 @@ def _parsed_bodies(requests: DataFrame, path: str, body: str) -> DataFrame:
     b = F.col(body)
     return requests.select(
         "*",
-        F.when(F.col(path) == SINGLE_PATH, F.from_json(b, _SINGLE)).alias("_single"),
-        F.when(F.col(path) == BATCH_PATH, F.from_json(b, _BATCH)).alias("_batch"))
+        F.when(F.col(path) == SINGLE_PATH, parse_json(b, _SINGLE)).alias("_single"),
+        F.when(F.col(path) == BATCH_PATH, parse_json(b, _BATCH)).alias("_batch"))
 
 
 def _entries_of_parsed(body: str) -> Column:

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidewater.functions import parse_json
+
 RECORD_SCHEMA = "key string, value map<string,string>"
 
 
@@ -17,7 +19,7 @@ def write_records(state: DataFrame, path: str, max_rows_per_file: int) -> None:
 def read_records(spark: SparkSession, path: str) -> DataFrame:
     """Read exported records back; the key may have been written as a number."""
     lines = spark.read.text(path)
-    parsed = F.from_json(F.col("value"), RECORD_SCHEMA)
+    parsed = parse_json(F.col("value"), RECORD_SCHEMA)
     return lines.select(parsed["key"].alias("key"), parsed["value"].alias("value"))
 
 
@@ -31,6 +33,6 @@ def read_record_batches(spark: SparkSession, *paths: str) -> DataFrame:
     """Batch bodies `{key: {attr: value}, ...}`, one per line, as one row per member
     (line, position, key, value); a member repeated later in a body is a later write."""
     lines = spark.read.text(list(paths)).withColumn("line", F.monotonically_increasing_id())
-    members = F.from_json(F.col("value"), "map<string,map<string,string>>")
+    members = parse_json(F.col("value"), "map<string,map<string,string>>")
     return (lines.select("line", F.posexplode(F.map_entries(members)).alias("position", "m"))
             .select("line", "position", F.col("m.key").alias("key"), F.col("m.value").alias("value")))
