@@ -45,3 +45,31 @@ def test_random_bodies_match_rules(spark):
     assert got == want
     rejected = sorted(r.request_id for r in R.write_rejects(requests).collect())
     assert rejected == sorted(r[0] for r in rows if ref.writes_of(r[3], r[4]) is None)
+
+
+def test_random_count_documents_match_rules(spark):
+    from tests.test_document_rules import _count, _fields
+    from tidewater.operators import series as S
+
+    rng = random.Random(99)
+    labels = ['"2018-01"', '"good"', '"user_id"', '"_id"', '"好"', '"a_id"', '""']
+    counts = ['"5"', '" 7"', '"x"', '""', "12", "-3", "1e3", '"00012"', '"99999999999999999999"', "null", '{"$oid": "01"}']
+    rows = []
+    for i in range(400):
+        members = [f"{rng.choice(labels)}: {rng.choice(counts)}" for _ in range(rng.randint(0, 3))]
+        doc = "{" + ", ".join(members) + "}"
+        if rng.random() < 0.08:
+            doc = rng.choice([doc[:-1], "[1]", "", "null", "{'a': '1'}"])
+        rows.append((f"{i:04d}", "monthcount", dt.datetime(2018, 1, 1) + dt.timedelta(seconds=i), doc))
+    docs = spark.createDataFrame(rows, "doc_id string, collection string, inserted_at timestamp_ntz, doc string")
+    want_pairs = sorted((d, label, value) for d, _, _, doc in rows if _fields(doc) is not None
+                        for label, value in _fields(doc).items() if not label.endswith("_id"))
+    got_pairs = sorted((r.doc_id, r.label, r.value) for r in S.documents_to_pairs(docs).collect())
+    assert got_pairs == want_pairs
+    sums = {}
+    for _, label, value in want_pairs:
+        n = _count(value)
+        if n is not None:
+            sums[label] = sums.get(label, 0) + n
+    series = S.chart_series(S.documents_to_pairs(docs)).collect()[0]
+    assert dict(zip(series.labels, series.counts)) == sums
