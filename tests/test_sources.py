@@ -78,3 +78,12 @@ def test_lookup_hits_only(spark):
     gets = spark.createDataFrame([(1, "a"), (2, "b"), (3, None)], "request_id bigint, key string")
     assert sorted((r.request_id, r.found) for r in lookup(gets, state).collect()) == [(1, True), (2, False), (3, False)]
     assert [(r.request_id, r.value) for r in lookup(gets, state, keep_missing=False).collect()] == [(1, {"t": "1"})]
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from tidewater.session import checkpoint_root, run_folder
+
+    root = checkpoint_root(spark)
+    assert root and spark.sparkContext.getCheckpointDir()
+    first, second = run_folder(spark, "job"), run_folder(spark, "job")
+    assert first != second and first.startswith(root) and second.startswith(root)

@@ -38,10 +38,13 @@ def checkpoint_root(spark: SparkSession) -> str:
     a fresh temporary folder, which is then recorded on the session.
     """
     root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
         return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        # Named on the session after the context started: let DataFrame.checkpoint() use it too.
+        spark.sparkContext.setCheckpointDir(root)
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     root = tempfile.mkdtemp(prefix="tidewater-")
