@@ -6,7 +6,8 @@
 JOB is one of: alerts, alerts-dedup, hourly-alerts, event-time-alerts, month-counts, archive,
 running-totals, upserts, bursts. The input files carry the columns of the matching table
 (feed lines: received_at, feed, value; comment export lines: file_name, arrived_at, value;
-write requests: request_id, received_at, node, path, body). With --once the job processes what
+write requests: request_id, received_at, node, path, body). With --format text, the comment
+jobs read plain text export files instead: each arriving file is one delivery. With --once the job processes what
 is there and stops; otherwise it runs until stopped, restarting from the checkpoint.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidewater.streaming import alerts as SA
 from tidewater.streaming import comments as SC
 from tidewater.streaming import records as SR
-from tidewater.streaming.runner import stream_files
+from tidewater.streaming.runner import stream_files, stream_text_deliveries
 
 SCHEMAS = {
     "feed": "received_at timestamp_ntz, feed string, value string",
@@ -52,8 +53,11 @@ def start(spark: SparkSession, job: str, input_dir: str, output: str, checkpoint
           files_per_trigger: int | None = None):
     """Start one job; returns the running query."""
     table, build = JOBS[job]
-    lines = stream_files(spark, input_dir, spark.createDataFrame([], SCHEMAS[table]).schema, fmt,
-                         files_per_trigger)
+    if table == "lines" and fmt == "text":
+        lines = stream_text_deliveries(spark, input_dir, files_per_trigger)
+    else:
+        lines = stream_files(spark, input_dir, spark.createDataFrame([], SCHEMAS[table]).schema, fmt,
+                             files_per_trigger)
     writer = build(lines, output).option("checkpointLocation", checkpoint)
     if once:
         writer = writer.trigger(availableNow=True)

@@ -33,6 +33,19 @@ def stream_lines(spark: SparkSession, directory: str, max_files_per_trigger: int
     return reader.load(directory)
 
 
+def stream_text_deliveries(spark: SparkSession, directory: str,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream text files arriving in `directory` as delivered lines: file_name (the file's
+    path), arrived_at (its modification time, as timestamp_ntz) and value (one line). Each file
+    is one delivery."""
+    from pyspark.sql import functions as F
+
+    lines = stream_lines(spark, directory, max_files_per_trigger)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"),
+                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+                        "value")
+
+
 def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Stream lines received over TCP (`value string`). A socket cannot be replayed, so a
     restart loses lines sent while the query was down."""
