@@ -8,7 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.operators import alerts as A
 from tidewater.sources.tables import spread
-from tidewater.streaming.runner import init_output, stream_socket, write_batch
+from tidewater.streaming.runner import init_output, stream_files, stream_lines, stream_socket, write_batch
 
 FEED_KEEP = ("received_at", "feed")
 # Event time of a reading: its time text in this exact form.
@@ -108,6 +108,24 @@ def event_time_alert_totals(per_batch: DataFrame) -> DataFrame:
     return per_batch.groupBy("station_id", "hour_start").agg(F.sum("alerts").cast("bigint").alias("alerts"))
 
 
+def feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
+                max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed lines as (received_at, feed, value) from `socket://host:port` (arrival time from the
+    socket source, feed = host:port), from text files landing in a folder (arrival = file
+    modification time, feed = file path), or from files that already carry those columns."""
+    if source.startswith("socket://"):
+        host, _, port = source.removeprefix("socket://").rpartition(":")
+        lines = stream_socket(spark, host, int(port), with_time=True)
+        return lines.select(F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+                            F.lit(f"{host}:{port}").alias("feed"), "value")
+    if fmt == "text":
+        lines = stream_lines(spark, source, max_files_per_trigger)
+        return lines.select(F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+                            F.col("_metadata.file_path").alias("feed"), "value")
+    schema = spark.createDataFrame([], "received_at timestamp_ntz, feed string, value string").schema
+    return stream_files(spark, source, schema, fmt, max_files_per_trigger)
+
+
 def socket_alerts(spark: SparkSession, host: str, port: int) -> DataFrame:
     """Alerts with display lines from feed lines received over TCP; start it with
     `.writeStream.trigger(processingTime="1 second")` for one-second batches."""

@@ -7,7 +7,9 @@ JOB is one of: alerts, alerts-dedup, hourly-alerts, event-time-alerts, month-cou
 running-totals, upserts, bursts. The input files carry the columns of the matching table
 (feed lines: received_at, feed, value; comment export lines: file_name, arrived_at, value;
 write requests: request_id, received_at, node, path, body). With --format text, the comment
-jobs read plain text export files instead: each arriving file is one delivery. With --once the job processes what
+jobs read plain text export files instead (each arriving file is one delivery) and the alert jobs
+read plain feed files. An alert job's --input may also be socket://HOST:PORT, a TCP feed whose
+lines are stamped with their arrival time (run it with --trigger "1 second"). With --once the job processes what
 is there and stops; otherwise it runs until stopped, restarting from the checkpoint.
 """
 
@@ -53,7 +55,9 @@ def start(spark: SparkSession, job: str, input_dir: str, output: str, checkpoint
           files_per_trigger: int | None = None):
     """Start one job; returns the running query."""
     table, build = JOBS[job]
-    if table == "lines" and fmt == "text":
+    if table == "feed":
+        lines = SA.feed_stream(spark, input_dir, fmt, files_per_trigger)
+    elif table == "lines" and fmt == "text":
         lines = stream_text_deliveries(spark, input_dir, files_per_trigger)
     else:
         lines = stream_files(spark, input_dir, spark.createDataFrame([], SCHEMAS[table]).schema, fmt,

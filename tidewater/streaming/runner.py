@@ -46,10 +46,14 @@ def stream_text_deliveries(spark: SparkSession, directory: str,
                         "value")
 
 
-def stream_socket(spark: SparkSession, host: str, port: int) -> DataFrame:
-    """Stream lines received over TCP (`value string`). A socket cannot be replayed, so a
-    restart loses lines sent while the query was down."""
-    return spark.readStream.format("socket").option("host", host).option("port", str(port)).load()
+def stream_socket(spark: SparkSession, host: str, port: int, with_time: bool = False) -> DataFrame:
+    """Stream lines received over TCP (`value string`, and `timestamp` of arrival when
+    `with_time`). A socket cannot be replayed, so a restart loses lines sent while the query
+    was down."""
+    reader = spark.readStream.format("socket").option("host", host).option("port", str(port))
+    if with_time:
+        reader = reader.option("includeTimestamp", "true")
+    return reader.load()
 
 
 def run_available(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
