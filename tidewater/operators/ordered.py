@@ -81,13 +81,13 @@ def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: l
     per-(key, bucket) timeline.
     """
     ranks = [f"_o{i}" for i in range(len(order))]
-    fact_rows = facts.select(F.col(key).alias("_k"), F.col(time).alias("_t"),
+    fact_rows = facts.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col(time).alias("_t"),
                              *[F.col(c).alias(r) for c, r in zip(order, ranks)],
                              F.struct(F.col(value).alias("v")).alias("_w"))
     fact_rows = fact_rows.withColumn("_b", F.date_trunc(bucket, F.col("_t")))
     hit_type = fact_rows.schema["_w"].dataType
-    keyed = probes.filter(F.col(key).isNotNull())
-    probe_rows = keyed.select(F.col(key).alias("_k"), F.col(time).alias("_t"),
+    # A probe with a NULL key matches no fact (NULL never equals a key) and comes out not found.
+    probe_rows = probes.select(F.col(key).alias("_k"), F.col(time).alias("_t"),
                               F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
     probe_rows = probe_rows.withColumn("_b", F.date_trunc(bucket, F.col("_t")))
 
@@ -115,9 +115,8 @@ def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: l
                 .filter(F.col("_kind") == 1)
                 .join(carry, ["_k", "_b"], "left")
                 .select("_probe.*", F.coalesce("_seen", "_carry").alias("_hit")))
-    unkeyed = probes.filter(F.col(key).isNull()).withColumn("_hit", F.lit(None).cast(hit_type))
-    return (answered.unionByName(unkeyed)
-            .select(*probes.columns, F.col("_hit").isNotNull().alias("found"), F.col("_hit.v").alias("value")))
+    return answered.select(*probes.columns, F.col("_hit").isNotNull().alias("found"),
+                           F.col("_hit.v").alias("value"))
 
 
 def next_time(events: DataFrame, key: str, time: str, order: list[str], name: str = "next_at",
