@@ -127,7 +127,9 @@ def next_time(events: DataFrame, key: str, time: str, order: list[str], name: st
     rows = events.withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time, *order)
     ahead = rows.withColumn("_next", F.lead(time).over(in_bucket))
-    firsts = rows.groupBy(key, "_bucket").agg(F.min(time).alias("_first"))
+    # Aggregated from the windowed rows, which are already partitioned by (key, bucket): no
+    # second shuffle, and the input is computed once.
+    firsts = ahead.groupBy(key, "_bucket").agg(F.min(time).alias("_first"))
     following = firsts.withColumn(
         "_following", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket"))).drop("_first")
     joined = ahead.join(following, [key, "_bucket"], "inner")
