@@ -192,3 +192,32 @@ def test_hourly_counts_and_bursts_survive_restart(spark):
     streamed = [(r.node, r.burst_start, r.burst_end, r.requests)
                 for r in SR.all_bursts(spark, f"{root}/bursts", f"{root}/ck-bursts").collect()]
     assert len(streamed) == len(set(streamed)) and set(streamed) == batch
+
+
+def test_results_do_not_depend_on_the_session_time_zone(spark):
+    from tidewater.operators import ordered as O
+    from tidewater.operators import text as T
+
+    rows = _feed_rows(1, 20) + _feed_rows(13, 5)
+    frame = spark.createDataFrame(rows, FEED_SCHEMA)
+
+    def run(zone):
+        spark.conf.set("spark.sql.session.timeZone", zone)
+        root = tempfile.mkdtemp(prefix="zone-")
+        schema = spark.createDataFrame([], FEED_SCHEMA).schema
+        frame.coalesce(1).write.parquet(f"{root}/in/part000")
+        counts = SA.hourly_alert_counts(stream_files(spark, f"{root}/in/*", schema))
+        run_available(counts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/hours"),
+                      f"{root}/ck")
+        hours = sorted(tuple(r) for r in SA.all_hours(spark, f"{root}/hours", f"{root}/ck").collect())
+        bursts = sorted(tuple(r) for r in O.sessions(frame, "feed", "received_at", 300.0).collect())
+        months = sorted(tuple(r) for r in T.month_counts(frame, "received_at").collect())
+        return hours, bursts, months
+
+    try:
+        utc = run("UTC")
+        shifted = run("Asia/Kolkata")
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert utc == shifted
+    assert all(h[0].minute == 0 for h in utc[0])

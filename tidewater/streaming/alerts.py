@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewater.functions.times import instant_as_wall_clock, wall_clock_as_instant
 from tidewater.operators import alerts as A
 from tidewater.sources.tables import spread
 from tidewater.streaming.runner import init_output, stream_files, stream_lines, stream_socket, write_batch
@@ -47,8 +48,9 @@ def alert_writer(lines: DataFrame, output: str) -> DataStreamWriter:
 
 
 def as_event_time(df: DataFrame, column: str = "received_at") -> DataFrame:
-    """Watermarks need TIMESTAMP; a timestamp_ntz column is read as UTC wall-clock time."""
-    return df.withColumn(column, F.col(column).cast("timestamp"))
+    """Watermarks need TIMESTAMP; a timestamp_ntz column is read as UTC wall-clock time, so
+    hourly windows follow the wall clock whatever the session time zone."""
+    return df.withColumn(column, wall_clock_as_instant(F.col(column)))
 
 
 def dedup_alerts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -60,7 +62,7 @@ def dedup_alerts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
                 .dropDuplicates(["received_at", "feed", "value"]))
     readings = A.parse_readings(distinct, keep=FEED_KEEP)
     alerts = A.threshold_alerts(readings, keep=FEED_KEEP)
-    return alerts.withColumn("received_at", F.col("received_at").cast("timestamp_ntz"))
+    return alerts.withColumn("received_at", instant_as_wall_clock(F.col("received_at")))
 
 
 def hourly_alert_counts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
@@ -79,7 +81,7 @@ def all_hours(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
     state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
     still_open = state.select(F.col("window").alias("hour"), "metric", F.col("count").alias("alerts"))
     return (emitted.unionByName(still_open)
-            .select(F.col("hour.start").cast("timestamp_ntz").alias("hour_start"), "metric", "alerts"))
+            .select(instant_as_wall_clock(F.col("hour.start")).alias("hour_start"), "metric", "alerts"))
 
 
 def event_hour(time_text) -> F.Column:
@@ -116,11 +118,11 @@ def feed_stream(spark: SparkSession, source: str, fmt: str = "parquet",
     if source.startswith("socket://"):
         host, _, port = source.removeprefix("socket://").rpartition(":")
         lines = stream_socket(spark, host, int(port), with_time=True)
-        return lines.select(F.col("timestamp").cast("timestamp_ntz").alias("received_at"),
+        return lines.select(instant_as_wall_clock(F.col("timestamp")).alias("received_at"),
                             F.lit(f"{host}:{port}").alias("feed"), "value")
     if fmt == "text":
         lines = stream_lines(spark, source, max_files_per_trigger)
-        return lines.select(F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("received_at"),
+        return lines.select(instant_as_wall_clock(F.col("_metadata.file_modification_time")).alias("received_at"),
                             F.col("_metadata.file_path").alias("feed"), "value")
     schema = spark.createDataFrame([], "received_at timestamp_ntz, feed string, value string").schema
     return stream_files(spark, source, schema, fmt, max_files_per_trigger)

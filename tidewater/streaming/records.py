@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tidewater.functions.times import instant_as_wall_clock, wall_clock_as_instant
 from tidewater.operators import records as R
 from tidewater.sources.tables import spread
 from tidewater.streaming.runner import init_output, read_batches, write_batch
@@ -67,7 +68,7 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
 def stream_bursts(requests: DataFrame, gap: str = "4 seconds", delay: str = "10 minutes") -> DataFrame:
     """Bursts per node: a session window closes after `gap` without requests. With append
     output each burst is emitted once, when the watermark passes its end."""
-    events = (requests.select("node", F.col("received_at").cast("timestamp").alias("received_at"))
+    events = (requests.select("node", wall_clock_as_instant(F.col("received_at")).alias("received_at"))
               .withWatermark("received_at", delay))
     return (events.groupBy("node", F.session_window("received_at", gap).alias("session"))
             .agg(F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end"),
@@ -85,4 +86,4 @@ def all_bursts(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
     still_open = (spark.read.format("statestore").load(checkpoint).select("value.*")
                   .toDF("node", "session", *BURST_COLUMNS[1:]).select(*BURST_COLUMNS))
     return (emitted.unionByName(still_open)
-            .select("node", *[F.col(c).cast("timestamp_ntz").alias(c) for c in BURST_COLUMNS[1:3]], "requests"))
+            .select("node", *[instant_as_wall_clock(F.col(c)).alias(c) for c in BURST_COLUMNS[1:3]], "requests"))

@@ -36,13 +36,15 @@ def stream_lines(spark: SparkSession, directory: str, max_files_per_trigger: int
 def stream_text_deliveries(spark: SparkSession, directory: str,
                            max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream text files arriving in `directory` as delivered lines: file_name (the file's
-    path), arrived_at (its modification time, as timestamp_ntz) and value (one line). Each file
-    is one delivery."""
+    path), arrived_at (its modification time as UTC wall-clock time) and value (one line). Each
+    file is one delivery."""
     from pyspark.sql import functions as F
 
+    from tidewater.functions.times import instant_as_wall_clock
+
     lines = stream_lines(spark, directory, max_files_per_trigger)
     return lines.select(F.col("_metadata.file_path").alias("file_name"),
-                        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("arrived_at"),
+                        instant_as_wall_clock(F.col("_metadata.file_modification_time")).alias("arrived_at"),
                         "value")
 
 
