@@ -22,31 +22,38 @@ def _lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each whitespace-delimited word over all comment content."""
     return T.word_count(_texts(spark, data_dir, "content"), "content")
 
 
 def word_count_space(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each single-space token of comment content, line by line, empty token included."""
     return T.token_count(_texts(spark, data_dir, "content"), "content", by_line=True)
 
 
 def word_count_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each word per product."""
     return T.word_count(_texts(spark, data_dir, "product_id", "content"), "content", by=("product_id",))
 
 
 def month_label_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each single-space token of every export line, over every delivery."""
     return T.token_count(_lines(spark, data_dir).select("value"), "value")
 
 
 def month_counts_from_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Comments per calendar month of their posting time."""
     return T.month_counts(_texts(spark, data_dir, "posted_at"), "posted_at")
 
 
 def month_counts_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Valid month labels per product and month, each export file counted from its first delivery only."""
     lines = _lines(spark, data_dir).select("file_name", "arrived_at", "product_id", "value")
     return T.month_counts_by_product(lines)
 
 
 def month_label_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines whose label is not a valid yyyy-MM month, as stored."""
     return T.month_label_rejects(_lines(spark, data_dir).select("line_id", "file_name", "value"))
 
 
@@ -55,10 +62,12 @@ def _adjectives(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vocabulary_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each listed adjective as a whole word in comment content."""
     return T.vocabulary_counts(_texts(spark, data_dir, "content"), _adjectives(spark, data_dir))
 
 
 def vocabulary_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Occurrences of each listed adjective per month of posting."""
     texts = (_texts(spark, data_dir, "posted_at", "content")
              .filter(F.col("posted_at").isNotNull() & F.col("content").isNotNull())
              .select(T.month_of(F.col("posted_at")).alias("month"), "content"))
@@ -67,10 +76,12 @@ def vocabulary_counts_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_distinct_words_by_product(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct words per product."""
     return T.distinct_words_estimate(_texts(spark, data_dir, "product_id", "content"))
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
+    """The k most frequent words with their counts."""
     return T.top_words(_texts(spark, data_dir, "content"), k=k)
 
 

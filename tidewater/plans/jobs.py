@@ -62,6 +62,7 @@ def record_store_flush(spark: SparkSession, requests: DataFrame, output: str,
 
 
 def main(argv: list[str], spark: SparkSession | None = None) -> int:
+    """Command-line entry point; see the module docstring."""
     command, *args = argv
     own = spark is None
     if own:

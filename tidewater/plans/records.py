@@ -19,53 +19,65 @@ BURST_GAP_SECONDS = 4.0
 
 
 def put_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The posted write requests (request_id, received_at, node, path, body)."""
     return read_table(spark, data_dir, "put_requests")
 
 
 def writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The write log parsed from all posted requests."""
     return R.parse_writes(put_requests(spark, data_dir))
 
 
 def state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each key's last write over the whole write log."""
     return R.latest_records(writes(spark, data_dir))
 
 
 def record_writes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flat write log of all valid request bodies, with request and position."""
     return writes(spark, data_dir).select("request_id", "position", "received_at", "node", "key", "value")
 
 
 def put_request_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write requests whose body is not valid for their path, as stored."""
     return R.write_rejects(put_requests(spark, data_dir)).select(
         "request_id", "received_at", "node", "path", "body")
 
 
 def latest_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Current state: each key's last written map and which write it came from."""
     return state(spark, data_dir).select("key", "value", "last_request_id", "last_position")
 
 
 def merge_records(spark: SparkSession, data_dir: str, cut: str = DEFAULT_CUT) -> DataFrame:
+    """Bulk upsert of the writes from the cut time on into the state built before it."""
     return R.merge_at(writes(spark, data_dir), cut)
 
 
 def get_record(spark: SparkSession, data_dir: str, key: str = DEFAULT_KEY) -> DataFrame:
+    """The current map of one key, or no row."""
     return R.get_record(state(spark, data_dir), key)
 
 
 def count_matching(spark: SparkSession, data_dir: str, conditions: dict | None = None) -> DataFrame:
+    """Number of current records whose attributes equal all given values."""
     return R.count_matching(state(spark, data_dir), DEFAULT_CONDITIONS if conditions is None else conditions)
 
 
 def group_count(spark: SparkSession, data_dir: str, attributes: list | None = None) -> DataFrame:
+    """Current records per combination of the chosen attributes' values."""
     return R.group_count(state(spark, data_dir), DEFAULT_ATTRIBUTES if attributes is None else attributes)
 
 
 def record_write_bursts(spark: SparkSession, data_dir: str, gap_seconds: float = BURST_GAP_SECONDS) -> DataFrame:
+    """Each node's write requests grouped into bursts separated by idle gaps."""
     return O.sessions(put_requests(spark, data_dir), "node", "received_at", gap_seconds).select(
         "node", "burst_start", "burst_end", "requests")
 
 
 def flush_records_per_burst(spark: SparkSession, data_dir: str,
                             gap_seconds: float = BURST_GAP_SECONDS) -> DataFrame:
+    """Per node burst, each key's last written map within the burst."""
     tagged = O.sessionize(put_requests(spark, data_dir), "node", "received_at", gap_seconds)
     burst_writes = R.parse_writes(tagged, keep=("request_id", "received_at", "node", "burst_start"))
     return R.latest_records(burst_writes, by=("node", "burst_start")).select(
@@ -73,10 +85,12 @@ def flush_records_per_burst(spark: SparkSession, data_dir: str,
 
 
 def record_versions_per_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per key: writes, first and last write time, and receiving nodes."""
     return R.versions_per_key(writes(spark, data_dir))
 
 
 def answer_get_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lookup answered with its key's value at the moment the lookup arrived."""
     gets = read_table(spark, data_dir, "get_requests").select("request_id", "received_at", "key")
     answered = O.asof_last(gets, writes(spark, data_dir), "key", "received_at",
                            ["request_id", "position"], "value")
@@ -84,20 +98,24 @@ def answer_get_requests_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_attribute_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many current records carry each attribute name."""
     return R.attribute_frequency(state(spark, data_dir))
 
 
 def approx_hot_record_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
+    """Keys receiving at least the given share of all writes, with their write counts."""
     return R.hot_keys(writes(spark, data_dir), share)
 
 
 def record_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each lookup answered with its key's current value in the store."""
     gets = read_table(spark, data_dir, "get_requests").select("request_id", "key")
     return R.lookup(gets, state(spark, data_dir)).select("request_id", "key", "found", "value")
 
 
 def record_store_flush_job(spark: SparkSession, data_dir: str,
                            max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
+    """Apply all writes and export the store as bounded JSON-lines files with an index and quarantine."""
     return record_store_flush(spark, put_requests(spark, data_dir), run_folder(spark, "record_store_flush_job"),
                               max_rows_per_file)
 

@@ -13,6 +13,7 @@ FEED_COLUMNS = ("received_at", "feed")
 
 
 def feed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw air-quality feed (received_at, feed, value)."""
     return read_table(spark, data_dir, "sensor_lines")
 
 
@@ -23,34 +24,42 @@ def readings(spark: SparkSession, data_dir: str, keep: tuple[str, ...] = ()) ->
 
 
 def parse_readings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed readings (received_at, feed, time and seven integers) of every feed line that parses."""
     return readings(spark, data_dir, keep=FEED_COLUMNS)
 
 
 def reading_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed lines that do not parse, as stored, with the reason: too_few_fields or bad_integer."""
     return A.reading_rejects(feed_lines(spark, data_dir), keep=FEED_COLUMNS)
 
 
 def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One alert per parsed reading and pollutant at or over its limit; station 0 never alerts."""
     return A.threshold_alerts(readings(spark, data_dir))
 
 
 def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts rendered as display lines `time | station | metric | value`."""
     return A.format_alerts(threshold_alerts(spark, data_dir))
 
 
 def alert_counts_by_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per station and pollutant."""
     return A.alert_counts_by_station(threshold_alerts(spark, data_dir))
 
 
 def station_exceedance_share(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station: parsed readings, readings with any alert, and their share."""
     return A.station_exceedance_share(readings(spark, data_dir))
 
 
 def peak_reading_per_station(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Largest value of each pollutant per station, every station id included."""
     return A.peak_reading_per_station(readings(spark, data_dir))
 
 
 def approx_pollutant_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and pollutant: reading count and approximate median and 95th percentile."""
     return A.pollutant_quantiles(readings(spark, data_dir))
 
 
@@ -67,8 +76,8 @@ def feed_reject_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def alert_counts_by_feed_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Alerts per feed, arrival hour and metric: shows which feed reports the exceedances."""
     alerts = A.threshold_alerts(readings(spark, data_dir, keep=FEED_COLUMNS), keep=FEED_COLUMNS)
-    return (alerts.groupBy("feed", F.date_trunc("hour", "received_at").cast("timestamp_ntz").alias("hour_start"), "metric")
-            .agg(F.count(F.lit(1)).alias("alerts")))
+    hour = F.date_trunc("hour", "received_at").cast("timestamp_ntz")
+    return alerts.groupBy("feed", hour.alias("hour_start"), "metric").agg(F.count(F.lit(1)).alias("alerts"))
 
 
 def reading_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:

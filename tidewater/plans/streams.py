@@ -23,11 +23,13 @@ FILES_PER_TRIGGER = 1000
 
 def table_stream(spark: SparkSession, data_dir: str, name: str,
                  max_files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
+    """Stream a table's files, at most `max_files_per_trigger` per micro-batch."""
     return stream_files(spark, table_path(data_dir, name), table_schema(spark, data_dir, name),
                         max_files_per_trigger=max_files_per_trigger)
 
 
 def air_quality_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed streamed through the alert job; returns all alerts with their display lines."""
     run = run_folder(spark, "air_quality_alert_job")
     lines = table_stream(spark, data_dir, "sensor_lines")
     run_available(SA.alert_writer(lines, f"{run}/out"), f"{run}/checkpoint")
@@ -35,6 +37,7 @@ def air_quality_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts from the streamed feed with repeated deliveries dropped."""
     run = run_folder(spark, "stream_alerts_dedup")
     alerts = SA.dedup_alerts(table_stream(spark, data_dir, "sensor_lines"))
     run_available(alerts.writeStream.format("parquet").option("path", f"{run}/alerts"), f"{run}/checkpoint")
@@ -43,6 +46,7 @@ def stream_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per arrival hour and pollutant from the streamed feed, each hour emitted once."""
     run = run_folder(spark, "stream_hourly_alert_counts")
     counts = SA.hourly_alert_counts(table_stream(spark, data_dir, "sensor_lines"))
     checkpoint = f"{run}/checkpoint"
@@ -52,6 +56,7 @@ def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_event_time_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts per station and event-time hour from the streamed feed, late readings included."""
     run = run_folder(spark, "stream_event_time_alert_counts")
     lines = table_stream(spark, data_dir, "sensor_lines")
     run_available(SA.event_time_count_writer(lines, f"{run}/counts"), f"{run}/checkpoint")
@@ -59,6 +64,7 @@ def stream_event_time_alert_counts(spark: SparkSession, data_dir: str) -> DataFr
 
 
 def month_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export lines streamed per delivery; token counts per delivery, also stored as count documents."""
     run = run_folder(spark, "month_count_stream_job")
     lines = table_stream(spark, data_dir, "comment_lines")
     run_available(SC.month_count_writer(lines, f"{run}/counts", f"{run}/monthcount"), f"{run}/checkpoint")
@@ -66,6 +72,7 @@ def month_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_archive_job(spark: SparkSession, data_dir: str, files_per_delivery: int = 1) -> DataFrame:
+    """Export lines streamed into an append-only text archive; returns the archived lines."""
     run = run_folder(spark, "comment_archive_job")
     lines = table_stream(spark, data_dir, "comment_lines")
     run_available(SC.archive_writer(lines, f"{run}/archive", files_per_delivery), f"{run}/checkpoint")
@@ -73,6 +80,7 @@ def comment_archive_job(spark: SparkSession, data_dir: str, files_per_delivery:
 
 
 def stream_month_counts_running(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running token totals kept in checkpointed state over the streamed export lines."""
     run = run_folder(spark, "stream_month_counts_running")
     lines = table_stream(spark, data_dir, "comment_lines")
     run_available(SC.totals_writer(lines, f"{run}/totals"), f"{run}/checkpoint")
@@ -80,6 +88,7 @@ def stream_month_counts_running(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def preview_stream_batches(spark: SparkSession, data_dir: str, rows: int = 10) -> DataFrame:
+    """The first rows of each micro-batch of the streamed export lines, shown and kept."""
     run = run_folder(spark, "preview_stream_batches")
     lines = table_stream(spark, data_dir, "comment_lines")
     run_available(SC.recorded_preview_writer(lines, f"{run}/preview", rows), f"{run}/checkpoint")
@@ -87,6 +96,7 @@ def preview_stream_batches(spark: SparkSession, data_dir: str, rows: int = 10) -
 
 
 def record_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store kept current from streamed write requests, then compacted; returns the state."""
     run = run_folder(spark, "record_upsert_stream_job")
     requests = table_stream(spark, data_dir, "put_requests")
     run_available(SR.upsert_writer(requests, f"{run}/log", f"{run}/rejects"), f"{run}/checkpoint")
@@ -95,6 +105,7 @@ def record_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_write_bursts(spark: SparkSession, data_dir: str, gap: str = "4 seconds") -> DataFrame:
+    """Each node's write bursts from streamed write requests, each burst emitted once when closed."""
     run = run_folder(spark, "stream_write_bursts")
     bursts = SR.stream_bursts(table_stream(spark, data_dir, "put_requests"), gap)
     checkpoint = f"{run}/checkpoint"
