@@ -71,7 +71,7 @@ def test_event_time_and_hourly_counts(spark):
     run_available(SA.event_time_count_writer(lines, f"{root}/counts"), f"{root}/ck1")
     totals = {(r.station_id, r.hour_start): r.alerts for r in SA.event_time_alert_totals(read_batches(spark, f"{root}/counts")).collect()}
     every = spark.read.parquet(f"{root}/in/*")
-    alerts = A.threshold_alerts(A.parse_readings(every)).withColumn("h", SA.event_hour(F.col("time")))
+    alerts = A.threshold_alerts(A.parse_readings(every)).withColumn("h", A.event_hour(F.col("time")))
     want = {(r.station_id, r.h): r.n for r in alerts.filter(F.col("h").isNotNull()).groupBy("station_id", "h")
             .agg(F.count(F.lit(1)).alias("n")).collect()}
     assert totals == want and want[(5, dt.datetime(2018, 3, 1, 2))] >= 1

@@ -29,6 +29,10 @@ DEFAULT_LIMITS = (
 # Readings from this station id never alert (a placeholder id in the feed).
 SENTINEL_STATION = 0
 
+# Event time of a reading: its time text in exactly this form.
+EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
 TOO_FEW_FIELDS = "too_few_fields"
 BAD_INTEGER = "bad_integer"
 
@@ -147,3 +151,14 @@ def pollutant_quantiles(readings: DataFrame, limits=DEFAULT_LIMITS, accuracy: in
         for metric, column, _ in limits]))
     return (wide.select("station_id", "readings", stacked)
             .select("station_id", "metric", "readings", "p50", "p95"))
+
+
+def event_time(time_text: Column) -> Column:
+    """A reading's event time, parsed from its time text; NULL when the text has another form
+    or is not a real date and time."""
+    return F.when(time_text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(time_text, F.lit(EVENT_TIME_FORMAT)))
+
+
+def event_hour(time_text: Column) -> Column:
+    """Start of the event hour of a reading's time text (timestamp_ntz), NULL when unparseable."""
+    return F.date_trunc("hour", event_time(time_text)).cast("timestamp_ntz")

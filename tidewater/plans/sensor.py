@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.operators import alerts as A
-from tidewater.streaming.alerts import EVENT_TIME_FORMAT, EVENT_TIME_PATTERN
 from tidewater.sources.tables import read_table
 
 FEED_COLUMNS = ("received_at", "feed")
@@ -85,10 +84,9 @@ def reading_arrival_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     sender's clock runs ahead): readings with a parseable time, mean, maximum, approximate p99,
     and readings more than an hour late. This is the input for choosing a stream's watermark."""
     parsed = readings(spark, data_dir, keep=FEED_COLUMNS)
-    event = F.try_to_timestamp(F.col("time"), F.lit(EVENT_TIME_FORMAT))
+    event = A.event_time(F.col("time"))
     delay = (F.unix_micros(F.col("received_at").cast("timestamp")) - F.unix_micros(event)) / F.lit(1_000_000)
-    timed = (parsed.filter(F.col("time").rlike(EVENT_TIME_PATTERN))
-             .select("feed", delay.alias("delay")).filter(F.col("delay").isNotNull()))
+    timed = parsed.select("feed", delay.alias("delay")).filter(F.col("delay").isNotNull())
     return timed.groupBy("feed").agg(
         F.count(F.lit(1)).alias("readings"), F.avg("delay").alias("mean_delay_s"),
         F.max("delay").alias("max_delay_s"), F.percentile_approx("delay", 0.99, 10000).alias("p99_delay_s"),
@@ -100,8 +98,7 @@ def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     least one alert, and alert rows. Readings whose time text is not `yyyy-MM-dd HH:mm:ss` have
     no event day and are left out."""
     parsed = A.drop_sentinel(readings(spark, data_dir))
-    event = F.try_to_timestamp(F.col("time"), F.lit(EVENT_TIME_FORMAT))
-    day = F.when(F.col("time").rlike(EVENT_TIME_PATTERN), F.to_date(event))
+    day = F.to_date(A.event_time(F.col("time")))
     alerts_per_reading = F.lit(0)
     for _, column, limit in A.DEFAULT_LIMITS:
         alerts_per_reading = alerts_per_reading + (F.col(column) >= limit).cast("int")

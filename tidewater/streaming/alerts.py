@@ -12,9 +12,6 @@ from tidewater.sources.tables import spread
 from tidewater.streaming.runner import init_output, stream_files, stream_lines, stream_socket, write_batch
 
 FEED_KEEP = ("received_at", "feed")
-# Event time of a reading: its time text in this exact form.
-EVENT_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
-EVENT_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def alerts_with_lines(readings: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -84,13 +81,6 @@ def all_hours(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
             .select(instant_as_wall_clock(F.col("hour.start")).alias("hour_start"), "metric", "alerts"))
 
 
-def event_hour(time_text) -> F.Column:
-    """Start of the event hour of a reading's time text, NULL when the text has another form."""
-    parsed = F.try_to_timestamp(time_text, F.lit(EVENT_TIME_FORMAT))
-    return F.when(time_text.rlike(EVENT_TIME_PATTERN),
-                  F.date_trunc("hour", parsed).cast("timestamp_ntz"))
-
-
 def event_time_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:
     """Per micro-batch alert counts by (station_id, event hour), each batch in its own folder.
 
@@ -98,7 +88,7 @@ def event_time_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:
     final counts are the per-batch counts summed (`event_time_alert_totals`)."""
     def counts(batch: DataFrame) -> DataFrame:
         readings = A.parse_readings(batch)
-        alerts = A.threshold_alerts(readings).withColumn("hour_start", event_hour(F.col("time")))
+        alerts = A.threshold_alerts(readings).withColumn("hour_start", A.event_hour(F.col("time")))
         return (alerts.filter(F.col("hour_start").isNotNull())
                 .groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("alerts")))
 
