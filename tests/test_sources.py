@@ -87,3 +87,11 @@ def test_checkpoint_root_comes_from_the_session(spark):
     assert root and spark.sparkContext.getCheckpointDir()
     first, second = run_folder(spark, "job"), run_folder(spark, "job")
     assert first != second and first.startswith(root) and second.startswith(root)
+
+
+def test_read_lines_handles_crlf_and_several_inputs(spark):
+    folder = tempfile.mkdtemp(prefix="lines-")
+    with open(os.path.join(folder, "a.txt"), "w", newline="") as f:
+        f.write("oak elm\r\noak\r\n\r\nlast")
+    got = [r.value for r in read_lines(spark, f"{folder}/a.txt", f"{folder}/a.txt").collect()]
+    assert sorted(got) == sorted(["oak elm", "oak", "", "last"] * 2)
