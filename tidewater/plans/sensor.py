@@ -38,7 +38,7 @@ def threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def alert_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts rendered as display lines `time | station | metric | value`."""
+    """Alerts rendered as display lines: time, station, metric and value joined by " | "."""
     return A.format_alerts(threshold_alerts(spark, data_dir))
 
 
