@@ -10,7 +10,7 @@ repeated attribute keeps its last occurrence. Writes apply in the order
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import last_wins, parse_json
@@ -212,3 +212,19 @@ def key_history(writes: DataFrame) -> DataFrame:
                       "key", "received_at", ["request_id", "position"], name="valid_to")
     return timed.select("key", "request_id", "position", F.col("received_at").alias("valid_from"),
                         "valid_to", "value")
+
+
+def store_size_by_day(writes: DataFrame) -> DataFrame:
+    """Per day with writes: writes that day, keys written for the first time that day, and live
+    keys at the end of the day (every key ever written, as there is no delete).
+
+    First-write days come from one grouped minimum per key; the running total runs over the
+    per-day table, whose size is the number of days, not the number of keys or writes."""
+    day = F.to_date(F.col("received_at"))
+    per_day = writes.groupBy(day.alias("day")).agg(F.count(F.lit(1)).alias("writes"))
+    first = writes.groupBy("key").agg(F.min(day).alias("day"))
+    new_keys = first.groupBy("day").agg(F.count(F.lit(1)).alias("new_keys"))
+    daily = per_day.join(new_keys, "day", "left").withColumn("new_keys", F.coalesce("new_keys", F.lit(0)))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.withColumn("live_keys", F.sum("new_keys").over(running).cast("bigint")).select(
+        "day", "writes", F.col("new_keys").cast("bigint").alias("new_keys"), "live_keys")

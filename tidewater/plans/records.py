@@ -123,3 +123,8 @@ def record_store_flush_job(spark: SparkSession, data_dir: str,
 def record_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit trail of the store: every write of every key with the interval it was current."""
     return R.key_history(writes(spark, data_dir))
+
+
+def record_store_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day with writes: writes, keys first written that day, and live keys at the day's end."""
+    return R.store_size_by_day(writes(spark, data_dir))
