@@ -96,3 +96,12 @@ def test_station_statistics(spark):
     assert peaks[(0, "NO2")] == 9999 and peaks[(7, "PM2.5")] == 150
     counts = {(r.station_id, r.metric): r.alerts for r in A.alert_counts_by_station(A.threshold_alerts(readings)).collect()}
     assert counts[(7, "CO")] == 2
+
+
+def test_vocabulary_counts_same_with_and_without_broadcast(spark):
+    # Made-up comment texts for the test.
+    texts = _one_col(spark, ["good good, Good nice", "nice nice 好 差", None, "bad"], "content")
+    vocabulary = _one_col(spark, ["good", "nice", "好", "never"], "word")
+    small = {r.word: r.n for r in T.vocabulary_counts(texts, vocabulary).collect()}
+    large = {r.word: r.n for r in T.vocabulary_counts(texts, vocabulary, max_broadcast_rows=1).collect()}
+    assert small == large == {"good": 1, "nice": 3, "好": 1}
