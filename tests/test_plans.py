@@ -15,6 +15,9 @@ BATCH_QUERIES = [
     (comments, "word_count"), (comments, "vocabulary_counts"), (comments, "month_counts_by_product"),
     (persons, "join_outer"), (persons, "orders_per_person"), (records, "latest_records"),
     (records, "answer_get_requests_as_of"), (records, "record_write_bursts"), (documents, "chart_series"),
+    (sensor, "station_daily_summary"), (sensor, "reading_arrival_delay"), (comments, "redelivered_files"),
+    (records, "record_key_history"), (records, "record_store_size_by_day"), (records, "merge_records"),
+    (documents, "chart_series_uncombined"), (persons, "join_mixed_text"),
 ]
 
 
