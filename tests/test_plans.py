@@ -70,3 +70,21 @@ def test_record_key_filter_runs_before_the_aggregation(spark, sf0001):
     filter_at = plan.index("Filter (isnotnull(w#")
     assert plan.index("partial_max_by") < filter_at
     assert "= 100)" in plan[filter_at:filter_at + 80]
+
+
+@pytest.mark.parametrize("module,name", [
+    (sensor, "parse_readings"), (sensor, "reading_rejects"), (comments, "word_count_space"),
+    (comments, "month_label_rejects"), (persons, "join_mixed_text"), (records, "record_writes"),
+    (documents, "count_document_rejects"), (sensor, "station_daily_summary"),
+])
+def test_results_do_not_depend_on_ansi_mode(spark, sf0001, module, name):
+    def rows():
+        return sorted(repr(tuple(r)) for r in getattr(module, name)(spark, sf0001).collect())
+
+    ansi = rows()
+    spark.conf.set("spark.sql.ansi.enabled", "false")
+    try:
+        legacy = rows()
+    finally:
+        spark.conf.unset("spark.sql.ansi.enabled")
+    assert ansi == legacy
