@@ -28,7 +28,7 @@ WINDOW = 13
 CELL_BITS = 29
 PIECE_BITS = 20
 # Windows that a task holds before it passes them on.
-HELD_WINDOWS = 4_000_000
+HELD_WINDOWS = 2_000_000
 
 
 def _cells(hashes: np.ndarray) -> np.ndarray:
@@ -122,7 +122,7 @@ def window_sketch(docs: DataFrame) -> Sketch:
     """Count all windows of the column text. The driver gets the merged bits, 128 MB at most."""
     merged = (docs.select(F.col("text").cast("string")).mapInArrow(_count, "piece int, cells binary")
               .repartition("piece").sortWithinPartitions("piece").mapInArrow(_merge, "piece int, cells binary"))
-    return Sketch([(r["piece"], bytes(r["cells"])) for r in merged.toLocalIterator()])
+    return Sketch([(r["piece"], bytes(r["cells"])) for r in merged.collect()])
 
 
 def _candidates(shared):
@@ -150,7 +150,7 @@ def _candidates(shared):
             begins = np.flatnonzero(fresh)
             words = np.diff(np.append(begins, len(start))) + WINDOW - 1
             yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (key[begins], document[begins], key[begins], start[begins].astype(np.int32), words.astype(np.int32))),
+                [*map(pa.array, (key[begins].astype(np.int64), document[begins], key[begins], start[begins].astype(np.int32), words.astype(np.int32))),
                  pa.array(np.ones(len(begins), bool))], names)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -209,9 +209,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     texts = docs.select(
         F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("document"),
-        F.xxhash64("text").alias("text_key"), F.col("text").cast("string"))
+        F.hash("text").alias("text_key"), F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast(window_sketch(docs))
-    schema = "window long, document long, text_key long, start int, words int, lost boolean"
+    schema = "window long, document long, text_key int, start int, words int, lost boolean"
     found = texts.filter("text is not null").select("document", "text_key", "text").mapInArrow(_candidates(shared), schema)
     lost = (found.withColumn("first", F.min("document").over(Window.partitionBy("window")))
             .filter("lost or first < document").select("document", "text_key", "start", "words"))
