@@ -6,9 +6,10 @@ text order (Marcais and others, 2019). Equal sketches therefore mean shared shin
 order, which is what few edits leave and mere common vocabulary does not.
 
 Texts with an equal sketch form a bucket. Each is compared with the bucket's hubs, the texts that
-have most company over all their sketches, such as the original among its edited copies. So the
-comparisons grow with the number of texts, not with the square of a bucket. Each comparison aligns
-the two shingle sequences within a band, and links that hold are joined into classes.
+share most with others, such as the original among its edited copies: copies are near it, though
+often too far from each other. So the comparisons grow with the number of texts, not with the
+square of a bucket. Each comparison aligns the two shingle sequences within a band, and links that
+hold are joined into classes.
 """
 
 from __future__ import annotations
@@ -27,6 +28,8 @@ from tidewater.llm.staging import stored
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
+# Hubs of a bucket.
+HUBS = 2
 
 _LARGEST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -65,14 +68,31 @@ def order_sketches(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[
     return filled, out
 
 
+def marks(text: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Text and value of up to 64 shingles of each text: the least hash of each 64th of all hashes.
+    The share of marks that two texts have in common estimates the share of common shingles."""
+    order = np.lexsort((shingles, text))
+    text, shingles = text[order], shingles[order]
+    part = shingles >> np.uint64(58)
+    first = np.ones(len(text), bool)
+    first[1:] = (np.diff(text) != 0) | (part[1:] != part[:-1])
+    return text[first], (shingles[first] >> np.uint64(32)).astype(np.uint32).view(np.int32)
+
+
+def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
+    """Values in order of text as one list per text."""
+    ends = np.cumsum(np.bincount(text, minlength=texts), dtype=np.int32)
+    return pa.ListArray.from_arrays(pa.array(np.concatenate([np.zeros(1, np.int32), ends])), pa.array(values))
+
+
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         text, shingles = labelled_shingles(Runs(*text_bytes(batch.column("text"))))
         filled, values = order_sketches(text, shingles, batch.num_rows)
-        counts = np.zeros(batch.num_rows + 1, np.int32)
-        counts[filled + 1] = SKETCHES
-        lists = pa.ListArray.from_arrays(pa.array(np.cumsum(counts, dtype=np.int32)), pa.array(values.ravel().view(np.int64)))
-        yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text_key"), lists], ["doc_id", "text_key", "sketches"])
+        sketches = _lists(np.repeat(filled, SKETCHES), values.ravel().view(np.int64), batch.num_rows)
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("text_key"), sketches, _lists(*marks(text, shingles), batch.num_rows)],
+            ["doc_id", "text_key", "sketches", "marks"])
 
 
 def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
@@ -121,7 +141,7 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs u < v to compare, from the columns node and sketches of distinct texts.
+    """Pairs u < v to compare, from the columns node, sketches and marks of distinct texts.
 
     Besides single sketches, two successive ones together form a bucket, so that texts of one
     origin also meet within a large bucket of texts that only share a passage.
@@ -133,10 +153,15 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     sizes = buckets.groupBy("slot", "bucket").agg(F.count("*").alias("members")).filter("members > 1")
     keys = ["slot", "bucket", "bucket_key"]
     keyed = lambda df: df.withColumn("bucket_key", F.hash("bucket"))
-    shared = stored(keyed(buckets).join(keyed(sizes), keys).select("node", "slot", "bucket", "members"), "near-buckets")
-    company = shared.groupBy("node").agg(F.sum("members").alias("company"))
-    ranked = shared.join(company, "node")
-    hubs = ranked.groupBy("slot", "bucket").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
+    shared = stored(keyed(buckets).join(keyed(sizes), keys).select("node", "slot", "bucket"), "near-buckets")
+    marked = (texts.join(shared.select("node").distinct(), "node", "left_semi")
+              .select("node", F.explode("marks").alias("mark")))
+    holders = marked.groupBy("mark").agg(F.count("*").alias("holders")).withColumn("mark_key", F.hash("mark"))
+    company = (marked.withColumn("mark_key", F.hash("mark")).join(holders, ["mark", "mark_key"])
+               .groupBy("node").agg(F.sum("holders").alias("company")))
+    # Each part of a bucket names its best member, so the best of all is always a hub.
+    ranked = shared.join(company, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(HUBS)))
+    hubs = ranked.groupBy("slot", "bucket", "part").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
     return (keyed(shared).join(keyed(hubs), keys).filter("node <> hub")
             .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
 
@@ -158,11 +183,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_ids come last in a class, and a class of nothing else has a null class_id.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), F.col("text").cast("string"))
-    rows = stored(keyed.mapInArrow(_sketch, "doc_id long, text_key string, sketches array<long>")
+    rows = stored(keyed.mapInArrow(_sketch, "doc_id long, text_key string, sketches array<long>, marks array<int>")
                   .withColumn("row", F.monotonically_increasing_id()), "near-sketches")
     known = rows.filter("text_key is not null")
     texts = stored(known.groupBy("text_key").agg(
-        F.min("row").alias("node"), F.min_by("doc_id", "row").alias("doc_id"), F.min_by("sketches", "row").alias("sketches")), "near-texts")
+        F.min("row").alias("node"), F.min_by("doc_id", "row").alias("doc_id"), F.min_by("sketches", "row").alias("sketches"),
+        F.min_by("marks", "row").alias("marks")), "near-texts")
     pairs = stored(candidate_pairs(texts), "near-pairs")
     ends = (pairs.select("u", "v", F.explode(F.array("u", "v")).alias("node"))
             .join(texts.select("node", "text_key", F.coalesce("doc_id", F.lit(-1)).alias("id")), "node"))
@@ -173,7 +199,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     roots = connected_components(links)
     classes = (texts.select("text_key", "node").join(roots, "node", "left")
                .select("text_key", F.hash("text_key").alias("key"), F.coalesce("root", "node").alias("root")))
-    member = (rows.drop("sketches").withColumn("key", F.hash("text_key")).join(classes, ["text_key", "key"], "left")
+    member = (rows.drop("sketches", "marks").withColumn("key", F.hash("text_key")).join(classes, ["text_key", "key"], "left")
               .select("doc_id", "text_key", "row", F.coalesce("root", "row").alias("root")))
     member = stored(member, "near-members")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))

@@ -18,6 +18,9 @@ from pyspark.sql import functions as F
 from tidewater.llm.staging import numbered, stored
 
 ROUNDS = 8
+# A shard with more than this share of what it may hold counts as full. Admission is by lot and
+# meets a quota only nearly, so waiting for the last places would stall the others.
+FULL = 0.9
 
 
 def _quotas(moves: np.ndarray, room: int) -> np.ndarray:
@@ -50,7 +53,7 @@ def _round(placed: DataFrame, shards: int, room: int, number: int) -> tuple[Data
     # Ties go to a shard with room, then to one that the link picks, the same for all its members.
     # A full shard keeps its documents and takes no others.
     wish = F.greatest(*[
-        F.struct((F.when((F.col("shard") == s) | F.lit(loads.get(s, 0) < room), F.col(f"votes_{s}") * 2 + F.lit(int(loads.get(s, 0) < room)))
+        F.struct((F.when((F.col("shard") == s) | F.lit(loads.get(s, 0) < FULL * room), F.col(f"votes_{s}") * 2 + F.lit(int(loads.get(s, 0) < FULL * room)))
                   .otherwise(F.lit(-1))).alias("votes"),
                  F.xxhash64("first_link", F.lit(s)).alias("pick"), F.lit(s).alias("shard")) for s in range(shards)])
     wishes = stored(each.select("row", "shard", wish["shard"].alias("wish")), "shard-wishes")
