@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; a single longer text is handled whole.
-SLICE_BYTES = 2_000_000
+SLICE_BYTES = 1_000_000
 
 WHITE_SPACE = np.zeros(256, bool)
 WHITE_SPACE[[9, 10, 11, 12, 13, 32]] = True

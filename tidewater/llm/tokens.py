@@ -18,7 +18,7 @@ from pyspark.sql import SparkSession
 
 VOCABULARY = "word_bpe_49k.json"
 # Distinct words kept by one Python process, some 150 bytes each.
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 250_000
 
 
 def vocabulary(spark: SparkSession, path: str | None = None):
