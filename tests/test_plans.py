@@ -34,18 +34,10 @@ def test_alerts_are_narrow_and_pruned(spark, sf0001):
     plan = _plan(sensor.threshold_alerts(spark, sf0001))
     assert "hashpartitioning" not in plan
     assert "ReadSchema: struct<value:string>" in plan
-    # Without the spreading of a one-row-group table, alerting is a single narrow stage.
-    lines = read_table(spark, sf0001, "sensor_lines", spread_small=False)
+    lines = read_table(spark, sf0001, "sensor_lines")
     assert "Exchange" not in _plan(A.threshold_alerts(A.parse_readings(lines)))
 
 
-def test_large_inputs_are_not_spread(spark, sf0001):
-    from tidewater.sources.tables import spread
-
-    wide = spark.read.parquet(f"{sf0001}/sensor_lines.parquet").repartition(64)
-    assert spread(wide) is wide
-
-
 def test_counts_aggregate_partially_before_shuffle(spark, sf0001):
     for df in (comments.word_count(spark, sf0001), records.latest_records(spark, sf0001),
                sensor.alert_counts_by_station(spark, sf0001)):

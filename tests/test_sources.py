@@ -95,3 +95,15 @@ def test_read_lines_handles_crlf_and_several_inputs(spark):
         f.write("oak elm\r\noak\r\n\r\nlast")
     got = [r.value for r in read_lines(spark, f"{folder}/a.txt", f"{folder}/a.txt").collect()]
     assert sorted(got) == sorted(["oak elm", "oak", "", "last"] * 2)
+
+
+def test_json_text_holds_one_object_and_nothing_else(spark):
+    from pyspark.sql import functions as F
+
+    from tidewater.functions import json_object_map
+
+    good = ['{"a": "1"}', ' {"a": 2} ', '{}']
+    bad = ['{"a": "1"} junk', '{"a": 1}{"b": 2}', '{"a": 1}, {"b": 2}', '{"a": NaN}', "{'a': 1}", '{"a": 1', "null", "[]", "", None]
+    rows = spark.createDataFrame([(t,) for t in good + bad], "text string")
+    found = [r[0] is not None for r in rows.select(json_object_map(F.col("text"))).collect()]
+    assert found == [True] * len(good) + [False] * len(bad)

@@ -144,54 +144,36 @@ def test_upsert_stream_and_bursts(spark):
              for r in SR.current_state(spark, f"{root}/log", f"{root}/compacted").collect()}
     assert after == {"a": ({"v": "4"}, 5, 2), "b": ({"v": "3"}, 3, 1)}
     assert read_batches(spark, f"{root}/rejects").count() == 1
-    bursts = SR.stream_bursts(stream_files(spark, f"{root}/in/part00[01]", schema, max_files_per_trigger=1))
-    run_available(bursts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/bursts"),
-                  f"{root}/ck-bursts")
-    assert spark.read.parquet(f"{root}/bursts").count() == 0
-    final = sorted((r.node, r.burst_start, r.burst_end, r.requests)
-                   for r in SR.all_bursts(spark, f"{root}/bursts", f"{root}/ck-bursts").collect())
+    times = stream_files(spark, f"{root}/in/part00[01]", schema, max_files_per_trigger=1)
+    run_available(SR.request_time_writer(times, f"{root}/times"), f"{root}/ck-times")
+    final = sorted(tuple(r) for r in SR.stream_bursts(read_batches(spark, f"{root}/times")).collect())
     assert final == [("n1", t, t + dt.timedelta(seconds=3), 2), ("n1", t + dt.timedelta(seconds=20), t + dt.timedelta(seconds=20), 1),
                      ("n2", t + dt.timedelta(seconds=21), t + dt.timedelta(seconds=21), 1)]
 
 
-def test_hourly_counts_and_bursts_survive_restart(spark):
-    from collections import Counter
-
+def test_streams_are_complete_in_any_order_and_after_restart(spark, dataset):
     from tidewater.operators import ordered as O
 
-    root = tempfile.mkdtemp(prefix="restart-")
-    schema = spark.createDataFrame([], FEED_SCHEMA).schema
-    _stage(spark, f"{root}/in", 0, _feed_rows(1, 20), FEED_SCHEMA)
-    _stage(spark, f"{root}/in", 1, _feed_rows(4, 20), FEED_SCHEMA)
-
-    def run_hours():
-        counts = SA.hourly_alert_counts(stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1))
-        run_available(counts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/hours"),
-                      f"{root}/ck-hours")
-
-    def run_bursts():
-        requests = stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1).withColumnRenamed("feed", "node")
-        bursts = SR.stream_bursts(requests, gap="10 minutes", delay="0 seconds")
-        run_available(bursts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/bursts"),
-                      f"{root}/ck-bursts")
-
-    run_hours()
-    run_bursts()
-    _stage(spark, f"{root}/in", 2, _feed_rows(9, 20), FEED_SCHEMA)
-    run_hours()
-    run_bursts()
-    emitted = [(r.hour.start, r.metric) for r in spark.read.parquet(f"{root}/hours").collect()]
-    assert len(emitted) == len(set(emitted)) and emitted
-    final = {(r.hour_start, r.metric): r.alerts for r in SA.all_hours(spark, f"{root}/hours", f"{root}/ck-hours").collect()}
-    every = spark.read.parquet(f"{root}/in/*")
-    alerts = A.threshold_alerts(A.parse_readings(every, keep=("received_at",)), keep=("received_at",))
-    want = Counter((r.received_at.replace(minute=0, second=0, microsecond=0), r.metric) for r in alerts.collect())
-    assert final == dict(want)
-    batch = {(r.node, r.burst_start, r.burst_end, r.requests) for r in
-             O.sessions(every.withColumnRenamed("feed", "node"), "node", "received_at", 600.0).collect()}
-    streamed = [(r.node, r.burst_start, r.burst_end, r.requests)
-                for r in SR.all_bursts(spark, f"{root}/bursts", f"{root}/ck-bursts").collect()]
-    assert len(streamed) == len(set(streamed)) and set(streamed) == batch
+    root = tempfile.mkdtemp(prefix="any-order-")
+    tables = {name: spark.read.parquet(f"{dataset}/{name}.parquet") for name in ("sensor_lines", "put_requests")}
+    for name, table in tables.items():
+        for part, rows in enumerate(table.randomSplit([1.0] * 4, 7)):
+            rows.coalesce(1).write.parquet(f"{root}/{name}/part{part}")
+    jobs = {"alerts": ("sensor_lines", SA.distinct_alert_writer), "hours": ("sensor_lines", SA.hourly_count_writer),
+            "times": ("put_requests", SR.request_time_writer)}
+    for job, (name, writer) in jobs.items():
+        for parts in ("part[12]", "part*"):  # the second run restarts with two more files
+            lines = stream_files(spark, f"{root}/{name}/{parts}", tables[name].schema, max_files_per_trigger=1)
+            run_available(writer(lines, f"{root}/{job}"), f"{root}/ck-{job}")
+    same = lambda got, want: sorted(map(tuple, got.collect()), key=str) == sorted(map(tuple, want.collect()), key=str)
+    keep = ("received_at", "feed")
+    distinct = tables["sensor_lines"].select(*keep, "value").distinct()
+    alerts = A.threshold_alerts(A.parse_readings(distinct, keep=keep), keep=keep)
+    assert same(SA.distinct_alerts(read_batches(spark, f"{root}/alerts")), alerts)
+    received = A.threshold_alerts(A.parse_readings(tables["sensor_lines"], keep=keep), keep=keep)
+    hours = received.selectExpr("cast(date_trunc('hour', received_at) as timestamp_ntz) as hour_start", "metric")
+    assert same(SA.hourly_alert_totals(read_batches(spark, f"{root}/hours")), hours.groupBy("hour_start", "metric").count())
+    assert same(SR.stream_bursts(read_batches(spark, f"{root}/times")), O.sessions(tables["put_requests"], "node", "received_at"))
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):
@@ -206,17 +188,17 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         root = tempfile.mkdtemp(prefix="zone-")
         schema = spark.createDataFrame([], FEED_SCHEMA).schema
         frame.coalesce(1).write.parquet(f"{root}/in/part000")
-        counts = SA.hourly_alert_counts(stream_files(spark, f"{root}/in/*", schema))
-        run_available(counts.writeStream.outputMode("append").format("parquet").option("path", f"{root}/hours"),
-                      f"{root}/ck")
-        hours = sorted(tuple(r) for r in SA.all_hours(spark, f"{root}/hours", f"{root}/ck").collect())
+        run_available(SA.hourly_count_writer(stream_files(spark, f"{root}/in/*", schema), f"{root}/hours"), f"{root}/ck")
+        hours = sorted(tuple(r) for r in SA.hourly_alert_totals(read_batches(spark, f"{root}/hours")).collect())
+        event_hours = A.event_hour(F.lit("2018-03-11 02:30:00"))
+        hours += [(spark.range(1).select(event_hours).first()[0], "event hour", 0)]
         bursts = sorted(tuple(r) for r in O.sessions(frame, "feed", "received_at", 300.0).collect())
         months = sorted(tuple(r) for r in T.month_counts(frame, "received_at").collect())
         return hours, bursts, months
 
     try:
         utc = run("UTC")
-        shifted = run("Asia/Kolkata")
+        shifted = run("America/New_York")
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert utc == shifted

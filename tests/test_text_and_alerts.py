@@ -103,5 +103,10 @@ def test_vocabulary_counts_same_with_and_without_broadcast(spark):
     texts = _one_col(spark, ["good good, Good nice", "nice nice 好 差", None, "bad"], "content")
     vocabulary = _one_col(spark, ["good", "nice", "好", "never"], "word")
     small = {r.word: r.n for r in T.vocabulary_counts(texts, vocabulary).collect()}
-    large = {r.word: r.n for r in T.vocabulary_counts(texts, vocabulary, max_broadcast_rows=1).collect()}
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        large = {r.word: r.n for r in T.vocabulary_counts(texts, vocabulary).collect()}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
     assert small == large == {"good": 1, "nice": 3, "好": 1}

@@ -9,15 +9,20 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 
-# Standard JSON only: Spark's reader would otherwise also accept single-quoted strings.
-STRICT_JSON = {"allowSingleQuotes": "false"}
+# Standard JSON only: Spark's reader would otherwise also accept single-quoted strings and NaN.
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_json(text: Column, schema: str) -> Column:
-    """`from_json` with standard JSON syntax."""
-    return F.from_json(text, schema, STRICT_JSON)
+    """`from_json` with standard JSON syntax for texts that hold one value and nothing else.
+
+    Alone, `from_json` ignores whatever follows the first value. As the only element of an array
+    the value has to end where the text ends."""
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), T.ArrayType(T.DataType.fromDDL(schema)), STRICT_JSON)
+    return F.when(F.size(values) == 1, values[0])
 
 
 def json_object_map(text: Column, value_type: str = "string") -> Column:

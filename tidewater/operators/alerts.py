@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tidewater.functions.times import wall_clock_hour
+
 from tidewater.functions import strict_int
 
 # The integer fields of a reading, in feed order after the time text.
@@ -161,4 +163,5 @@ def event_time(time_text: Column) -> Column:
 
 def event_hour(time_text: Column) -> Column:
     """Start of the event hour of a reading's time text (timestamp_ntz), NULL when unparseable."""
-    return F.date_trunc("hour", event_time(time_text)).cast("timestamp_ntz")
+    wall_clock = F.when(time_text.rlike(EVENT_TIME_PATTERN), time_text.try_cast("timestamp_ntz"))
+    return wall_clock_hour(wall_clock)

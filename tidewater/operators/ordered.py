@@ -64,10 +64,13 @@ def sessionize(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
 
 def sessions(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
              bucket: str = DEFAULT_BUCKET, start: str = "burst_start", end: str = "burst_end",
-             count: str = "requests") -> DataFrame:
-    """One row per session: by, start, end (first and last time) and its number of rows."""
-    tagged = sessionize(events.select(by, time), by, time, gap_seconds, bucket, start)
-    return tagged.groupBy(by, start).agg(F.max(time).alias(end), F.count(F.lit(1)).alias(count))
+             count: str = "requests", weight: str | None = None) -> DataFrame:
+    """One row per session: by, start, end (first and last time) and its number of rows, or the
+    sum of `weight`. Rows of one time are merged first, so a busy time is one row to the windows."""
+    rows = F.sum(weight) if weight else F.count(F.lit(1))
+    times = events.groupBy(by, time).agg(rows.alias("_rows"))
+    tagged = sessionize(times, by, time, gap_seconds, bucket, start)
+    return tagged.groupBy(by, start).agg(F.max(time).alias(end), F.sum("_rows").cast("bigint").alias(count))
 
 
 def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: list[str],

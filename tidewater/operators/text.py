@@ -17,7 +17,6 @@ from tidewater.functions import (
     space_tokens,
     whitespace_words,
 )
-from tidewater.operators.sizing import BROADCAST_ROW_LIMIT, fits_broadcast
 
 
 def explode_words(df: DataFrame, column: str, keep: tuple[str, ...] = (), name: str = "word") -> DataFrame:
@@ -90,18 +89,13 @@ def month_counts_by_product(lines: DataFrame, product: str = "product_id") -> Da
 
 
 def vocabulary_counts(df: DataFrame, vocabulary: DataFrame, column: str = "content",
-                      word: str = "word", by: tuple[str, ...] = (),
-                      max_broadcast_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                      word: str = "word", by: tuple[str, ...] = ()) -> DataFrame:
     """Occurrences of the words of `vocabulary` (exact text) in `column`, optionally per `by`.
 
-    A vocabulary within the row bound is broadcast and filters words before the count; a larger
-    one is joined after the count, so only distinct words are shuffled against it.
+    Spark chooses how to join the vocabulary by its size.
     """
     listed = vocabulary.select(F.col(word).alias("word")).filter(F.col("word").isNotNull()).distinct()
-    words = explode_words(df, column, keep=by)
-    if fits_broadcast(listed, max_broadcast_rows):
-        return count_by(words.join(F.broadcast(listed), "word", "left_semi"), *by, "word")
-    return count_by(words, *by, "word").join(listed, "word", "left_semi")
+    return count_by(explode_words(df, column, keep=by).join(listed, "word", "left_semi"), *by, "word")
 
 
 def distinct_words_estimate(df: DataFrame, column: str = "content", by: str = "product_id",

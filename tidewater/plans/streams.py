@@ -37,22 +37,18 @@ def air_quality_alert_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts from the streamed feed with repeated deliveries dropped."""
+    """Alerts from the streamed feed with repeated deliveries dropped, however late they come."""
     run = run_folder(spark, "stream_alerts_dedup")
-    alerts = SA.dedup_alerts(table_stream(spark, data_dir, "sensor_lines"))
-    run_available(alerts.writeStream.format("parquet").option("path", f"{run}/alerts"), f"{run}/checkpoint")
-    return spark.read.parquet(f"{run}/alerts").select(
+    run_available(SA.distinct_alert_writer(table_stream(spark, data_dir, "sensor_lines"), f"{run}/alerts"), f"{run}/checkpoint")
+    return SA.distinct_alerts(read_batches(spark, f"{run}/alerts")).select(
         "received_at", "feed", "time", "station_id", "metric", "value")
 
 
 def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per arrival hour and pollutant from the streamed feed, each hour emitted once."""
+    """Alerts per arrival hour and pollutant from the streamed feed."""
     run = run_folder(spark, "stream_hourly_alert_counts")
-    counts = SA.hourly_alert_counts(table_stream(spark, data_dir, "sensor_lines"))
-    checkpoint = f"{run}/checkpoint"
-    run_available(counts.writeStream.outputMode("append").format("parquet").option("path", f"{run}/hours"),
-                  checkpoint)
-    return SA.all_hours(spark, f"{run}/hours", checkpoint)
+    run_available(SA.hourly_count_writer(table_stream(spark, data_dir, "sensor_lines"), f"{run}/counts"), f"{run}/checkpoint")
+    return SA.hourly_alert_totals(read_batches(spark, f"{run}/counts"))
 
 
 def stream_event_time_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,11 +100,8 @@ def record_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.latest_records(snapshot).select("key", "value", "last_request_id")
 
 
-def stream_write_bursts(spark: SparkSession, data_dir: str, gap: str = "4 seconds") -> DataFrame:
-    """Each node's write bursts from streamed write requests, each burst emitted once when closed."""
+def stream_write_bursts(spark: SparkSession, data_dir: str, gap_seconds: float = 4.0) -> DataFrame:
+    """Each node's write bursts from streamed write requests."""
     run = run_folder(spark, "stream_write_bursts")
-    bursts = SR.stream_bursts(table_stream(spark, data_dir, "put_requests"), gap)
-    checkpoint = f"{run}/checkpoint"
-    run_available(bursts.writeStream.outputMode("append").format("parquet").option("path", f"{run}/bursts"),
-                  checkpoint)
-    return SR.all_bursts(spark, f"{run}/bursts", checkpoint)
+    run_available(SR.request_time_writer(table_stream(spark, data_dir, "put_requests"), f"{run}/times"), f"{run}/checkpoint")
+    return SR.stream_bursts(read_batches(spark, f"{run}/times"), gap_seconds)

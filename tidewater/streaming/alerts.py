@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewater.functions.times import instant_as_wall_clock, wall_clock_as_instant
+from tidewater.functions.times import instant_as_wall_clock, wall_clock_hour
 from tidewater.operators import alerts as A
-from tidewater.sources.tables import spread
 from tidewater.streaming.runner import init_output, stream_files, stream_lines, stream_socket, write_batch
 
 FEED_KEEP = ("received_at", "feed")
@@ -32,7 +31,7 @@ def alert_writer(lines: DataFrame, output: str) -> DataStreamWriter:
     init_output(spark, f"{output}/rejects", reject_schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = A.with_parsed_fields(spread(batch)).persist()
+        parsed = A.with_parsed_fields(batch).persist()
         try:
             readings = parsed.filter(F.col("reason").isNull()).select("time", *A.READING_FIELDS)
             write_batch(alerts_with_lines(readings), f"{output}/alerts", batch_id)
@@ -44,41 +43,39 @@ def alert_writer(lines: DataFrame, output: str) -> DataStreamWriter:
     return lines.writeStream.foreachBatch(process)
 
 
-def as_event_time(df: DataFrame, column: str = "received_at") -> DataFrame:
-    """Watermarks need TIMESTAMP; a timestamp_ntz column is read as UTC wall-clock time, so
-    hourly windows follow the wall clock whatever the session time zone."""
-    return df.withColumn(column, wall_clock_as_instant(F.col(column)))
+def distinct_alert_writer(lines: DataFrame, output: str) -> DataStreamWriter:
+    """Per micro-batch the alerts of its distinct lines, each batch in its own folder. Copies that
+    arrive in later batches, however late, are dropped on reading (`distinct_alerts`)."""
+    def alerts(batch: DataFrame) -> DataFrame:
+        distinct = batch.select(*FEED_KEEP, "value").distinct().withColumn("delivered", F.col("value"))
+        keep = (*FEED_KEEP, "delivered")
+        return A.threshold_alerts(A.parse_readings(distinct, keep=keep), keep=keep)
 
+    init_output(lines.sparkSession, output, alerts(lines.sparkSession.createDataFrame([], lines.schema)).schema)
+    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(alerts(batch), output, batch_id))
 
-def dedup_alerts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Alerts from distinct deliveries: rows equal in (received_at, feed, value) are one.
 
-    The watermark on received_at bounds the de-duplication state: a key is forgotten once the
-    watermark passes it, so copies must arrive within `delay` of the newest delivery."""
-    distinct = (as_event_time(lines).withWatermark("received_at", delay)
-                .dropDuplicates(["received_at", "feed", "value"]))
-    readings = A.parse_readings(distinct, keep=FEED_KEEP)
-    alerts = A.threshold_alerts(readings, keep=FEED_KEEP)
-    return alerts.withColumn("received_at", instant_as_wall_clock(F.col("received_at")))
+def distinct_alerts(per_batch: DataFrame) -> DataFrame:
+    """Alerts from distinct deliveries: lines equal in (received_at, feed, value) are one."""
+    return per_batch.dropDuplicates([*FEED_KEEP, "delivered", "metric"]).drop("delivered", "batch_id")
 
 
-def hourly_alert_counts(lines: DataFrame, delay: str = "10 minutes") -> DataFrame:
-    """Alerts per arrival hour and metric; with append output each hour is emitted once, when
-    the watermark (newest arrival minus `delay`) has passed its end."""
-    readings = A.parse_readings(as_event_time(lines).withWatermark("received_at", delay), keep=("received_at",))
-    alerts = A.threshold_alerts(readings, keep=("received_at",))
-    return (alerts.groupBy(F.window("received_at", "1 hour").alias("hour"), "metric")
-            .agg(F.count(F.lit(1)).alias("alerts")))
+def hourly_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:
+    """Per micro-batch alert counts by arrival hour and metric, each batch in its own folder.
+
+    Lines may arrive in any order: an hour's count is the sum over batches (`hourly_alert_totals`)."""
+    def counts(batch: DataFrame) -> DataFrame:
+        alerts = A.threshold_alerts(A.parse_readings(batch, keep=("received_at",)), keep=("received_at",))
+        return (alerts.groupBy(wall_clock_hour(F.col("received_at")).alias("hour_start"), "metric")
+                .agg(F.count(F.lit(1)).alias("alerts")))
+
+    init_output(lines.sparkSession, output, counts(lines.sparkSession.createDataFrame([], lines.schema)).schema)
+    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(counts(batch), output, batch_id))
 
 
-def all_hours(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
-    """Hours emitted to `sink` plus the hours still open in the checkpoint's state store: the
-    final result of a bounded run (hour_start, metric, alerts)."""
-    emitted = spark.read.parquet(sink).select("hour", "metric", "alerts")
-    state = spark.read.format("statestore").load(checkpoint).select("key.*", "value.*")
-    still_open = state.select(F.col("window").alias("hour"), "metric", F.col("count").alias("alerts"))
-    return (emitted.unionByName(still_open)
-            .select(instant_as_wall_clock(F.col("hour.start")).alias("hour_start"), "metric", "alerts"))
+def hourly_alert_totals(per_batch: DataFrame) -> DataFrame:
+    """Each arrival hour once, with all its alerts (hour_start, metric, alerts)."""
+    return per_batch.groupBy("hour_start", "metric").agg(F.sum("alerts").cast("bigint").alias("alerts"))
 
 
 def event_time_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:
@@ -93,7 +90,7 @@ def event_time_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:
                 .groupBy("station_id", "hour_start").agg(F.count(F.lit(1)).alias("alerts")))
 
     init_output(lines.sparkSession, output, counts(lines.sparkSession.createDataFrame([], lines.schema)).schema)
-    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(counts(spread(batch)), output, batch_id))
+    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(counts(batch), output, batch_id))
 
 
 def event_time_alert_totals(per_batch: DataFrame) -> DataFrame:

@@ -33,20 +33,16 @@ SCHEMAS = {
 }
 
 
-def _sink(df, output: str, mode: str = "append") -> DataStreamWriter:
-    return df.writeStream.outputMode(mode).format("parquet").option("path", output)
-
-
 JOBS = {
     "alerts": ("feed", lambda s, out: SA.alert_writer(s, out)),
-    "alerts-dedup": ("feed", lambda s, out: _sink(SA.dedup_alerts(s), out)),
-    "hourly-alerts": ("feed", lambda s, out: _sink(SA.hourly_alert_counts(s), out)),
+    "alerts-dedup": ("feed", lambda s, out: SA.distinct_alert_writer(s, out)),
+    "hourly-alerts": ("feed", lambda s, out: SA.hourly_count_writer(s, out)),
     "event-time-alerts": ("feed", lambda s, out: SA.event_time_count_writer(s, out)),
     "month-counts": ("lines", lambda s, out: SC.month_count_writer(s, f"{out}/counts", f"{out}/monthcount")),
     "archive": ("lines", lambda s, out: SC.archive_writer(s, out)),
     "running-totals": ("lines", lambda s, out: SC.totals_writer(s, out)),
     "upserts": ("requests", lambda s, out: SR.upsert_writer(s, f"{out}/log", f"{out}/rejects")),
-    "bursts": ("requests", lambda s, out: _sink(SR.stream_bursts(s), out)),
+    "bursts": ("requests", lambda s, out: SR.request_time_writer(s, out)),
 }
 
 

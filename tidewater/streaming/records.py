@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tidewater.functions.times import instant_as_wall_clock, wall_clock_as_instant
 from tidewater.operators import records as R
-from tidewater.sources.tables import spread
+from tidewater.operators.ordered import sessions
 from tidewater.streaming.runner import init_output, read_batches, write_batch
 
 LOG_COLUMNS = ("request_id", "received_at", "node", "position", "key", "value")
@@ -23,7 +22,7 @@ def upsert_writer(requests: DataFrame, log_root: str, rejects_root: str) -> Data
     init_output(spark, rejects_root, R.write_rejects(empty).schema)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        parsed = R.with_write_entries(spread(batch)).persist()
+        parsed = R.with_write_entries(batch).persist()
         try:
             write_batch(R.writes_from_entries(parsed).select(*LOG_COLUMNS), log_root, batch_id)
             write_batch(parsed.filter(F.col("entries").isNull()).drop("entries"), rejects_root, batch_id)
@@ -65,25 +64,16 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def stream_bursts(requests: DataFrame, gap: str = "4 seconds", delay: str = "10 minutes") -> DataFrame:
-    """Bursts per node: a session window closes after `gap` without requests. With append
-    output each burst is emitted once, when the watermark passes its end."""
-    events = (requests.select("node", wall_clock_as_instant(F.col("received_at")).alias("received_at"))
-              .withWatermark("received_at", delay))
-    return (events.groupBy("node", F.session_window("received_at", gap).alias("session"))
-            .agg(F.min("received_at").alias("burst_start"), F.max("received_at").alias("burst_end"),
-                 F.count(F.lit(1)).alias("requests")))
+def request_time_writer(requests: DataFrame, output: str) -> DataStreamWriter:
+    """Per micro-batch the number of requests at each time of each node, in its own folder. Requests
+    may arrive in any order: bursts are formed over all batches on reading (`stream_bursts`)."""
+    def times(batch: DataFrame) -> DataFrame:
+        return batch.groupBy("node", "received_at").agg(F.count(F.lit(1)).alias("requests"))
 
+    init_output(requests.sparkSession, output, times(requests.sparkSession.createDataFrame([], requests.schema)).schema)
+    return requests.writeStream.foreachBatch(lambda batch, batch_id: write_batch(times(batch), output, batch_id))
 
-BURST_COLUMNS = ("node", "burst_start", "burst_end", "requests")
 
-
-def all_bursts(spark: SparkSession, sink: str, checkpoint: str) -> DataFrame:
-    """Bursts emitted to `sink` plus those still open in the checkpoint's state store: the final
-    result of a bounded run. A session's state row holds the node, the window and the three
-    aggregates in that order."""
-    emitted = spark.read.parquet(sink).select(*BURST_COLUMNS)
-    still_open = (spark.read.format("statestore").load(checkpoint).select("value.*")
-                  .toDF("node", "session", *BURST_COLUMNS[1:]).select(*BURST_COLUMNS))
-    return (emitted.unionByName(still_open)
-            .select("node", *[instant_as_wall_clock(F.col(c)).alias(c) for c in BURST_COLUMNS[1:3]], "requests"))
+def stream_bursts(per_batch: DataFrame, gap_seconds: float = 4.0) -> DataFrame:
+    """Bursts per node (node, burst_start, burst_end, requests), closed by idle gaps."""
+    return sessions(per_batch, "node", "received_at", gap_seconds, weight="requests")
