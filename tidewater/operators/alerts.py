@@ -7,12 +7,11 @@ with a reason. All operators here are narrow (no shuffle) and work on streams un
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions.times import wall_clock_hour
-
 from tidewater.functions import strict_int
+from tidewater.functions.times import wall_clock_hour
 
 # The integer fields of a reading, in feed order after the time text.
 READING_FIELDS = ("station_id", "pm2_5", "pm10", "so2", "co", "no2", "o3")
@@ -161,7 +160,39 @@ def event_time(time_text: Column) -> Column:
     return F.when(time_text.rlike(EVENT_TIME_PATTERN), F.try_to_timestamp(time_text, F.lit(EVENT_TIME_FORMAT)))
 
 
+def event_wall_clock(time_text: Column) -> Column:
+    """A reading's event time as written (timestamp_ntz), NULL when unparseable."""
+    return F.when(time_text.rlike(EVENT_TIME_PATTERN), time_text.try_cast("timestamp_ntz"))
+
+
 def event_hour(time_text: Column) -> Column:
     """Start of the event hour of a reading's time text (timestamp_ntz), NULL when unparseable."""
-    wall_clock = F.when(time_text.rlike(EVENT_TIME_PATTERN), time_text.try_cast("timestamp_ntz"))
-    return wall_clock_hour(wall_clock)
+    return wall_clock_hour(event_wall_clock(time_text))
+
+
+def pollution_episodes(readings: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
+    """Per station and metric, maximal runs of measurements at or over the limit, by event time.
+
+    Readings of one station and time are one measurement with the highest values. Measurements of
+    an episode have in common the last time before them at which the value was under its limit.
+    That time is looked for within the day, and before it in one row per station and day, so a busy
+    station is spread over as many tasks as it has days."""
+    metrics = [column for _, column, _ in limits]
+    measured = (drop_sentinel(readings).select("station_id", event_wall_clock(F.col("time")).alias("at"), *metrics)
+                .filter(F.col("at").isNotNull())
+                .groupBy("station_id", "at").agg(*[F.max(m).alias(m) for m in metrics])
+                .withColumn("_day", F.to_date("at")))
+    day = Window.partitionBy("station_id", "_day").orderBy("at")
+    calm = measured.select("*", *[F.max(F.when(F.col(column) < limit, F.col("at"))).over(day).alias(f"_calm_{column}")
+                                  for _, column, limit in limits])
+    days = calm.groupBy("station_id", "_day").agg(*[F.max(f"_calm_{m}").alias(f"_calm_{m}") for m in metrics])
+    earlier = Window.partitionBy("station_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select("station_id", "_day", *[F.max(f"_calm_{m}").over(earlier).alias(f"_before_{m}") for m in metrics])
+    checks = F.array(*[
+        F.struct(F.lit(metric).alias("metric"), F.col(column).alias("value"), F.lit(limit).alias("limit"),
+                 F.coalesce(f"_calm_{column}", f"_before_{column}").alias("calm")) for metric, column, limit in limits])
+    over = F.filter(checks, lambda c: c["value"] >= c["limit"])
+    return (calm.join(days, ["station_id", "_day"]).select("station_id", "at", F.inline(over))
+            .groupBy("station_id", "metric", "calm")
+            .agg(F.min("at").alias("started_at"), F.max("at").alias("ended_at"),
+                 F.count(F.lit(1)).alias("measurements"), F.max("value").alias("peak")).drop("calm"))

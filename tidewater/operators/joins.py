@@ -77,6 +77,21 @@ def persons_without_orders(persons: DataFrame, orders: DataFrame) -> DataFrame:
     return persons.join(orders.select("key").distinct(), "key", "left_anti")
 
 
+def plain_key(key: Column) -> Column:
+    """A key without outer spaces and tabs and without leading zeros; zeros only become `0`."""
+    return F.regexp_replace(F.btrim(key, F.lit(" \t")), r"(?s)^0+(?=.)", "")
+
+
+def order_key_repairs(persons: DataFrame, orders: DataFrame, keep: tuple[str, ...] = ("line_id",)) -> DataFrame:
+    """Orders with no person of exactly their key, but with persons whose key has the same plain
+    form: `keep` columns, key, and those person keys in byte order."""
+    keys = persons.select("key").distinct()
+    meant = (keys.withColumn("_plain", plain_key(F.col("key"))).filter(F.col("_plain") != "")
+             .groupBy("_plain").agg(F.sort_array(F.collect_list("key")).alias("person_keys")))
+    unmatched = orders.join(keys, "key", "left_anti").withColumn("_plain", plain_key(F.col("key")))
+    return unmatched.join(meant, "_plain").select(*keep, "key", "person_keys")
+
+
 def order_by_key(df: DataFrame, key: str = "key") -> DataFrame:
     """Rows in UTF-8 byte order of the text key (`10` before `2`); a range-partitioned sort."""
     return df.orderBy(F.col(key).cast("string"))

@@ -81,8 +81,9 @@ def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: l
     Within a (key, bucket) partition, probes and facts are merged in time order (facts first at
     equal times) and each probe takes the last fact seen. A probe whose bucket has no earlier
     fact takes the carry: the last fact of the key's earlier buckets, found on a small
-    per-(key, bucket) timeline.
+    per-(key, bucket) timeline. Facts of keys that no probe asks for are left out first.
     """
+    facts = facts.join(probes.select(key).distinct(), key, "left_semi")
     ranks = [f"_o{i}" for i in range(len(order))]
     fact_rows = facts.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col(time).alias("_t"),
                              *[F.col(c).alias(r) for c, r in zip(order, ranks)],
@@ -137,3 +138,17 @@ def next_time(events: DataFrame, key: str, time: str, order: list[str], name: st
         "_following", F.lead("_first").over(Window.partitionBy(key).orderBy("_bucket"))).drop("_first")
     joined = ahead.join(following, [key, "_bucket"], "inner")
     return joined.withColumn(name, F.coalesce("_next", "_following")).drop("_bucket", "_next", "_following")
+
+
+def previous_value(events: DataFrame, key: str, time: str, order: list[str], value: str, name: str,
+                   bucket: str = DEFAULT_BUCKET) -> DataFrame:
+    """Add `name`, the `value` of the previous row of the same key in (time, *order) order, NULL
+    for the first row. A bucket's first row takes the last value of the key's previous non-empty
+    bucket, from a per-(key, bucket) table."""
+    rows = events.withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
+    held = F.struct(F.col(value).alias("v"))
+    in_bucket = Window.partitionBy(key, "_bucket").orderBy(time, *order)
+    lasts = rows.groupBy(key, "_bucket").agg(F.max_by(held, F.struct(time, *order)).alias("_last"))
+    carried = lasts.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carried"))
+    joined = rows.withColumn("_previous", F.lag(held).over(in_bucket)).join(carried, [key, "_bucket"])
+    return joined.withColumn(name, F.coalesce("_previous", "_carried")["v"]).drop("_bucket", "_previous", "_carried")

@@ -10,17 +10,24 @@ repeated attribute keeps its last occurrence. Writes apply in the order
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.functions import last_wins, parse_json
-from tidewater.operators.ordered import next_time
+from tidewater.operators.ordered import next_time, previous_value
 
 SINGLE_PATH = "/process"
 BATCH_PATH = "/batchProcess"
 WRITE_ORDER = ("received_at", "request_id", "position")
 REQUEST_COLUMNS = ("request_id", "received_at", "node")
 
+# Keys that a sketch of frequent keys tracks, and the share of all writes by which its counts may
+# be off (3.5 / SKETCHED_KEYS at most).
+SKETCHED_KEYS = 10_000
+TOLERANCE = 0.001
+
 _SINGLE = "key string, value map<string,string>"
 _BATCH = "map<string,map<string,string>>"
 
@@ -134,12 +141,6 @@ def merge_at(writes: DataFrame, cut: str, time: str = "received_at") -> DataFram
         F.when(F.col("_update").isNotNull(), F.lit("update")).otherwise(F.lit("current")).alias("source"))
 
 
-def split_at(writes: DataFrame, cut: str, time: str = "received_at") -> tuple[DataFrame, DataFrame]:
-    """Writes before `cut` and writes from `cut` on."""
-    at = F.lit(cut).cast(writes.schema[time].dataType)
-    return writes.filter(F.col(time) < at), writes.filter(F.col(time) >= at)
-
-
 def get_record(state: DataFrame, key: str) -> DataFrame:
     """The current map of one key (exact text), or no row."""
     return state.filter(F.col("key") == F.lit(key)).select("key", "value")
@@ -149,10 +150,13 @@ def lookup(requests: DataFrame, state: DataFrame, key: str = "key", keep_missing
     """Answer lookups against a state: found and value (NULL when the key was never written).
     With `keep_missing=False` only lookups of written keys are returned.
 
-    The state has one row per key, so the join is skew-free on its side; repeated lookups of a
-    hot key are split by adaptive skew handling."""
-    answers = state.select(F.col("key").alias("_k"), F.col("value").alias("_v"), F.lit(True).alias("_f"))
-    joined = requests.join(answers, requests[key] == answers["_k"], "left" if keep_missing else "inner")
+    The state has one row per key, but comes out of an aggregation, and Spark splits a hot key
+    only where both sides are shuffled for the join. A second join column, a hash of the key,
+    makes it shuffle both, so the lookups of a hot key are dealt over several tasks."""
+    answers = state.select(F.col("key").alias("_k"), F.hash("key").alias("_h"), F.col("value").alias("_v"),
+                           F.lit(True).alias("_f"))
+    joined = requests.join(answers, (F.col(key) == F.col("_k")) & (F.hash(key) == F.col("_h")),
+                           "left" if keep_missing else "inner")
     return joined.select(*requests.columns, F.coalesce(F.col("_f"), F.lit(False)).alias("found"),
                          F.col("_v").alias("value"))
 
@@ -190,17 +194,15 @@ def versions_per_key(writes: DataFrame) -> DataFrame:
 
 
 def hot_keys(writes: DataFrame, share: float = 0.01) -> DataFrame:
-    """Keys receiving at least `share` of all writes, with their write counts.
-
-    Counts are exact (one partial-aggregated shuffle); the total is a scalar subquery."""
-    total = writes.agg(F.count(F.lit(1)).alias("w"))
-    counts = writes.groupBy("key").agg(F.count(F.lit(1)).alias("writes"))
-    return counts.filter(F.col("writes") >= F.lit(share) * total.scalar())
+    """Keys receiving at least `share` of all writes, with their estimated write counts.
 
-
-def records_json(state: DataFrame) -> DataFrame:
-    """Export shape: one JSON line per record, `{"key":...,"value":{...}}`."""
-    return state.select(F.to_json(F.struct("key", "value")).alias("value"))
+    One pass: each task keeps a sketch of its frequent keys, and only sketches are shuffled. A
+    count is off by at most TOLERANCE of all writes; so many keys are asked for that none of those
+    over the share can be missing."""
+    keys = math.ceil(1 / max(share - TOLERANCE, TOLERANCE)) + 1
+    top = writes.agg(F.count(F.lit(1)).alias("_all"), F.expr(f"approx_top_k(key, {keys}, {max(SKETCHED_KEYS, keys)})").alias("_top"))
+    return (top.select("_all", F.inline("_top")).filter(F.col("count") >= F.lit(share) * F.col("_all"))
+            .select(F.col("item").alias("key"), F.col("count").alias("writes")))
 
 
 def key_history(writes: DataFrame) -> DataFrame:
@@ -228,3 +230,34 @@ def store_size_by_day(writes: DataFrame) -> DataFrame:
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return daily.withColumn("live_keys", F.sum("new_keys").over(running).cast("bigint")).select(
         "day", "writes", F.col("new_keys").cast("bigint").alias("new_keys"), "live_keys")
+
+
+def attribute_size_by_day(writes: DataFrame) -> DataFrame:
+    """Per day with writes, the attributes that all records together hold at the end of the day.
+
+    Each key gives one row for each day on which it was written: by how much its last write of the
+    day made it grow or shrink. The running total runs over one row per day."""
+    day = F.to_date(F.col("received_at")).alias("day")
+    last = writes.groupBy("key", day).agg(F.max_by(F.size("value"), _order()).alias("held"))
+    before = F.lag("held", 1, 0).over(Window.partitionBy("key").orderBy("day"))
+    daily = last.select("day", (F.col("held") - before).alias("growth")).groupBy("day").agg(F.sum("growth").alias("growth"))
+    running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return daily.select("day", F.sum("growth").over(running).cast("bigint").alias("attributes"))
+
+
+def attribute_changes(writes: DataFrame) -> DataFrame:
+    """One row per write and attribute that it added, changed or removed, against the same key's
+    previous write. A write replaces the whole record, so attributes it leaves out are lost."""
+    compared = previous_value(writes, "key", "received_at", ["request_id", "position"], "value", "old")
+    old = F.coalesce(F.col("old"), F.create_map().cast("map<string,string>"))
+    new = F.col("value")
+
+    def change(name: Column) -> Column:
+        was, now = F.try_element_at(old, name), F.try_element_at(new, name)
+        kind = (F.when(~F.map_contains_key(old, name), "added").when(~F.map_contains_key(new, name), "removed")
+                .when(~was.eqNullSafe(now), "changed"))
+        return F.struct(name.alias("attribute"), kind.alias("change"), was.alias("old_value"), now.alias("new_value"))
+
+    names = F.array_union(F.map_keys(old), F.map_keys(new))
+    changes = F.filter(F.transform(names, change), lambda c: c["change"].isNotNull())
+    return compared.select("request_id", "position", "key", F.inline(changes))

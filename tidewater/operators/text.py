@@ -19,6 +19,10 @@ from tidewater.functions import (
 )
 
 
+# Words that a sketch of frequent words tracks.
+SKETCHED_WORDS = 10_000
+
+
 def explode_words(df: DataFrame, column: str, keep: tuple[str, ...] = (), name: str = "word") -> DataFrame:
     """One row per whitespace-delimited word of `column` (NULL text gives no row)."""
     return df.select(*keep, F.explode(whitespace_words(F.col(column))).alias(name))
@@ -108,9 +112,30 @@ def distinct_words_estimate(df: DataFrame, column: str = "content", by: str = "p
 
 
 def top_words(df: DataFrame, column: str = "content", k: int = 100) -> DataFrame:
-    """The k most frequent words with their counts; ties broken by word.
+    """The k most frequent words with estimated counts.
 
-    Counts are exact. The top-k is a per-task bounded heap merged at the end, never a full sort.
+    Each task keeps a sketch of its frequent words, and only sketches are shuffled, however many
+    distinct words there are. Counts are off by at most 3.5 / SKETCHED_WORDS of all words.
     """
-    counts = word_count(df, column)
-    return counts.orderBy(F.col("n").desc(), F.col("word")).limit(k)
+    top = explode_words(df, column).agg(F.expr(f"approx_top_k(word, {k}, {max(SKETCHED_WORDS, k)})").alias("_top"))
+    return top.select(F.inline("_top")).select(F.col("item").alias("word"), F.col("count").alias("n"))
+
+
+def product_opinions(texts: DataFrame, adjectives: DataFrame) -> DataFrame:
+    """Per product: comments, mean score, occurrences of praising and complaining words, and the
+    commonest of each (on a tie the first in byte order). Products without such words stay."""
+    summary = texts.groupBy("product_id").agg(F.count(F.lit(1)).alias("comments"), F.avg("score").alias("mean_score"))
+    judged = adjectives.filter(F.col("polarity").isin("pos", "neg")).select("word", "polarity")
+    counts = (explode_words(texts, "content", keep=("product_id",)).join(judged, "word")
+              .groupBy("product_id", "word", "polarity").agg(F.count(F.lit(1)).alias("n")))
+
+    def of(polarity: str, value: Column) -> Column:
+        return F.when(F.col("polarity") == polarity, value)
+
+    rank = F.struct(-F.col("n"), F.col("word"))
+    opinions = counts.groupBy("product_id").agg(
+        F.sum(of("pos", F.col("n"))).alias("positive"), F.sum(of("neg", F.col("n"))).alias("negative"),
+        F.min_by("word", of("pos", rank)).alias("praise"), F.min_by("word", of("neg", rank)).alias("complaint"))
+    count = lambda name: F.coalesce(F.col(name), F.lit(0)).cast("bigint").alias(name)
+    return (summary.join(opinions, "product_id", "left")
+            .select("product_id", "comments", "mean_score", count("positive"), count("negative"), "praise", "complaint"))

@@ -81,7 +81,7 @@ def approx_distinct_words_by_product(spark: SparkSession, data_dir: str) -> Data
 
 
 def approx_top_words(spark: SparkSession, data_dir: str, k: int = 100) -> DataFrame:
-    """The k most frequent words with their counts."""
+    """The k most frequent words with estimated counts."""
     return T.top_words(_texts(spark, data_dir, "content"), k=k)
 
 
@@ -95,6 +95,20 @@ def month_counts_to_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select(F.explode("fields").alias("label", "value"))
 
 
+def comment_adjective_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the counts of listed adjectives as one document each in a new collection, then chart
+    what was stored as one series of words."""
+    collection = f"{run_folder(spark, 'comment_adjective_chart_job')}/adjwordcount"
+    append_documents(S.count_documents(vocabulary_counts(spark, data_dir), label="word"), collection)
+    return S.collection_series(read_collection(spark, collection), "words")
+
+
+def product_opinions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, praise and complaints in its comments beside its mean score."""
+    return T.product_opinions(_texts(spark, data_dir, "product_id", "score", "content"),
+                              read_table(spark, data_dir, "adjectives"))
+
+
 def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export files that arrived more than once: deliveries, first and last arrival, and the
     smallest and largest number of lines in one delivery (equal for a plain resend)."""

@@ -38,11 +38,12 @@ def person_order_join(persons: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def person_order_join_job(spark: SparkSession, persons_path: str, orders_path: str, output: str) -> DataFrame:
-    """Join two line files and write `key<TAB>line` in UTF-8 byte order of the key.
+    """Join two line files and write `key<TAB>line` in UTF-8 byte order of the key. A line ends at
+    a line feed and nothing of it is trimmed.
 
     Returns the joined rows; they are checkpointed first so the files and the result come from
     one computation."""
-    joined = person_order_join(read_lines(spark, persons_path), read_lines(spark, orders_path))
+    joined = person_order_join(*(read_lines(spark, path, line_end="\n") for path in (persons_path, orders_path)))
     joined = joined.checkpoint()
     write_key_value_text(joined, output, "key", "line")
     return joined
@@ -54,8 +55,12 @@ def record_store_flush(spark: SparkSession, requests: DataFrame, output: str,
 
     Writes `output/rejected` (quarantined requests), `output/records` (JSON lines, at most
     `max_rows_per_file` per file) and `output/index` (key to file). Returns key, value, writes."""
-    R.write_rejects(requests).write.mode("errorifexists").parquet(f"{output}/rejected")
-    state = R.latest_records(R.parse_writes(requests)).select("key", "value", "writes").checkpoint()
+    parsed = R.with_write_entries(requests).persist()
+    try:
+        parsed.filter(F.col("entries").isNull()).drop("entries").write.mode("errorifexists").parquet(f"{output}/rejected")
+        state = R.latest_records(R.writes_from_entries(parsed)).select("key", "value", "writes").checkpoint()
+    finally:
+        parsed.unpersist()
     write_records(state, f"{output}/records", max_rows_per_file)
     record_index(spark, f"{output}/records").write.mode("errorifexists").parquet(f"{output}/index")
     return state

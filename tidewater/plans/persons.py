@@ -57,6 +57,12 @@ def orders_per_person(spark: SparkSession, data_dir: str) -> DataFrame:
     return J.orders_per_person(persons(spark, data_dir), orders(spark, data_dir))
 
 
+def order_key_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Orders that have no person only because their key is written differently, with the person
+    keys they may mean."""
+    return J.order_key_repairs(persons(spark, data_dir), orders(spark, data_dir, keep=("line_id",)))
+
+
 def persons_without_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Person lines whose key matches no order line."""
     return J.persons_without_orders(persons(spark, data_dir, keep=("line_id",)), orders(spark, data_dir)) \

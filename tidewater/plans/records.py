@@ -9,6 +9,7 @@ from tidewater.operators import ordered as O
 from tidewater.operators import records as R
 from tidewater.plans.jobs import DEFAULT_MAX_ROWS_PER_FILE, record_store_flush
 from tidewater.session import run_folder
+from tidewater.sources.records import lookup_exported
 from tidewater.sources.tables import read_table
 
 DEFAULT_CUT = "2018-07-01 00:00:00"
@@ -78,8 +79,10 @@ def record_write_bursts(spark: SparkSession, data_dir: str, gap_seconds: float =
 def flush_records_per_burst(spark: SparkSession, data_dir: str,
                             gap_seconds: float = BURST_GAP_SECONDS) -> DataFrame:
     """Per node burst, each key's last written map within the burst."""
-    tagged = O.sessionize(put_requests(spark, data_dir), "node", "received_at", gap_seconds)
-    burst_writes = R.parse_writes(tagged, keep=("request_id", "received_at", "node", "burst_start"))
+    requests = put_requests(spark, data_dir)
+    times = O.sessionize(requests.select("node", "received_at").distinct(), "node", "received_at", gap_seconds)
+    burst_writes = R.parse_writes(requests.join(times, ["node", "received_at"]),
+                                  keep=("request_id", "received_at", "node", "burst_start"))
     return R.latest_records(burst_writes, by=("node", "burst_start")).select(
         "node", "burst_start", "key", "value")
 
@@ -103,7 +106,7 @@ def record_attribute_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_hot_record_keys(spark: SparkSession, data_dir: str, share: float = 0.01) -> DataFrame:
-    """Keys receiving at least the given share of all writes, with their write counts."""
+    """Keys receiving at least the given share of all writes, with estimated write counts."""
     return R.hot_keys(writes(spark, data_dir), share)
 
 
@@ -120,6 +123,25 @@ def record_store_flush_job(spark: SparkSession, data_dir: str,
                               max_rows_per_file)
 
 
+def record_export_lookup_job(spark: SparkSession, data_dir: str,
+                             max_rows_per_file: int = DEFAULT_MAX_ROWS_PER_FILE) -> DataFrame:
+    """Each lookup answered from the exported store, reading only the files that hold its key."""
+    run = run_folder(spark, "record_export_lookup_job")
+    record_store_flush(spark, put_requests(spark, data_dir), run, max_rows_per_file)
+    gets = read_table(spark, data_dir, "get_requests").select("request_id", "key")
+    return lookup_exported(gets, run)
+
+
+def record_attribute_size_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day with writes, the number of attributes the whole store holds at the end of the day."""
+    return R.attribute_size_by_day(writes(spark, data_dir))
+
+
+def record_attribute_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every attribute that a write added, changed or removed."""
+    return R.attribute_changes(writes(spark, data_dir))
+
+
 def record_key_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Audit trail of the store: every write of every key with the interval it was current."""
     return R.key_history(writes(spark, data_dir))

@@ -107,3 +107,8 @@ def station_daily_summary(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("readings"),
                  F.count(F.when(F.col("_alerts") > 0, 1)).alias("alerted"),
                  F.sum("_alerts").cast("bigint").alias("alerts")))
+
+
+def pollution_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Successive alerts of a station and pollutant joined into episodes with start, end and peak."""
+    return A.pollution_episodes(readings(spark, data_dir))

@@ -9,8 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tidewater.operators import records as R
+from tidewater.operators.series import collection_series
 from tidewater.session import run_folder
+from tidewater.sources.documents import read_collection
 from tidewater.sources.tables import table_path, table_schema
+from tidewater.sources.text import read_lines
 from tidewater.streaming import alerts as SA
 from tidewater.streaming import comments as SC
 from tidewater.streaming import records as SR
@@ -67,12 +70,21 @@ def month_count_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.delivery_totals(read_batches(spark, f"{run}/counts"))
 
 
+def comment_month_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Month labels of streamed export files stored as count documents, and what was stored
+    charted as one series of months."""
+    run = run_folder(spark, "comment_month_chart_job")
+    lines = table_stream(spark, data_dir, "comment_lines")
+    run_available(SC.month_count_writer(lines, f"{run}/counts", f"{run}/monthcount"), f"{run}/checkpoint")
+    return collection_series(read_collection(spark, f"{run}/monthcount"), "months")
+
+
 def comment_archive_job(spark: SparkSession, data_dir: str, files_per_delivery: int = 1) -> DataFrame:
     """Export lines streamed into an append-only text archive; returns the archived lines."""
     run = run_folder(spark, "comment_archive_job")
     lines = table_stream(spark, data_dir, "comment_lines")
     run_available(SC.archive_writer(lines, f"{run}/archive", files_per_delivery), f"{run}/checkpoint")
-    return spark.read.text(f"{run}/archive").select("value")
+    return read_lines(spark, f"{run}/archive", line_end="\n").select("value")
 
 
 def stream_month_counts_running(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidewater.functions import parse_json
+from tidewater.operators.records import lookup
 
 RECORD_SCHEMA = "key string, value map<string,string>"
 
@@ -16,13 +17,32 @@ def write_records(state: DataFrame, path: str, max_rows_per_file: int) -> None:
      .option("maxRecordsPerFile", str(max_rows_per_file)).json(path))
 
 
-def read_records(spark: SparkSession, path: str) -> DataFrame:
+def read_records(spark: SparkSession, *paths: str) -> DataFrame:
     """Read exported records back; the key may have been written as a number."""
-    lines = spark.read.text(path)
+    lines = spark.read.schema("value string").text(list(paths))
     parsed = parse_json(F.col("value"), RECORD_SCHEMA)
     return lines.select(parsed["key"].alias("key"), parsed["value"].alias("value"))
 
 
+def lookup_exported(requests: DataFrame, export: str) -> DataFrame:
+    """Answer lookups from the export in the folder `export`, which holds `records` and their key
+    `index`, reading only the files that hold a requested key.
+
+    Adds found, value, and file, the name of the file that has the key. The driver gets one name
+    for each file to read, as it does when Spark lists a folder."""
+    spark = requests.sparkSession
+    name = F.element_at(F.split("file", "/"), -1)
+    held = (spark.read.parquet(f"{export}/index").join(requests.select("key").distinct(), "key", "left_semi")
+            .select("key", name.alias("file")))
+    files = [f"{export}/records/{row.file}" for row in held.select("file").distinct().toLocalIterator()]
+    if files:
+        records = read_records(spark, *files)
+    else:
+        records = spark.createDataFrame([], RECORD_SCHEMA)
+    return lookup(requests, records.join(held, "key").select("key", F.struct("value", "file").alias("value"))).select(
+        *requests.columns, "found", F.col("value.value").alias("value"), F.col("value.file").alias("file"))
+
+
 def record_index(spark: SparkSession, path: str) -> DataFrame:
     """Key-to-file index of an export: which file holds each key."""
     lines = spark.read.text(path).select(F.col("_metadata.file_path").alias("file"), "value")

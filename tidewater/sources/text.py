@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def read_lines(spark: SparkSession, *paths: str) -> DataFrame:
-    """One row per line of the text files (`value string`); LF, CR and CRLF end a line.
+def read_lines(spark: SparkSession, *paths: str, line_end: str | None = None) -> DataFrame:
+    """One row per line of the text files (`value string`). LF, CR and CRLF end a line, or only
+    `line_end`, which keeps other such characters in the lines.
     Several inputs are one UNION ALL, so a file given twice counts twice."""
-    return spark.read.text(list(paths))
+    return spark.read.text(list(paths), lineSep=line_end)
 
 
 def write_key_value_text(df: DataFrame, path: str, key: str, value: str, sort: bool = True) -> None:
