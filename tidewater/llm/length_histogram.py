@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidewater.llm.arrays import slices
+from tidewater.llm.staging import stored
 from tidewater.llm.tokens import encoder, vocabulary
 
 # Lengths summed together before the sums are carried from block to block.
@@ -49,7 +50,8 @@ def context_limits(histogram: DataFrame) -> DataFrame:
     documents up to the limit. Between two lengths that occur, truncated_tokens grows by
     longer_documents for each token of the limit, and the other columns stay.
     """
-    rows = (histogram.withColumn("tokens", F.col("length") * F.col("documents"))
+    # Two branches read the histogram; a table keeps them from encoding the texts twice.
+    rows = (stored(histogram, "length-histogram").withColumn("tokens", F.col("length") * F.col("documents"))
             .withColumn("block", F.floor(F.col("length") / BLOCK)))
     blocks = rows.groupBy("block").agg(F.sum("documents").alias("block_documents"), F.sum("tokens").alias("block_tokens"))
     later = Window.orderBy(F.desc("block")).rowsBetween(Window.unboundedPreceding, -1)
