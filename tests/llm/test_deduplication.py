@@ -81,6 +81,15 @@ def test_near_copies_share_a_class_and_others_do_not(copies):
     assert all(len(members) == 1 for k, members in found.items() if k not in (1, 300))
 
 
+def test_successive_versions_share_a_class(spark):
+    """Each version is near the one before it; the first and last have little in common."""
+    versions = [words(70, 200)]
+    for k in range(40):
+        versions.append(edited(versions[-1], 3, k).split())
+    docs = spark.createDataFrame([(k, " ".join(v)) for k, v in enumerate(versions)], "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
+
+
 def test_one_document_of_each_class_stays(copies):
     kept = drop_near_duplicates(copies)
     assert kept.columns == copies.columns

@@ -9,7 +9,8 @@ Texts with an equal sketch form a bucket. Each is compared with the bucket's hub
 share most with others, such as the original among its edited copies: copies are near it, though
 often too far from each other. So the comparisons grow with the number of texts, not with the
 square of a bucket. Each comparison aligns the two shingle sequences within a band, and links that
-hold are joined into classes.
+hold are joined into classes. Texts that are near none of the hubs but near some other member are
+found in further turns, which take more hubs and compare only texts of different classes.
 """
 
 from __future__ import annotations
@@ -28,8 +29,11 @@ from tidewater.llm.staging import stored
 SHINGLE = 5
 SIMILARITY = 0.8
 SKETCHES = 12
-# Hubs of a bucket.
-HUBS = 2
+# Hubs of a bucket, in each turn.
+HUBS = (2, 8, 64)
+# Least share of common marks for a comparison. It lies about five standard deviations below what
+# texts of SIMILARITY have.
+COMMON_MARKS = 0.5
 
 _LARGEST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -140,8 +144,13 @@ def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["u", "v"])
 
 
-def candidate_pairs(texts: DataFrame) -> DataFrame:
-    """Pairs u < v to compare, from the columns node, sketches and marks of distinct texts.
+def _with_key(df: DataFrame, column: str) -> DataFrame:
+    """Add a second join key, so that Spark shuffles both sides and can split a frequent value."""
+    return df.withColumn(f"{column}_key", F.hash(column))
+
+
+def shared_buckets(texts: DataFrame) -> DataFrame:
+    """Columns node, slot and bucket for every bucket of two or more of the distinct texts.
 
     Besides single sketches, two successive ones together form a bucket, so that texts of one
     origin also meet within a large bucket of texts that only share a passage.
@@ -151,19 +160,65 @@ def candidate_pairs(texts: DataFrame) -> DataFrame:
     buckets = (texts.filter(F.size("sketches") > 0)
                .select("node", F.posexplode(F.concat("sketches", pair)).alias("slot", "bucket")))
     sizes = buckets.groupBy("slot", "bucket").agg(F.count("*").alias("members")).filter("members > 1")
-    keys = ["slot", "bucket", "bucket_key"]
-    keyed = lambda df: df.withColumn("bucket_key", F.hash("bucket"))
-    shared = stored(keyed(buckets).join(keyed(sizes), keys).select("node", "slot", "bucket"), "near-buckets")
-    marked = (texts.join(shared.select("node").distinct(), "node", "left_semi")
+    return (_with_key(buckets, "bucket").join(_with_key(sizes, "bucket"), ["slot", "bucket", "bucket_key"])
+            .select("node", "slot", "bucket"))
+
+
+def common_company(texts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """For each node in a bucket, how many texts hold its marks, summed over the marks."""
+    marked = (texts.join(buckets.select("node").distinct(), "node", "left_semi")
               .select("node", F.explode("marks").alias("mark")))
-    holders = marked.groupBy("mark").agg(F.count("*").alias("holders")).withColumn("mark_key", F.hash("mark"))
-    company = (marked.withColumn("mark_key", F.hash("mark")).join(holders, ["mark", "mark_key"])
-               .groupBy("node").agg(F.sum("holders").alias("company")))
+    holders = marked.groupBy("mark").agg(F.count("*").alias("holders"))
+    return (_with_key(marked, "mark").join(_with_key(holders, "mark"), ["mark", "mark_key"])
+            .groupBy("node").agg(F.sum("holders").alias("company")))
+
+
+def candidate_pairs(texts: DataFrame, members: DataFrame, hubs: int) -> DataFrame:
+    """Pairs u < v to compare: members of a bucket with its hubs, where their roots differ.
+
+    `members` has the columns node, slot, bucket, company and root.
+    """
     # Each part of a bucket names its best member, so the best of all is always a hub.
-    ranked = shared.join(company, "node").withColumn("part", F.pmod(F.xxhash64("node"), F.lit(HUBS)))
-    hubs = ranked.groupBy("slot", "bucket", "part").agg(F.max(F.struct("company", "node"))["node"].alias("hub"))
-    return (keyed(shared).join(keyed(hubs), keys).filter("node <> hub")
-            .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
+    part = F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("part")
+    best = F.max(F.struct("company", "node", "root"))
+    chosen = (members.groupBy("slot", "bucket", part).agg(best.alias("best"))
+              .select("slot", "bucket", F.col("best.node").alias("hub"), F.col("best.root").alias("hub_root")))
+    one, other = _with_key(members, "bucket").alias("one"), _with_key(chosen, "bucket").alias("other")
+    same = [F.col(f"one.{c}") == F.col(f"other.{c}") for c in ("slot", "bucket", "bucket_key")]
+    pairs = (one.join(other, [*same, F.col("root") != F.col("hub_root")])
+             .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
+    for end in ("u", "v"):
+        marks_of = _with_key(texts.select(F.col("node").alias(end), F.col("marks").alias(f"{end}_marks")), end)
+        pairs = _with_key(pairs, end).join(marks_of, [end, f"{end}_key"])
+    common = F.size(F.array_intersect("u_marks", "v_marks"))
+    return pairs.filter(common >= COMMON_MARKS * F.greatest(F.size("u_marks"), F.size("v_marks"))).select("u", "v")
+
+
+def verified_links(keyed: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose texts, taken from `keyed`, are near duplicates."""
+    ends = (pairs.select("u", "v", F.explode(F.array("u", "v")).alias("node"))
+            .join(texts.select("node", "text_key", F.coalesce("doc_id", F.lit(-1)).alias("id")), "node"))
+    # One of a text's copies carries it to the comparisons.
+    told = (keyed.withColumn("id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
+            .join(ends, ["text_key", "id"]).select("u", "v", "node", "text"))
+    return told.repartition("u", "v").sortWithinPartitions("u", "v", "node").mapInArrow(_verify, "u long, v long")
+
+
+def linked_texts(keyed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Columns node and root, one root for each class, for every text that has a near duplicate."""
+    buckets = stored(shared_buckets(texts), "near-buckets")
+    ranked = buckets.join(stored(common_company(texts, buckets), "near-company"), "node")
+    roots = None
+    for hubs in HUBS:
+        if roots is None:
+            members = ranked.withColumn("root", F.col("node"))
+        else:
+            members = ranked.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        links = verified_links(keyed, texts, stored(candidate_pairs(texts, members, hubs), "near-pairs"))
+        if roots is not None:
+            links = links.unionAll(roots.select(F.col("node").alias("u"), F.col("root").alias("v")))
+        roots = connected_components(links)
+    return roots
 
 
 def _text_key() -> Column:
@@ -189,14 +244,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     texts = stored(known.groupBy("text_key").agg(
         F.min("row").alias("node"), F.min_by("doc_id", "row").alias("doc_id"), F.min_by("sketches", "row").alias("sketches"),
         F.min_by("marks", "row").alias("marks")), "near-texts")
-    pairs = stored(candidate_pairs(texts), "near-pairs")
-    ends = (pairs.select("u", "v", F.explode(F.array("u", "v")).alias("node"))
-            .join(texts.select("node", "text_key", F.coalesce("doc_id", F.lit(-1)).alias("id")), "node"))
-    # One of a text's copies carries it to the comparisons.
-    told = (keyed.withColumn("id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-            .join(ends, ["text_key", "id"]).select("u", "v", "node", "text"))
-    links = told.repartition("u", "v").sortWithinPartitions("u", "v", "node").mapInArrow(_verify, "u long, v long")
-    roots = connected_components(links)
+    roots = linked_texts(keyed, texts)
     classes = (texts.select("text_key", "node").join(roots, "node", "left")
                .select("text_key", F.hash("text_key").alias("key"), F.coalesce("root", "node").alias("root")))
     member = (rows.drop("sketches", "marks").withColumn("key", F.hash("text_key")).join(classes, ["text_key", "key"], "left")
