@@ -194,13 +194,17 @@ def candidate_pairs(texts: DataFrame, members: DataFrame, hubs: int) -> DataFram
     return pairs.filter(common >= COMMON_MARKS * F.greatest(F.size("u_marks"), F.size("v_marks"))).select("u", "v")
 
 
-def verified_links(keyed: DataFrame, texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose texts, taken from `keyed`, are near duplicates."""
-    ends = (pairs.select("u", "v", F.explode(F.array("u", "v")).alias("node"))
-            .join(texts.select("node", "text_key", F.coalesce("doc_id", F.lit(-1)).alias("id")), "node"))
-    # One of a text's copies carries it to the comparisons.
-    told = (keyed.withColumn("id", F.coalesce("doc_id", F.lit(-1))).drop("doc_id")
-            .join(ends, ["text_key", "id"]).select("u", "v", "node", "text"))
+def bucket_texts(keyed: DataFrame, texts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Columns node and text of the texts in buckets; one of a text's copies gives it."""
+    wanted = (texts.join(buckets.select("node").distinct(), "node", "left_semi")
+              .select("node", "text_key", F.coalesce("doc_id", F.lit(-1)).alias("id")))
+    return keyed.withColumn("id", F.coalesce("doc_id", F.lit(-1))).join(wanted, ["text_key", "id"]).select("node", "text")
+
+
+def verified_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs whose texts, taken from `bodies`, are near duplicates."""
+    ends = _with_key(pairs.select("u", "v", F.explode(F.array("u", "v")).alias("node")), "node")
+    told = _with_key(bodies, "node").join(ends, ["node", "node_key"]).select("u", "v", "node", "text")
     return told.repartition("u", "v").sortWithinPartitions("u", "v", "node").mapInArrow(_verify, "u long, v long")
 
 
@@ -208,13 +212,14 @@ def linked_texts(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     """Columns node and root, one root for each class, for every text that has a near duplicate."""
     buckets = stored(shared_buckets(texts), "near-buckets")
     ranked = buckets.join(stored(common_company(texts, buckets), "near-company"), "node")
+    bodies = stored(bucket_texts(keyed, texts, buckets), "near-bodies")
     roots = None
     for hubs in HUBS:
         if roots is None:
             members = ranked.withColumn("root", F.col("node"))
         else:
             members = ranked.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        links = verified_links(keyed, texts, stored(candidate_pairs(texts, members, hubs), "near-pairs"))
+        links = verified_links(bodies, stored(candidate_pairs(texts, members, hubs), "near-pairs"))
         if roots is not None:
             links = links.unionAll(roots.select(F.col("node").alias("u"), F.col("root").alias("v")))
         roots = connected_components(links)
