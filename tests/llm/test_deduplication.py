@@ -90,6 +90,17 @@ def test_successive_versions_share_a_class(spark):
     assert {r.class_id for r in near_duplicates(docs).collect()} == {0}
 
 
+def test_near_copies_meet_in_a_large_family_of_one_template(spark):
+    """All texts share four fifths of their words; only the two of each pair are near each other."""
+    template, rows = words(80, 200), []
+    for k in range(200):
+        own = words(1000 + k, 50)
+        changed = [f"changed{k}" if at % 10 == 5 and at < 40 else word for at, word in enumerate(own)]
+        rows += [(2 * k, " ".join(template + own)), (2 * k + 1, " ".join(template + changed))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_duplicates(docs).collect()} == {k: k // 2 * 2 for k in range(400)}
+
+
 def test_one_document_of_each_class_stays(copies):
     kept = drop_near_duplicates(copies)
     assert kept.columns == copies.columns

@@ -11,10 +11,16 @@ often too far from each other. So the comparisons grow with the number of texts,
 square of a bucket. Each comparison aligns the two shingle sequences within a band, and links that
 hold are joined into classes. Texts that are near none of the hubs but near some other member are
 found in further turns, which take more hubs and compare only texts of different classes.
+
+Hubs do not settle a large bucket of texts that share a template, where two may be near each other
+and no hub. The last turn therefore joins such texts on their rarest shingles: if all shingles are
+sorted by how many texts hold them, texts of SIMILARITY have one in common among the first few
+(prefix filter; Chaudhuri and others, 2006). A template comes late in that order, so it makes no pairs.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -34,6 +40,10 @@ HUBS = (2, 8, 64)
 # Least share of common marks for a comparison. It lies about five standard deviations below what
 # texts of SIMILARITY have.
 COMMON_MARKS = 0.5
+# Shingles are counted in 2^CELL_BITS cells, merged in pieces of 2^PIECE_BITS. Shingles that share a
+# cell seem more frequent than they are, which costs comparisons but loses none.
+CELL_BITS = 24
+PIECE_BITS = 20
 
 _LARGEST = np.uint64(2**64 - 1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
@@ -173,20 +183,27 @@ def common_company(texts: DataFrame, buckets: DataFrame) -> DataFrame:
             .groupBy("node").agg(F.sum("holders").alias("company")))
 
 
-def candidate_pairs(texts: DataFrame, members: DataFrame, hubs: int) -> DataFrame:
+def _part(hubs: int) -> Column:
+    """Part of its bucket that a node is in. Each names its best member, so the best of all is always a hub."""
+    return F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("part")
+
+
+def candidate_pairs(members: DataFrame, hubs: int) -> DataFrame:
     """Pairs u < v to compare: members of a bucket with its hubs, where their roots differ.
 
     `members` has the columns node, slot, bucket, company and root.
     """
-    # Each part of a bucket names its best member, so the best of all is always a hub.
-    part = F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("part")
     best = F.max(F.struct("company", "node", "root"))
-    chosen = (members.groupBy("slot", "bucket", part).agg(best.alias("best"))
+    chosen = (members.groupBy("slot", "bucket", _part(hubs)).agg(best.alias("best"))
               .select("slot", "bucket", F.col("best.node").alias("hub"), F.col("best.root").alias("hub_root")))
     one, other = _with_key(members, "bucket").alias("one"), _with_key(chosen, "bucket").alias("other")
     same = [F.col(f"one.{c}") == F.col(f"other.{c}") for c in ("slot", "bucket", "bucket_key")]
-    pairs = (one.join(other, [*same, F.col("root") != F.col("hub_root")])
-             .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
+    return (one.join(other, [*same, F.col("root") != F.col("hub_root")])
+            .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
+
+
+def with_common_marks(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """The pairs that share enough marks to be worth a comparison."""
     for end in ("u", "v"):
         marks_of = _with_key(texts.select(F.col("node").alias(end), F.col("marks").alias(f"{end}_marks")), end)
         pairs = _with_key(pairs, end).join(marks_of, [end, f"{end}_key"])
@@ -208,22 +225,131 @@ def verified_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
     return told.repartition("u", "v").sortWithinPartitions("u", "v", "node").mapInArrow(_verify, "u long, v long")
 
 
+def crowded_nodes(members: DataFrame, hubs: int) -> DataFrame:
+    """Columns node and root of the texts that may be near another one that no turn compared with
+    them: members of buckets with several classes, and two or more texts that were no hubs."""
+    open_buckets = (members.groupBy("slot", "bucket")
+                    .agg((F.count("*") - F.size(F.collect_set(_part(hubs)))).alias("others"),
+                         F.min("root").alias("least"), F.max("root").alias("most"))
+                    .filter("others > 1 and least < most").select("slot", "bucket"))
+    return (_with_key(members, "bucket").join(_with_key(open_buckets, "bucket"), ["slot", "bucket", "bucket_key"])
+            .select("node", "root").distinct())
+
+
+def _cells(shingles: np.ndarray) -> np.ndarray:
+    return shingles >> np.uint64(64 - CELL_BITS)
+
+
+def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Texts of this task that hold shingles of each cell, up to 255, in pieces."""
+    counts = np.zeros(1 << CELL_BITS, np.uint32)
+    for batch in slices(batches):
+        np.add.at(counts, _cells(labelled_shingles(Runs(*text_bytes(batch.column("text"))))[1]), 1)
+    pieces = np.minimum(counts, 255).astype(np.uint8).reshape(-1, 1 << PIECE_BITS)
+    filled = np.flatnonzero(pieces.any(axis=1))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(filled.astype(np.int32)), pa.array([zlib.compress(pieces[k].tobytes(), 1) for k in filled], pa.binary())],
+        ["piece", "counts"])
+
+
+def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sums of the counts, which arrive in order of piece, as their number of binary digits."""
+    def digits(piece: int, total: np.ndarray) -> pa.RecordBatch:
+        packed = zlib.compress(np.frexp(total.astype(np.float64))[1].astype(np.uint8).tobytes(), 1)
+        return pa.RecordBatch.from_arrays([pa.array([piece], pa.int32()), pa.array([packed], pa.binary())], ["piece", "counts"])
+
+    current, total = None, None
+    for batch in batches:
+        for piece, counts in zip(batch.column("piece").to_pylist(), batch.column("counts")):
+            if piece != current:
+                if current is not None:
+                    yield digits(current, total)
+                current, total = piece, np.zeros(1 << PIECE_BITS, np.int64)
+            total += np.frombuffer(zlib.decompress(counts.as_py()), np.uint8)
+    if current is not None:
+        yield digits(current, total)
+
+
+def shingle_frequency(texts: DataFrame) -> np.ndarray:
+    """For each cell the binary digits of its count: 1 where only one text holds a shingle of it."""
+    merged = (texts.select("text").mapInArrow(_count, "piece int, counts binary")
+              .repartition("piece").sortWithinPartitions("piece").mapInArrow(_merge, "piece int, counts binary"))
+    out = np.zeros((1 << CELL_BITS - PIECE_BITS, 1 << PIECE_BITS), np.uint8)
+    for row in merged.toLocalIterator():
+        out[row["piece"]] = np.frombuffer(zlib.decompress(row["counts"]), np.uint8)
+    return out.ravel()
+
+
+def _rarest(shared):
+    """The first shingles of each text in order of frequency, without those no other text has.
+    `rest` counts the text's shingles from there on."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        frequency = shared.value
+        for batch in slices(batches):
+            text, shingles = labelled_shingles(Runs(*text_bytes(batch.column("text"))))
+            holders = frequency[_cells(shingles)]
+            order = np.lexsort((shingles, holders, text))
+            text, shingles, holders = text[order], shingles[order], holders[order]
+            size = np.bincount(text, minlength=batch.num_rows)
+            rest = np.cumsum(size)[text] - np.arange(len(text))
+            size = size[text]
+            kept = (rest >= SIMILARITY * size - 1e-6) & (holders > 1)
+            row = text[kept]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(shingles[kept].view(np.int64)), batch.column("node").take(pa.array(row)), batch.column("root").take(pa.array(row)),
+                 pa.array(rest[kept].astype(np.int32)), pa.array(size[kept].astype(np.int32))],
+                ["shingle", "node", "root", "rest", "size"])
+    return run
+
+
+def rare_pairs(crowd: DataFrame) -> DataFrame:
+    """All pairs u < v of different roots that can be near duplicates, by their rarest shingles.
+
+    `crowd` has the columns node, root and text. Texts of n and m shingles are near only if they
+    share SIMILARITY / (1 + SIMILARITY) * (n + m). So many must be left in both texts from the first
+    common shingle on, and in the shorter text that is a place among its first ninth.
+    """
+    shared = crowd.sparkSession.sparkContext.broadcast(shingle_frequency(crowd))
+    held = stored(crowd.mapInArrow(_rarest(shared), "shingle long, node long, root long, rest int, size int"), "near-rarest")
+    # A shingle's largest class is never joined with itself, however many texts it has.
+    largest = (held.groupBy("shingle", "root").agg(F.count("*").alias("texts"))
+               .groupBy("shingle").agg(F.max(F.struct("texts", "root"))["root"].alias("largest"), F.count("*").alias("roots"))
+               .filter("roots > 1").drop("roots"))
+    held = (_with_key(held, "shingle").join(_with_key(largest, "shingle"), ["shingle", "shingle_key"])
+            .withColumn("outside", F.col("root") != F.col("largest")).drop("largest"))
+    needed = lambda sizes: F.lit(SIMILARITY / (1 + SIMILARITY)) * sizes - 1e-6
+    short = held.filter(F.col("rest") >= needed(2 * F.col("size"))).alias("short")
+    sides = F.when(F.col("outside"), F.array(F.lit(True), F.lit(False))).otherwise(F.array(F.lit(True)))
+    long = held.withColumn("side", F.explode(sides)).alias("long")
+    same = [F.col(f"short.{c}") == F.col(f"long.{c}") for c in ("shingle", "shingle_key")]
+    ordered = F.struct("short.size", "short.node") < F.struct("long.size", "long.node")
+    enough = F.least("short.rest", "long.rest") >= needed(F.col("short.size") + F.col("long.size"))
+    return (short.join(long, [*same, F.col("short.outside") == F.col("long.side"), F.col("short.root") != F.col("long.root"), ordered, enough])
+            .select(F.least("short.node", "long.node").alias("u"), F.greatest("short.node", "long.node").alias("v")).distinct())
+
+
+def _as_links(roots: DataFrame) -> DataFrame:
+    return roots.select(F.col("node").alias("u"), F.col("root").alias("v"))
+
+
 def linked_texts(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     """Columns node and root, one root for each class, for every text that has a near duplicate."""
     buckets = stored(shared_buckets(texts), "near-buckets")
     ranked = buckets.join(stored(common_company(texts, buckets), "near-company"), "node")
     bodies = stored(bucket_texts(keyed, texts, buckets), "near-bodies")
-    roots = None
+    members, roots = ranked.withColumn("root", F.col("node")), None
     for hubs in HUBS:
-        if roots is None:
-            members = ranked.withColumn("root", F.col("node"))
-        else:
-            members = ranked.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-        links = verified_links(bodies, stored(candidate_pairs(texts, members, hubs), "near-pairs"))
-        if roots is not None:
-            links = links.unionAll(roots.select(F.col("node").alias("u"), F.col("root").alias("v")))
-        roots = connected_components(links)
-    return roots
+        pairs = with_common_marks(texts, candidate_pairs(members, hubs))
+        links = verified_links(bodies, stored(pairs, "near-pairs"))
+        roots = connected_components(links if roots is None else links.unionAll(_as_links(roots)))
+        members = ranked.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    crowd = _with_key(crowded_nodes(members, HUBS[-1]), "node")
+    crowd = stored(_with_key(bodies, "node").join(crowd, ["node", "node_key"]).select("node", "root", "text"), "near-crowd")
+    if crowd.isEmpty():
+        return roots
+    pairs = stored(with_common_marks(texts, rare_pairs(crowd)), "near-pairs")
+    links = stored(verified_links(bodies, pairs), "near-links")
+    return roots if links.isEmpty() else connected_components(links.unionAll(_as_links(roots)))
 
 
 def _text_key() -> Column:
