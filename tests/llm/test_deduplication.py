@@ -53,6 +53,15 @@ def test_boilerplate_is_judged_per_site(spark):
     assert found[300].text is None and found[None].text == ""
 
 
+def test_small_sites_lose_their_boilerplate_too(spark):
+    notice = "All rights reserved by the owner"
+    rows = [(k, "en", "small", f"page {k}\n{notice}\nHome" + ("\nYes." if k < 2 else ""), 1) for k in range(6)]
+    rows += [(100 + k, "en", "larger", f"other {k}" + (f"\n{notice}" if k < 8 else ""), 1) for k in range(50)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string, n_chars long")
+    found = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert found == {k: f"page {k}" + ("\nYes." if k < 2 else "") for k in range(6)} | {100 + k: f"other {k}" for k in range(50)}
+
+
 def edited(original, edits, seed):
     choose, out = random.Random(seed), list(original)
     for at in choose.sample(range(len(out)), edits):

@@ -3,6 +3,9 @@
 A menu or a licence note is repeated over a whole site, so a line is judged against the pages of
 its own site: pages that contain it divided by all pages of the site. Copies of one page count
 as one page, else a page stored many times would make boilerplate of its own text.
+
+On a small site two pages are a large share already, and a few words can recur on them by chance.
+So a short line on few pages is boilerplate only if most pages of the site carry it.
 """
 
 from __future__ import annotations
@@ -11,7 +14,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_RATIO = 0.05
-MIN_PAGES = 10
+MIN_PAGES = 2
+# Lines of fewer characters can recur by chance, on fewer than so many pages.
+CHANCE_CHARS = 16
+CHANCE_PAGES = 10
 
 
 def _lines(text: Column) -> Column:
@@ -32,10 +38,14 @@ def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int =
     totals = (keyed.select("site", "page").distinct()
               .groupBy("site").agg(F.count("*").alias("site_pages")))
     written = F.filter(_lines(F.col("text")), lambda line: F.trim(line) != "")
-    lines = keyed.select("site", "page", F.explode(F.transform(written, _line_key)).alias("line"))
-    return (lines.distinct().groupBy("site", "line").agg(F.count("*").alias("line_pages"))
+    found = F.transform(written, lambda line: F.struct(
+        _line_key(line).alias("line"), (F.length(F.trim(line)) < CHANCE_CHARS).alias("short")))
+    lines = keyed.select("site", "page", F.inline(found))
+    by_chance = F.col("short") & (F.col("line_pages") < CHANCE_PAGES) & (2 * F.col("line_pages") <= F.col("site_pages"))
+    return (lines.distinct().groupBy("site", "line", "short").agg(F.count("*").alias("line_pages"))
             .filter(F.col("line_pages") >= min_pages)
             .join(totals, "site").filter(F.col("line_pages") > max_ratio * F.col("site_pages"))
+            .filter(~by_chance)
             .groupBy("site").agg(F.collect_list("line").alias("dropped")))
 
 
@@ -45,7 +55,7 @@ def drop_boilerplate(docs: DataFrame, max_ratio: float = MAX_RATIO, min_pages: i
     Returns doc_id, lang, source, text, n_chars of the shorter text, and the lines it had and
     lost. Order and blank lines stay. One row for each input row, whatever its doc_id: a null text
     stays null, documents without a source form a site of their own, and a document of
-    boilerplate alone keeps an empty text. Sites with few pages lose nothing.
+    boilerplate alone keeps an empty text. A site of one page loses nothing.
     """
     site = F.when(F.col("source").isNull(), F.lit("")).otherwise(F.concat(F.lit("="), F.col("source")))
     pages = docs.select("doc_id", "lang", "source", "text", site.alias("site"))
