@@ -18,12 +18,13 @@ from pyspark.sql import functions as F
 
 # One edit is allowed for so many characters of an item.
 CHARS_PER_EDIT = 16
-# Shorter items are no evidence: ordinary texts contain them too.
+# Shorter items must occur as they are, as whole words: with edits, ordinary texts contain them too.
 LEAST_CHARS = 32
 # Characters of benchmark text looked for in one pass over the documents.
 BLOCK_CHARS = 10_000_000
 
-Item = tuple[int, str]
+# Key and text. The key is the item_id, or the text of an item that has none.
+Item = tuple[int | str, str]
 
 
 def plain(text: str | None) -> str:
@@ -31,6 +32,15 @@ def plain(text: str | None) -> str:
     return " ".join((text or "").lower().split())
 
 
+def edit_budget(item: str) -> int:
+    return len(item) // CHARS_PER_EDIT if len(item) >= LEAST_CHARS else 0
+
+
+def whole_words(text: str, begin: int, end: int) -> bool:
+    """Whether no word of the text goes on across the bounds of text[begin:end]."""
+    return not any(0 < at < len(text) and text[at - 1].isalnum() and text[at].isalnum() for at in (begin, end))
+
+
 def best_distance(pattern: str, text: str) -> int:
     """Least number of edits between `pattern` and any part of `text` (Myers 1999).
 
@@ -65,7 +75,7 @@ class Matcher:
         self._items = items
         pieces: dict[str, list[tuple[int, int]]] = {}
         for number, (_, text) in enumerate(items):
-            count = len(text) // CHARS_PER_EDIT + 1
+            count = edit_budget(text) + 1
             cuts = [len(text) * k // count for k in range(count + 1)]
             for start, stop in zip(cuts, cuts[1:]):
                 pieces.setdefault(text[start:stop], []).append((number, start))
@@ -74,20 +84,24 @@ class Matcher:
             self._automaton.add_word(piece, (len(piece), owners))
         self._automaton.make_automaton()
 
-    def find(self, text: str | None) -> dict[int, int]:
-        """Items that occur in the text, with their least distance."""
+    def find(self, text: str | None) -> dict[int | str, int]:
+        """Keys of the items that occur in the text, with their least distance."""
         text = plain(text)
         tried: set[tuple[int, int]] = set()
-        found: dict[int, int] = {}
+        found: dict[int | str, int] = {}
         for end, (size, owners) in self._automaton.iter(text):
             for number, offset in owners:
                 begin = end + 1 - size - offset
                 item_id, item = self._items[number]
-                budget = len(item) // CHARS_PER_EDIT
+                budget = edit_budget(item)
                 # Pieces of one passage point to nearly the same beginning: check it once.
                 if found.get(item_id) == 0 or (number, begin) in tried:
                     continue
                 tried.add((number, begin))
+                if len(item) < LEAST_CHARS:
+                    if whole_words(text, begin, end + 1):
+                        found[item_id] = 0
+                    continue
                 if text.startswith(item, max(begin, 0)) and begin >= 0:
                     found[item_id] = 0
                     continue
@@ -108,12 +122,12 @@ def _blocks(benchmark: DataFrame) -> Iterator[Broadcast]:
     block, size = [], 0
     for item_id, text in benchmark.select(F.col("item_id").cast("long"), "text").distinct().toLocalIterator():
         text = plain(text)
-        if item_id is None or len(text) < LEAST_CHARS:
+        if len(text) < LEAST_CHARS and " " not in text:  # a single short word is no evidence
             continue
         if block and size + len(text) > BLOCK_CHARS:
             yield share(tuple(block))
             block, size = [], 0
-        block.append((item_id, text))
+        block.append((text if item_id is None else item_id, text))
         size += len(text)
     yield share(tuple(block))
 
@@ -122,14 +136,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Pairs of doc_id and item_id where the document contains the item, with the edit distance.
 
     An item of n characters may differ by n / CHARS_PER_EDIT edits; case and white space do not
-    count. Items without an item_id or shorter than LEAST_CHARS are not looked for, and null
-    texts contain nothing. Rows with equal doc_ids are judged each for itself.
+    count. Items shorter than LEAST_CHARS must occur unchanged, as whole words, and
+    are not looked for if they are a single word. An item without an
+    item_id gives a null one, and null texts contain nothing. Rows with equal doc_ids are judged each for itself.
     """
     def search(items: Broadcast):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = _matcher(items.value)
             for batch in batches:
-                rows = [(doc_id, item, distance) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
+                rows = [(doc_id, None if isinstance(item, str) else item, distance) for doc_id, text in zip(batch.column("doc_id").to_pylist(), batch.column("text"))
                         for item, distance in matcher.find(text.as_py()).items()]
                 columns = list(zip(*rows)) or [[], [], []]
                 yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], ["doc_id", "item_id", "distance"])
