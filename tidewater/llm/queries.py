@@ -14,17 +14,24 @@ from pyspark.sql import functions as F
 
 import tidewater
 from tidewater.llm.decontamination import find_leaks
+from tidewater.llm.divergence import source_divergence
 from tidewater.llm.language_id import identify, train
 from tidewater.llm.length_histogram import context_limits, length_histogram
 from tidewater.llm.line_dedup import drop_boilerplate
+from tidewater.llm.manifest import folded, leaf, manifest
+from tidewater.llm.mixing import mix, repeating_weights
 from tidewater.llm.near_dedup import near_duplicates
 from tidewater.llm.quality_rules import CURRENT, fails, ledger, measure
 from tidewater.llm.secret_scan import scan_secrets
 from tidewater.llm.sequence_packing import pack
 from tidewater.llm.sharding import shard_documents
+from tidewater.llm.staging import stored
 from tidewater.llm.substring_dedup import remove_repeats
 
 SHARDS = 16
+# The mix: weights of the sources in turn, and its words as a share of all words.
+SOURCE_WEIGHTS = (3, 1, 2)
+MIXED_SHARE = 1.5
 _shipped: set[str] = set()
 
 
@@ -104,3 +111,30 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 def leaked_benchmark_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that contain benchmark items, with the edit distance."""
     return find_leaks(read_corpus(spark, data_dir), read_corpus(spark, data_dir, "benchmark"))
+
+
+def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document a training mix takes, its sources weighted in turn."""
+    docs = read_corpus(spark, data_dir)
+    return mix(docs, repeating_weights(docs, SOURCE_WEIGHTS), MIXED_SHARE).select(
+        "doc_id", "size", "source_size", "target", "taken")
+
+
+def document_proofs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A Merkle proof for every document, and whether it holds.
+
+    To show that proofs find changes, they are checked against rows of which a seventh, chosen by a
+    checksum of doc_id, have n_chars raised by 1."""
+    row = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars", "text")]
+    changed = F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(7)) == 0
+    seen = F.when(changed, leaf(*row[:3], F.col("n_chars") + 1, row[4])).otherwise(F.col("leaf"))
+    leaves = stored(read_corpus(spark, data_dir).withColumn("leaf", leaf(*row)).select("doc_id", "lang", "leaf", seen.alias("seen")), "manifest-rows")
+    proven = manifest(leaves, "lang", "doc_id", "leaf").withColumn("folded_root", folded(F.col("seen"), F.col("siblings")))
+    path = F.array_join(F.transform("siblings", lambda s: F.substring(s, 2, 64)), "")
+    return proven.select("doc_id", "leaf", "subroot", "root", F.sha2(path, 256).alias("proof_sha256"), "folded_root",
+                         (F.col("folded_root") == F.col("root")).alias("verified"))
+
+
+def sources_compared(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms typical of each."""
+    return source_divergence(read_corpus(spark, data_dir))
