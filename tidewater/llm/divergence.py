@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tidewater.llm.arrays import slices
 from tidewater.llm.ranges import before_each
 from tidewater.llm.staging import stored
 
@@ -26,7 +27,7 @@ SEGMENT = 1024
 LEAST_DOCUMENTS = 3
 TOP_TERMS = 200
 # Distinct terms that a task counts before it passes them on.
-COUNTED_TERMS = 300_000
+COUNTED_TERMS = 400_000
 
 SCALE = 1_000_000_000
 # Letters in lower case; every other ASCII character parts two terms.
@@ -38,24 +39,23 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     that the source occurs."""
     counts, documents = defaultdict(Counter), defaultdict(Counter)
 
-    def flush() -> pa.RecordBatch:
-        rows = [(*group, term.decode() if term is not None else None, count, documents[group][term])
-                for group, terms in counts.items() for term, count in terms.items()]
+    def flush() -> Iterator[pa.RecordBatch]:
+        for (lang, source), terms in counts.items():
+            known = documents.pop((lang, source))
+            columns = [pa.array([None, *terms], pa.binary()).cast(pa.string()), pa.array([0, *terms.values()], pa.int64()),
+                       pa.array([0, *map(known.__getitem__, terms)], pa.int64())]
+            group = [pa.repeat(pa.scalar(value, pa.string()), len(terms) + 1) for value in (lang, source)]
+            yield pa.RecordBatch.from_arrays([*group, *columns], ["lang", "source", "term", "n", "documents"])
         counts.clear()
-        documents.clear()
-        columns = list(zip(*rows)) or [()] * 5
-        types = [pa.string()] * 3 + [pa.int64()] * 2
-        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types)], ["lang", "source", "term", "n", "documents"])
 
-    for batch in batches:
+    for batch in slices(batches):
         for lang, source, text in zip(*(batch.column(c).to_pylist() for c in ("lang", "source", "text"))):
             terms = text.encode().translate(_LETTERS).split()
             counts[lang, source].update(terms)
-            counts[lang, source][None] = 0
             documents[lang, source].update(set(terms))
         if sum(map(len, counts.values())) > COUNTED_TERMS:
-            yield flush()
-    yield flush()
+            yield from flush()
+    yield from flush()
 
 
 def share(count: np.ndarray, total: np.ndarray | int) -> np.ndarray:
@@ -103,23 +103,21 @@ def _price(ours: np.ndarray, theirs: np.ndarray) -> np.ndarray:
 _RESULT = "lang string, source string, part string, item string, value long"
 
 
-def _compare(terms: pa.Table, groups: pa.Table) -> pa.Table:
+def _compare(cells: pa.Table, groups: pa.Table) -> pa.Table:
     """Divergence of all pairs of sources within a segment, and of each term from the language."""
     groups = groups.sort_by("source")
     sources, lang = groups["source"].to_pylist(), groups["lang"][0].as_py()
     words = groups["words"].to_numpy() + groups["vocabulary"].to_numpy()
-    known = {source: k for k, source in enumerate(sources)}
-    rows = []
-    if not terms.num_rows:
+    if not cells.num_rows:
         return _result(lang, [(s, "pair", other, 0) for s in sources for other in sources if other != s])
-    names, cells = terms["term"].to_pylist(), terms["cells"].combine_chunks()
+    rows = []
+    _, first, of_term = np.unique(cells["id"].to_numpy(), return_index=True, return_inverse=True)
+    names, totals = cells["term"].take(pa.array(first)).to_pylist(), cells["total"].to_numpy()[first]
+    known = {source: k for k, source in enumerate(sources)}
     counts = np.zeros((len(sources), SEGMENT), np.int64)
     # Places without a term are no counts.
     counts[:, len(names):] = -1
-    of_term = np.repeat(np.arange(len(names)), np.diff(cells.offsets.to_numpy()))
-    flat = cells.flatten()
-    of_source = np.array([known[s] for s in flat.field("source").to_pylist()])
-    counts[of_source, of_term] = flat.field("n").to_numpy()
+    counts[[known[s] for s in cells["source"].to_pylist()], of_term] = cells["n"].to_numpy()
 
     forest = Forest(counts)
     for one, source in enumerate(sources):
@@ -137,7 +135,7 @@ def _compare(terms: pa.Table, groups: pa.Table) -> pa.Table:
                      for o, v in zip(others.tolist(), values.tolist())]
 
     everywhere = int(groups["lang_words"][0].as_py() + groups["vocabulary"][0].as_py())
-    q = 1 + share(terms["total"].to_numpy() + 1, everywhere)
+    q = 1 + share(totals + 1, everywhere)
     at, term = np.nonzero(counts[:, :len(names)] > 0)
     p = 1 + share(counts[at, term] + 1, words[at])
     more = p > q[term]
@@ -170,25 +168,26 @@ def source_divergence(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, t
     """
     columns = [F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source", "text")]
     counted = docs.select(*columns).mapInArrow(_count, "lang string, source string, term string, n long, documents long")
-    cells = stored(counted.groupBy("lang", "source", "term").agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "divergence-counts")
-    kept = (cells.filter("term is not null").groupBy("lang", "term")
-            .agg(F.sum("n").alias("total"), F.sum("documents").alias("documents"), F.collect_list(F.struct("source", "n")).alias("cells"))
-            .filter(F.col("documents") >= least_documents).drop("documents"))
-    kept = stored(kept.withColumn("_rarity", -F.col("total")), "divergence-terms")
-    terms = stored(before_each(kept, "lang", ["_rarity", "term"], F.lit(1), "id")
-                   .withColumn("segment", F.floor(F.col("id") / SEGMENT)).drop("_rarity"), "divergence-segments")
-
-    words = terms.select("lang", F.inline("cells")).groupBy("lang", "source").agg(F.sum("n").alias("words"))
+    # Tasks have summed their own counts. One shuffle by term serves this grouping and the next.
+    cells = stored(counted.repartition("lang", "term").groupBy("lang", "source", "term")
+                   .agg(F.sum("n").alias("n"), F.sum("documents").alias("documents")), "divergence-counts")
+    kept = (cells.filter("term is not null").groupBy("lang", "term").agg(F.sum("n").alias("total"), F.sum("documents").alias("documents"))
+            .filter(F.col("documents") >= least_documents).select("lang", "term", "total", (-F.col("total")).alias("_rarity")))
+    terms = stored(before_each(stored(kept, "divergence-terms"), "lang", ["_rarity", "term"], F.lit(1), "id").drop("_rarity"), "divergence-ids")
+    counts = stored(cells.select("lang", "term", "source", "n").join(terms, ["lang", "term"])
+                    .withColumn("segment", F.floor(F.col("id") / SEGMENT)), "divergence-segments")
+
+    words = counts.groupBy("lang", "source").agg(F.sum("n").alias("words"))
     langs = terms.groupBy("lang").agg(F.sum("total").alias("lang_words"), F.count("*").alias("vocabulary"))
     groups = (cells.filter("term is null").select("lang", "source").join(words, ["lang", "source"], "left").join(langs, "lang", "left")
               .fillna(0, ["words", "lang_words", "vocabulary"]))
     segments = F.sequence(F.lit(0).cast("long"), F.greatest(F.lit(0).cast("long"), F.floor((F.col("vocabulary") - 1) / SEGMENT)))
     groups = groups.withColumn("segment", F.explode(segments))
-    found = terms.groupBy("lang", "segment").cogroup(groups.groupBy("lang", "segment")).applyInArrow(_compare, _RESULT)
-    found = stored(found, "divergence-found")
+    compared = counts.groupBy("lang", "segment").cogroup(groups.groupBy("lang", "segment")).applyInArrow(_compare, _RESULT)
+    compared = stored(compared, "divergence-compared")
 
     order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
     rank = F.row_number().over(order).alias("rank")
-    pairs = found.filter("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).select("*", rank)
-    typical = found.filter("part = 'term'").select("*", rank).filter(F.col("rank") <= top_terms)
+    pairs = compared.filter("part = 'pair'").groupBy("lang", "source", "part", "item").agg(F.sum("value").alias("value")).select("*", rank)
+    typical = compared.filter("part = 'term'").select("*", rank).filter(F.col("rank") <= top_terms)
     return pairs.unionByName(typical)
