@@ -2,11 +2,12 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from tidewater.llm.components import connected_components
 from tidewater.llm.line_dedup import drop_boilerplate
-from tidewater.llm.near_dedup import drop_near_duplicates, near_duplicates
+from tidewater.llm.near_dedup import SIMILARITY, drop_near_duplicates, near_duplicates, word_similarity
 from tidewater.llm.staging import numbered
 from tidewater.llm.substring_dedup import WINDOW, remove_repeats
 
@@ -90,6 +91,49 @@ def test_near_copies_share_a_class_and_others_do_not(copies):
     assert all(len(members) == 1 for k, members in found.items() if k not in (1, 300))
 
 
+def longest_common(one, other):
+    row = [0] * (len(other) + 1)
+    for a in one:
+        before = 0
+        for k, b in enumerate(other, 1):
+            before, row[k] = row[k], before + 1 if a == b else max(row[k], row[k - 1])
+    return row[-1]
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_word_similarity_equals_the_full_alignment(seed):
+    choose = random.Random(seed)
+    one = [choose.randrange(choose.choice([5, 400])) for _ in range(choose.randrange(1, 120))]
+    other = list(one)
+    for _ in range(choose.randrange(1 + len(one) // 4)):
+        at = choose.randrange(len(other) + 1)
+        other[at:at + choose.randrange(2)] = [choose.randrange(400)] * choose.randrange(3)
+    share = longest_common(one, other) / max(len(one), len(other))
+    found = word_similarity(np.array(one), np.array(other, np.int64))
+    assert found == pytest.approx(share) if share >= SIMILARITY else found < SIMILARITY
+
+
+def test_classes_equal_those_of_all_pairs(spark):
+    """Copies with up to a sixth of their words changed, shifted or cut off, among unrelated texts, a
+    very long one and texts that only share a passage."""
+    choose, passage = random.Random(4), words(90, 40)
+    texts = [words(5000, 20_000), words(5000, 20_000)[:19_000], [], ["one"], ["one"]]
+    for k in range(12):
+        original = words(6000 + k, choose.randrange(30, 300))
+        texts += [original, original[:len(original) * 9 // 10], ["first", "words"] + original, original + passage[:len(original) // 8]]
+        texts += [edited(original, len(original) // 40, seed).split() for seed in range(3)]
+        texts += [words(7000 + k, 60) + passage]
+    root = list(range(len(texts)))
+    for a, one in enumerate(texts):
+        for b in range(a):
+            if min(len(one), len(texts[b])) >= SIMILARITY * max(len(one), len(texts[b])) and one[:3000] and set(one) & set(texts[b]):
+                if len(one) > 1000 or longest_common(one, texts[b]) >= SIMILARITY * max(len(one), len(texts[b])):
+                    root = [root[b] if r == root[a] else r for r in root]
+    docs = spark.createDataFrame([(k, " ".join(t)) for k, t in enumerate(texts)], "doc_id long, text string")
+    found = {r.doc_id: r.class_id for r in near_duplicates(docs).collect()}
+    assert found == {k: min(j for j, r in enumerate(root) if r == root[k]) for k in range(len(texts))}
+
+
 def test_successive_versions_share_a_class(spark):
     """Each version is near the one before it; the first and last have little in common."""
     versions = [words(70, 200)]
@@ -100,10 +144,10 @@ def test_successive_versions_share_a_class(spark):
 
 
 def test_near_copies_meet_in_a_large_family_of_one_template(spark):
-    """All texts share four fifths of their words; only the two of each pair are near each other."""
-    template, rows = words(80, 200), []
+    """All texts share seven tenths of their words; only the two of each pair are near each other."""
+    template, rows = words(80, 175), []
     for k in range(200):
-        own = words(1000 + k, 50)
+        own = words(1000 + k, 75)
         changed = [f"changed{k}" if at % 10 == 5 and at < 40 else word for at, word in enumerate(own)]
         rows += [(2 * k, " ".join(template + own)), (2 * k + 1, " ".join(template + changed))]
     docs = spark.createDataFrame(rows, "doc_id long, text string")

@@ -8,14 +8,14 @@ order, which is what few edits leave and mere common vocabulary does not.
 Texts with an equal sketch form a bucket. Each is compared with the bucket's hubs, the texts that
 share most with others, such as the original among its edited copies: copies are near it, though
 often too far from each other. So the comparisons grow with the number of texts, not with the
-square of a bucket. Each comparison aligns the two shingle sequences within a band, and links that
-hold are joined into classes. Texts that are near none of the hubs but near some other member are
-found in further turns, which take more hubs and compare only texts of different classes.
+square of a bucket. Each comparison aligns the words of the two texts within a band, and links that
+hold are joined into classes.
 
 Hubs do not settle a large bucket of texts that share a template, where two may be near each other
-and no hub. The last turn therefore joins such texts on their rarest shingles: if all shingles are
-sorted by how many texts hold them, texts of SIMILARITY have one in common among the first few
-(prefix filter; Chaudhuri and others, 2006). A template comes late in that order, so it makes no pairs.
+and no hub. A second turn therefore joins such texts on their rarest shingles: if all shingles are
+sorted by how many texts hold them, texts that share SIMILARITY of them have one in common among the
+first few (prefix filter; Chaudhuri and others, 2006). A template comes late in that order, so it
+makes no pairs.
 """
 
 from __future__ import annotations
@@ -33,13 +33,13 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.staging import stored
 
 SHINGLE = 5
+# Least share of the longer text's words that lie on a common alignment.
 SIMILARITY = 0.8
-SKETCHES = 12
-# Hubs of a bucket, in each turn.
-HUBS = (2, 8, 64)
-# Least share of common marks for a comparison. It lies about five standard deviations below what
-# texts of SIMILARITY have.
-COMMON_MARKS = 0.5
+SKETCHES = 16
+# Hubs of a bucket.
+HUBS = 2
+# Texts compared with one hub in a task.
+COMPARED = 256
 # Shingles are counted in 2^CELL_BITS cells, merged in pieces of 2^PIECE_BITS. Shingles that share a
 # cell seem more frequent than they are, which costs comparisons but loses none.
 CELL_BITS = 24
@@ -82,17 +82,6 @@ def order_sketches(text: np.ndarray, shingles: np.ndarray, texts: int) -> tuple[
     return filled, out
 
 
-def marks(text: np.ndarray, shingles: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Text and value of up to 64 shingles of each text: the least hash of each 64th of all hashes.
-    The share of marks that two texts have in common estimates the share of common shingles."""
-    order = np.lexsort((shingles, text))
-    text, shingles = text[order], shingles[order]
-    part = shingles >> np.uint64(58)
-    first = np.ones(len(text), bool)
-    first[1:] = (np.diff(text) != 0) | (part[1:] != part[:-1])
-    return text[first], (shingles[first] >> np.uint64(32)).astype(np.uint32).view(np.int32)
-
-
 def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
     """Values in order of text as one list per text."""
     ends = np.cumsum(np.bincount(text, minlength=texts), dtype=np.int32)
@@ -101,55 +90,66 @@ def _lists(text: np.ndarray, values: np.ndarray, texts: int) -> pa.Array:
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
-        text, shingles = labelled_shingles(Runs(*text_bytes(batch.column("text"))))
-        filled, values = order_sketches(text, shingles, batch.num_rows)
+        words = Runs(*text_bytes(batch.column("text")))
+        filled, values = order_sketches(*labelled_shingles(words), batch.num_rows)
         sketches = _lists(np.repeat(filled, SKETCHES), values.ravel().view(np.int64), batch.num_rows)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), batch.column("text_key"), sketches, _lists(*marks(text, shingles), batch.num_rows)],
-            ["doc_id", "text_key", "sketches", "marks"])
+            [batch.column("doc_id"), batch.column("text_key"), sketches, pa.array(words.counts(), pa.int64())],
+            ["doc_id", "text_key", "sketches", "words"])
 
 
-def aligned_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
-    """Shingles on the best common alignment, divided by all shingles of the two sequences.
+def aligned_words(one: np.ndarray, other: np.ndarray, band: int) -> int:
+    """Most words that two texts have in common in one order, none shifted by more than `band` places.
 
-    Sequences that are similar enough shift against each other by few places, so matches outside
-    that band are left out. Every shingle occurs once in a sequence, hence the longest alignment is
-    the longest rising run of partners.
+    Bit k of `open_places` tells that the count does not rise at word k of `one` (Hyyro, 2004).
     """
-    band = int((1 - least) * (len(one) + len(other))) + 1
-    order = np.argsort(other)
-    place = np.minimum(np.searchsorted(other, one, sorter=order), len(other) - 1)
-    partner = order[place]
-    matched = np.flatnonzero((other[partner] == one) & (np.abs(partner - np.arange(len(one))) <= band))
-    partner = partner[matched]
-    if (np.diff(partner) > 0).all():
-        common = len(partner)
-    else:
-        from bisect import bisect_left
-
-        tails: list[int] = []
-        for at in partner.tolist():
-            where = bisect_left(tails, at)
-            tails[where:where + 1] = [at]
-        common = len(tails)
-    return common / (len(one) + len(other) - common)
+    places: dict[int, int] = {}
+    for k, word in enumerate(one.tolist()):
+        places[word] = places.get(word, 0) | 1 << k
+    every = (1 << len(one)) - 1
+    near = (1 << 2 * band + 1) - 1
+    open_places = every
+    for k, word in enumerate(other.tolist()):
+        if word in places:
+            here = near << k - band if k > band else near >> band - k
+            matched = open_places & places[word] & here
+            open_places = (open_places + matched | open_places - matched) & every
+    return len(one) - open_places.bit_count()
+
+
+def word_similarity(one: np.ndarray, other: np.ndarray, least: float = SIMILARITY) -> float:
+    """Words on the best common alignment, as a share of the longer text. A result under `least` may
+    be too high: the alignment is left out where word counts alone show that it falls short."""
+    longer, shorter = max(len(one), len(other)), min(len(one), len(other))
+    if not longer or shorter < least * longer:
+        return shorter / max(longer, 1)
+    differ = np.flatnonzero(one[:shorter] != other[:shorter])
+    head = int(differ[0]) if len(differ) else shorter
+    differ = np.flatnonzero(one[head - shorter or len(one):][::-1] != other[head - shorter or len(other):][::-1])
+    tail = int(differ[0]) if len(differ) else shorter - head
+    one, other = one[head:len(one) - tail], other[head:len(other) - tail]
+    known, places = np.unique(np.concatenate([one, other]), return_inverse=True)
+    counts = [np.bincount(part, minlength=len(known)) for part in (places[:len(one)], places[len(one):])]
+    common = int(np.minimum(*counts).sum())
+    if head + tail + common >= least * longer:
+        # Few enough words are left out that none on the alignment is shifted further.
+        common = aligned_words(places[:len(one)], places[len(one):], int((1 - least) * longer) + 1)
+    return (head + tail + common) / longer
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows arrive in order of pair, one for each of its two texts."""
-    pair, waiting = None, None
+    """Rows arrive in order of hub and part, the hub's own text before those to compare with it."""
+    at, hub_words = None, None
     for batch in slices(batches):
-        text, shingles = labelled_shingles(Runs(*text_bytes(batch.column("text"))))
-        bounds = np.searchsorted(text, np.arange(batch.num_rows + 1))
+        words = Runs(*text_bytes(batch.column("text")))
+        bounds = np.searchsorted(words.text, np.arange(batch.num_rows + 1))
         links = []
-        for row, ends in enumerate(zip(batch.column("u").to_pylist(), batch.column("v").to_pylist(), batch.column("node").to_pylist())):
-            own = shingles[bounds[row]:bounds[row + 1]]
-            if ends[:2] != pair:
-                pair, waiting = ends[:2], (ends[2], own.copy())
-            elif waiting and waiting[0] != ends[2]:
-                if aligned_similarity(waiting[1], own) >= SIMILARITY:
-                    links.append(pair)
-                waiting = None
+        for row, (hub, part, node) in enumerate(zip(*(batch.column(c).to_pylist() for c in ("hub", "part", "node")))):
+            own = words.hashes[bounds[row]:bounds[row + 1]]
+            if node is None:
+                at, hub_words = (hub, part), own.copy()
+            elif at == (hub, part) and word_similarity(hub_words, own) >= SIMILARITY:
+                links.append((node, hub))
         if links:
             yield pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in zip(*links)], ["u", "v"])
 
@@ -160,7 +160,7 @@ def _with_key(df: DataFrame, column: str) -> DataFrame:
 
 
 def shared_buckets(texts: DataFrame) -> DataFrame:
-    """Columns node, slot and bucket for every bucket of two or more of the distinct texts.
+    """Columns node, words, slot, bucket and members for every bucket of two or more distinct texts.
 
     Besides single sketches, two successive ones together form a bucket, so that texts of one
     origin also meet within a large bucket of texts that only share a passage.
@@ -168,19 +168,10 @@ def shared_buckets(texts: DataFrame) -> DataFrame:
     pair = F.transform(F.sequence(F.lit(0), F.lit(SKETCHES - 1)), lambda k: F.xxhash64(
         F.element_at("sketches", k + 1), F.element_at("sketches", (k + 1) % SKETCHES + 1)))
     buckets = (texts.filter(F.size("sketches") > 0)
-               .select("node", F.posexplode(F.concat("sketches", pair)).alias("slot", "bucket")))
+               .select("node", "words", F.posexplode(F.concat("sketches", pair)).alias("slot", "bucket")))
     sizes = buckets.groupBy("slot", "bucket").agg(F.count("*").alias("members")).filter("members > 1")
     return (_with_key(buckets, "bucket").join(_with_key(sizes, "bucket"), ["slot", "bucket", "bucket_key"])
-            .select("node", "slot", "bucket"))
-
-
-def common_company(texts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """For each node in a bucket, how many texts hold its marks, summed over the marks."""
-    marked = (texts.join(buckets.select("node").distinct(), "node", "left_semi")
-              .select("node", F.explode("marks").alias("mark")))
-    holders = marked.groupBy("mark").agg(F.count("*").alias("holders"))
-    return (_with_key(marked, "mark").join(_with_key(holders, "mark"), ["mark", "mark_key"])
-            .groupBy("node").agg(F.sum("holders").alias("company")))
+            .select("node", "words", "slot", "bucket", "members"))
 
 
 def _part(hubs: int) -> Column:
@@ -188,27 +179,22 @@ def _part(hubs: int) -> Column:
     return F.pmod(F.xxhash64("node"), F.lit(hubs)).alias("part")
 
 
-def candidate_pairs(members: DataFrame, hubs: int) -> DataFrame:
-    """Pairs u < v to compare: members of a bucket with its hubs, where their roots differ.
+def candidate_pairs(members: DataFrame) -> DataFrame:
+    """Columns hub and node: the members of each bucket with its hubs, where their lengths allow a link.
 
-    `members` has the columns node, slot, bucket, company and root.
+    `members` has the columns node, words, slot, bucket and company, by which hubs are chosen. Of two
+    hubs that meet, the one of more company is the hub, so that they are compared once.
     """
-    best = F.max(F.struct("company", "node", "root"))
-    chosen = (members.groupBy("slot", "bucket", _part(hubs)).agg(best.alias("best"))
-              .select("slot", "bucket", F.col("best.node").alias("hub"), F.col("best.root").alias("hub_root")))
+    best = F.max(F.struct("company", "node", "words"))
+    chosen = (members.groupBy("slot", "bucket", _part(HUBS)).agg(best.alias("best"))
+              .select("slot", "bucket", F.col("best.company").alias("hub_company"), F.col("best.node").alias("hub"), F.col("best.words").alias("hub_words")))
     one, other = _with_key(members, "bucket").alias("one"), _with_key(chosen, "bucket").alias("other")
     same = [F.col(f"one.{c}") == F.col(f"other.{c}") for c in ("slot", "bucket", "bucket_key")]
-    return (one.join(other, [*same, F.col("root") != F.col("hub_root")])
-            .select(F.least("node", "hub").alias("u"), F.greatest("node", "hub").alias("v")).distinct())
-
-
-def with_common_marks(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs that share enough marks to be worth a comparison."""
-    for end in ("u", "v"):
-        marks_of = _with_key(texts.select(F.col("node").alias(end), F.col("marks").alias(f"{end}_marks")), end)
-        pairs = _with_key(pairs, end).join(marks_of, [end, f"{end}_key"])
-    common = F.size(F.array_intersect("u_marks", "v_marks"))
-    return pairs.filter(common >= COMMON_MARKS * F.greatest(F.size("u_marks"), F.size("v_marks"))).select("u", "v")
+    near = F.least("words", "hub_words") >= SIMILARITY * F.greatest("words", "hub_words")
+    met = one.join(other, [*same, near, F.col("node") != F.col("hub")])
+    swap = F.struct("company", "node") > F.struct("hub_company", "hub")
+    return met.select(F.when(swap, F.col("node")).otherwise(F.col("hub")).alias("hub"),
+                      F.when(swap, F.col("hub")).otherwise(F.col("node")).alias("node")).distinct()
 
 
 def bucket_texts(keyed: DataFrame, texts: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -219,17 +205,26 @@ def bucket_texts(keyed: DataFrame, texts: DataFrame, buckets: DataFrame) -> Data
 
 
 def verified_links(bodies: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The pairs whose texts, taken from `bodies`, are near duplicates."""
-    ends = _with_key(pairs.select("u", "v", F.explode(F.array("u", "v")).alias("node")), "node")
-    told = _with_key(bodies, "node").join(ends, ["node", "node_key"]).select("u", "v", "node", "text")
-    return told.repartition("u", "v").sortWithinPartitions("u", "v", "node").mapInArrow(_verify, "u long, v long")
+    """The pairs (hub, node) whose texts, taken from `bodies`, are near duplicates, as u and v.
 
-
-def crowded_nodes(members: DataFrame, hubs: int) -> DataFrame:
-    """Columns node and root of the texts that may be near another one that no turn compared with
+    A hub's text is sent once for every COMPARED texts, not with each of them.
+    """
+    sizes = _with_key(pairs.groupBy("hub").agg(F.count("*").alias("compared")), "hub")
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("compared") / COMPARED)).alias("part")
+    pairs = _with_key(pairs, "hub").join(sizes, ["hub", "hub_key"]).select("hub", "node", part)
+    hubs = pairs.select("hub", "part", F.lit(None).cast("long").alias("node"), F.col("hub").alias("wanted")).distinct()
+    wanted = _with_key(hubs.unionAll(pairs.select("hub", "part", "node", F.col("node").alias("wanted"))), "wanted")
+    told = (_with_key(bodies.withColumnRenamed("node", "wanted"), "wanted").join(wanted, ["wanted", "wanted_key"])
+            .select("hub", "part", "node", "text"))
+    return (told.repartition("hub", "part").sortWithinPartitions("hub", "part", F.col("node").asc_nulls_first())
+            .mapInArrow(_verify, "u long, v long"))
+
+
+def crowded_nodes(members: DataFrame) -> DataFrame:
+    """Columns node and root of the texts that may be near another one that was not compared with
     them: members of buckets with several classes, and two or more texts that were no hubs."""
     open_buckets = (members.groupBy("slot", "bucket")
-                    .agg((F.count("*") - F.size(F.collect_set(_part(hubs)))).alias("others"),
+                    .agg((F.count("*") - F.size(F.collect_set(_part(HUBS)))).alias("others"),
                          F.min("root").alias("least"), F.max("root").alias("most"))
                     .filter("others > 1 and least < most").select("slot", "bucket"))
     return (_with_key(members, "bucket").join(_with_key(open_buckets, "bucket"), ["slot", "bucket", "bucket_key"])
@@ -303,7 +298,7 @@ def _rarest(shared):
 
 
 def rare_pairs(crowd: DataFrame) -> DataFrame:
-    """All pairs u < v of different roots that can be near duplicates, by their rarest shingles.
+    """All pairs (hub, node) of different roots that share SIMILARITY of their shingles, and some others.
 
     `crowd` has the columns node, root and text. Texts of n and m shingles are near only if they
     share SIMILARITY / (1 + SIMILARITY) * (n + m). So many must be left in both texts from the first
@@ -325,7 +320,7 @@ def rare_pairs(crowd: DataFrame) -> DataFrame:
     ordered = F.struct("short.size", "short.node") < F.struct("long.size", "long.node")
     enough = F.least("short.rest", "long.rest") >= needed(F.col("short.size") + F.col("long.size"))
     return (short.join(long, [*same, F.col("short.outside") == F.col("long.side"), F.col("short.root") != F.col("long.root"), ordered, enough])
-            .select(F.least("short.node", "long.node").alias("u"), F.greatest("short.node", "long.node").alias("v")).distinct())
+            .select(F.col("long.node").alias("hub"), F.col("short.node").alias("node")).distinct())
 
 
 def _as_links(roots: DataFrame) -> DataFrame:
@@ -335,21 +330,18 @@ def _as_links(roots: DataFrame) -> DataFrame:
 def linked_texts(keyed: DataFrame, texts: DataFrame) -> DataFrame:
     """Columns node and root, one root for each class, for every text that has a near duplicate."""
     buckets = stored(shared_buckets(texts), "near-buckets")
-    ranked = buckets.join(stored(common_company(texts, buckets), "near-company"), "node")
+    company = buckets.groupBy("node").agg(F.sum("members").alias("company"))
+    members = buckets.join(company, "node")
     bodies = stored(bucket_texts(keyed, texts, buckets), "near-bodies")
-    members, roots = ranked.withColumn("root", F.col("node")), None
-    for hubs in HUBS:
-        pairs = with_common_marks(texts, candidate_pairs(members, hubs))
-        links = verified_links(bodies, stored(pairs, "near-pairs"))
-        roots = connected_components(links if roots is None else links.unionAll(_as_links(roots)))
-        members = ranked.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    crowd = _with_key(crowded_nodes(members, HUBS[-1]), "node")
+    links = stored(verified_links(bodies, stored(candidate_pairs(members), "near-pairs")), "near-links")
+    roots = connected_components(links)
+    members = buckets.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    crowd = _with_key(crowded_nodes(members), "node")
     crowd = stored(_with_key(bodies, "node").join(crowd, ["node", "node_key"]).select("node", "root", "text"), "near-crowd")
     if crowd.isEmpty():
         return roots
-    pairs = stored(with_common_marks(texts, rare_pairs(crowd)), "near-pairs")
-    links = stored(verified_links(bodies, pairs), "near-links")
-    return roots if links.isEmpty() else connected_components(links.unionAll(_as_links(roots)))
+    more = stored(verified_links(bodies, stored(rare_pairs(crowd), "near-pairs")), "near-links")
+    return roots if more.isEmpty() else connected_components(more.unionAll(_as_links(roots)))
 
 
 def _text_key() -> Column:
@@ -359,8 +351,10 @@ def _text_key() -> Column:
 def near_duplicates(docs: DataFrame) -> DataFrame:
     """One row per document with its class of near duplicates.
 
-    Texts are near duplicates when SIMILARITY of their five-word shingles, words taken as they
-    are, lie on one alignment; classes also join what is linked through others. Returns doc_id,
+    Texts are near duplicates when SIMILARITY of the longer one's words, taken as they are, lie on
+    one alignment with the other's. Pairs that share SIMILARITY of their five-word shingles are found
+    for sure once their sketches meet; of those with more scattered edits, that share a third of
+    them, about one in seven shares no sketch and is found only through other texts. Classes also join what is linked through others. Returns doc_id,
     text_key (a digest of the text), class_id (least doc_id of the class), class_size (documents),
     and kept, true for one document of each class, that with the least doc_id.
 
@@ -369,16 +363,16 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     doc_ids come last in a class, and a class of nothing else has a null class_id.
     """
     keyed = docs.select(F.col("doc_id").cast("long"), _text_key().alias("text_key"), F.col("text").cast("string"))
-    rows = stored(keyed.mapInArrow(_sketch, "doc_id long, text_key string, sketches array<long>, marks array<int>")
+    rows = stored(keyed.mapInArrow(_sketch, "doc_id long, text_key string, sketches array<long>, words long")
                   .withColumn("row", F.monotonically_increasing_id()), "near-sketches")
     known = rows.filter("text_key is not null")
     texts = stored(known.groupBy("text_key").agg(
         F.min("row").alias("node"), F.min_by("doc_id", "row").alias("doc_id"), F.min_by("sketches", "row").alias("sketches"),
-        F.min_by("marks", "row").alias("marks")), "near-texts")
+        F.min("words").alias("words")), "near-texts")
     roots = linked_texts(keyed, texts)
     classes = (texts.select("text_key", "node").join(roots, "node", "left")
                .select("text_key", F.hash("text_key").alias("key"), F.coalesce("root", "node").alias("root")))
-    member = (rows.drop("sketches", "marks").withColumn("key", F.hash("text_key")).join(classes, ["text_key", "key"], "left")
+    member = (rows.drop("sketches", "words").withColumn("key", F.hash("text_key")).join(classes, ["text_key", "key"], "left")
               .select("doc_id", "text_key", "row", F.coalesce("root", "row").alias("root")))
     member = stored(member, "near-members")
     order = F.struct(F.col("doc_id").isNull(), F.col("doc_id"), F.col("row"))
