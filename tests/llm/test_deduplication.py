@@ -60,7 +60,15 @@ def test_small_sites_lose_their_boilerplate_too(spark):
     rows += [(100 + k, "en", "larger", f"other {k}" + (f"\n{notice}" if k < 8 else ""), 1) for k in range(50)]
     docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string, n_chars long")
     found = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
-    assert found == {k: f"page {k}" + ("\nYes." if k < 2 else "") for k in range(6)} | {100 + k: f"other {k}" for k in range(50)}
+    assert found == {k: f"page {k}" for k in range(6)} | {100 + k: f"other {k}" for k in range(50)}
+
+
+@pytest.mark.parametrize("carriers, stays", [(5, True), (6, False)])
+def test_the_ratio_alone_decides(spark, carriers, stays):
+    rows = [(k, "en", "site", f"page {k}\r\n\r\n" + ("Home\r\n" if k < carriers else "") + "end", 1) for k in range(100)]
+    docs = spark.createDataFrame(rows, "doc_id long, lang string, source string, text string, n_chars long")
+    found = {r.doc_id: r.text for r in drop_boilerplate(docs).collect()}
+    assert found[0] == "page 0\r\n\r" + ("\nHome\r" if stays else "")  # `end` is on every page; blank lines stay
 
 
 def edited(original, edits, seed):

@@ -21,7 +21,7 @@ CHARS_PER_EDIT = 16
 # Shorter items must occur as they are, as whole words: with edits, ordinary texts contain them too.
 LEAST_CHARS = 32
 # Characters of benchmark text looked for in one pass over the documents.
-BLOCK_CHARS = 10_000_000
+BLOCK_CHARS = 4_000_000
 
 # Key and text. The key is the item_id, or the text of an item that has none.
 Item = tuple[int | str, str]
@@ -82,13 +82,15 @@ class Matcher:
         self._automaton = ahocorasick.Automaton()
         for piece, owners in pieces.items():
             self._automaton.add_word(piece, (len(piece), owners))
-        self._automaton.make_automaton()
+        self._automaton.make_automaton()  # of no items: find() must not ask it
 
     def find(self, text: str | None) -> dict[int | str, int]:
         """Keys of the items that occur in the text, with their least distance."""
         text = plain(text)
         tried: set[tuple[int, int]] = set()
         found: dict[int | str, int] = {}
+        if not self._items:
+            return found
         for end, (size, owners) in self._automaton.iter(text):
             for number, offset in owners:
                 begin = end + 1 - size - offset
@@ -159,7 +161,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
 
 
 def drop_leaked(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents, all their columns, without those that contain a benchmark item."""
+    """The documents, all their columns, without those that contain a benchmark item, as find_leaks()
+    finds them. Null texts and repeated rows stay; a benchmark without usable items drops nothing."""
     def keep(items: Broadcast, at: int):
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             matcher = _matcher(items.value)

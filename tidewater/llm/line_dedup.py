@@ -3,9 +3,6 @@
 A menu or a licence note is repeated over a whole site, so a line is judged against the pages of
 its own site: pages that contain it divided by all pages of the site. Copies of one page count
 as one page, else a page stored many times would make boilerplate of its own text.
-
-On a small site two pages are a large share already, and a few words can recur on them by chance.
-So a short line on few pages is boilerplate only if most pages of the site carry it.
 """
 
 from __future__ import annotations
@@ -15,17 +12,20 @@ from pyspark.sql import functions as F
 
 MAX_RATIO = 0.05
 MIN_PAGES = 2
-# Lines of fewer characters can recur by chance, on fewer than so many pages.
-CHANCE_CHARS = 16
-CHANCE_PAGES = 10
+# White space at the ends of a line, such as the carriage return of a CRLF text, is no difference.
+_BLANK = " \t\r"
 
 
 def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), "\n", -1)
 
 
+def _trimmed(line: Column) -> Column:
+    return F.btrim(line, F.lit(_BLANK))
+
+
 def _line_key(line: Column) -> Column:
-    return F.xxhash64(F.trim(line))
+    return F.xxhash64(_trimmed(line))
 
 
 def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int = MIN_PAGES) -> DataFrame:
@@ -37,15 +37,11 @@ def boilerplate(pages: DataFrame, max_ratio: float = MAX_RATIO, min_pages: int =
     keyed = pages.select("site", F.xxhash64("text").alias("page"), "text")
     totals = (keyed.select("site", "page").distinct()
               .groupBy("site").agg(F.count("*").alias("site_pages")))
-    written = F.filter(_lines(F.col("text")), lambda line: F.trim(line) != "")
-    found = F.transform(written, lambda line: F.struct(
-        _line_key(line).alias("line"), (F.length(F.trim(line)) < CHANCE_CHARS).alias("short")))
-    lines = keyed.select("site", "page", F.inline(found))
-    by_chance = F.col("short") & (F.col("line_pages") < CHANCE_PAGES) & (2 * F.col("line_pages") <= F.col("site_pages"))
-    return (lines.distinct().groupBy("site", "line", "short").agg(F.count("*").alias("line_pages"))
+    written = F.filter(_lines(F.col("text")), lambda line: _trimmed(line) != "")
+    lines = keyed.select("site", "page", F.explode(F.transform(written, _line_key)).alias("line"))
+    return (lines.distinct().groupBy("site", "line").agg(F.count("*").alias("line_pages"))
             .filter(F.col("line_pages") >= min_pages)
             .join(totals, "site").filter(F.col("line_pages") > max_ratio * F.col("site_pages"))
-            .filter(~by_chance)
             .groupBy("site").agg(F.collect_list("line").alias("dropped")))
 
 

@@ -384,7 +384,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """The documents, all their columns, one of each class: that which near_duplicates() keeps."""
+    """The documents, all their columns, one of each class: that which near_duplicates() keeps.
+
+    Rows with null texts all stay; of rows that are stored twice, one stays."""
     same_row = [F.coalesce(F.col("doc_id").cast("long"), F.lit(-1)), F.coalesce(_text_key(), F.lit(""))]
     kept = near_duplicates(docs).filter("kept").select(
         F.coalesce("doc_id", F.lit(-1)).alias("_kept_id"), F.coalesce("text_key", F.lit("")).alias("_kept_key")).distinct()

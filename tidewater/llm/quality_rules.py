@@ -34,6 +34,8 @@ POLICIES = {
     "base": ("few_words", "repeated_words"),
     "2024-1": ("few_words", "repeated_words", "symbols", "duplicate_lines"),
     "2024-2": ("few_words", "repeated_words", "symbols", "short_words", "duplicate_lines"),
+    # For training, where short texts are packed with others: being short is no fault.
+    "any-length": ("repeated_words", "symbols", "short_words", "duplicate_lines"),
 }
 CURRENT = "2024-2"
 

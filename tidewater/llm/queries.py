@@ -21,7 +21,7 @@ from tidewater.llm.line_dedup import drop_boilerplate
 from tidewater.llm.manifest import folded, leaf, manifest
 from tidewater.llm.mixing import mix, repeating_weights
 from tidewater.llm.near_dedup import near_duplicates
-from tidewater.llm.quality_rules import CURRENT, fails, ledger, measure
+from tidewater.llm.quality_rules import CURRENT, ablation, fails, ledger, measure
 from tidewater.llm.secret_scan import scan_secrets
 from tidewater.llm.sequence_packing import pack
 from tidewater.llm.sharding import shard_documents
@@ -93,6 +93,11 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         fails("base").alias("base_failed"), (~fails(CURRENT)).alias("kept"), "n_lines", "failures")
 
 
+def quality_rule_ablation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per rule of the current policy, documents that fail it and those that it alone rejects."""
+    return ablation(ledger(measure(read_corpus(spark, data_dir))), CURRENT)
+
+
 def documents_without_boilerplate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents without the lines that a large share of their site's pages carry."""
     return drop_boilerplate(read_corpus(spark, data_dir))

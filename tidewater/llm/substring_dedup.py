@@ -127,8 +127,14 @@ def window_sketch(docs: DataFrame) -> Sketch:
 
 def _candidates(shared):
     """Windows that may be repeated. Of several documents of a task that hold one window, only
-    the first still has to be compared with other tasks; the others lose it here already."""
-    names = ["window", "document", "text_key", "start", "words", "lost"]
+    the first still has to be compared with other tasks; the others lose it here already.
+
+    These windows are most of what is shuffled, so a row is three numbers: the window, the document
+    and the place, which packs the text's key, the first word and whether the words are lost already.
+    For a stretch of lost words, the window's lower half is their number."""
+    def rows(window: np.ndarray, document: np.ndarray, key: np.ndarray, start: np.ndarray, lost: int) -> pa.RecordBatch:
+        place = key.astype(np.int64) << 32 | start.astype(np.int64) << 1 | lost
+        return pa.RecordBatch.from_arrays([pa.array(window), pa.array(document), pa.array(place)], ["window", "document", "place"])
 
     def settled(held: list[tuple[np.ndarray, ...]]) -> Iterator[pa.RecordBatch]:
         window, document, key, start = map(np.concatenate, zip(*held))
@@ -138,9 +144,7 @@ def _candidates(shared):
         first = np.repeat(document[begins], np.diff(np.append(begins, len(window))))
         lost = document > first
         kept = ~lost
-        yield pa.RecordBatch.from_arrays(
-            [*map(pa.array, (window[kept].view(np.int64), document[kept], key[kept], start[kept].astype(np.int32))),
-             pa.array(np.full(kept.sum(), WINDOW, np.int32)), pa.array(np.zeros(kept.sum(), bool))], names)
+        yield rows(window[kept].view(np.int64), document[kept], key[kept], start[kept], 0)
         # Successive lost windows of a text become one stretch of words.
         document, key, start = document[lost], key[lost], start[lost]
         order = np.lexsort((start, key, document))
@@ -149,9 +153,7 @@ def _candidates(shared):
             fresh = np.concatenate([[True], (np.diff(start) != 1) | (np.diff(key) != 0) | (np.diff(document) != 0)])
             begins = np.flatnonzero(fresh)
             words = np.diff(np.append(begins, len(start))) + WINDOW - 1
-            yield pa.RecordBatch.from_arrays(
-                [*map(pa.array, (key[begins].astype(np.int64), document[begins], key[begins], start[begins].astype(np.int32), words.astype(np.int32))),
-                 pa.array(np.ones(len(begins), bool))], names)
+            yield rows(key[begins].astype(np.int64) << 32 | words, document[begins], key[begins], start[begins], 1)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sketch: Sketch = shared.value
@@ -211,10 +213,11 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
         F.col("doc_id").cast("long"), F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1)).alias("document"),
         F.hash("text").alias("text_key"), F.col("text").cast("string"))
     shared = docs.sparkSession.sparkContext.broadcast(window_sketch(docs))
-    schema = "window long, document long, text_key int, start int, words int, lost boolean"
-    found = texts.filter("text is not null").select("document", "text_key", "text").mapInArrow(_candidates(shared), schema)
+    found = texts.filter("text is not null").select("document", "text_key", "text").mapInArrow(_candidates(shared), "window long, document long, place long")
     lost = (found.withColumn("first", F.min("document").over(Window.partitionBy("window")))
-            .filter("lost or first < document").select("document", "text_key", "start", "words"))
+            .filter("place & 1 = 1 or first < document")
+            .selectExpr("document", "int(shiftright(place, 32)) text_key", "int(shiftright(place, 1) & 2147483647) start",
+                        f"if(place & 1 = 1, int(window & 4294967295), {WINDOW}) words"))
     rows = texts.select("document", "text_key", F.lit(None).cast("int").alias("start"), F.lit(None).cast("int").alias("words"), "doc_id", "text")
     stretches = lost.select("*", F.lit(None).cast("long").alias("doc_id"), F.lit(None).cast("string").alias("text"))
     return (rows.unionAll(stretches).repartition("document", "text_key")
