@@ -36,11 +36,12 @@ class CharacterClass(NamedTuple):
 
 CLASSES = (
     CharacterClass("0-9A-Fa-f", 32, 3.2),
-    CharacterClass("0-9A-Za-z", 24, 3.9),
+    CharacterClass("0-9A-Za-z", 20, 3.7),
     CharacterClass("0-9A-Za-z+/=_-", 32, 4.2),
 )
 # Random-looking strings that hold no secret: words or numbers alone or joined by marks, the
-# usual form of record identifiers, and characters in alphabetical or numerical order.
+# usual form of record identifiers, and characters in alphabetical or numerical order. Those of the
+# first form must also read like words.
 ALLOWED = (
     r"(?:[A-Za-z]+|[0-9]+)(?:[+/=_-]+(?:[A-Za-z]+|[0-9]+))*[+/=_-]*",
     r"[0-9A-Fa-f]{8}(?:-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}",
@@ -77,6 +78,15 @@ def random_spans(text: str, kind: CharacterClass) -> Iterator[tuple[int, int]]:
             yield run.start() + start, run.start() + end
 
 
+def like_words(string: str) -> bool:
+    """Whether letters could be words: a quarter of them are vowels, and capitals within are few, as in
+    names that join words. Of random letters in mixed case almost none pass."""
+    letters = [c for c in string if c.isalpha()]
+    vowels = sum(c in "aeiouAEIOU" for c in letters)
+    inner = sum(a.islower() and b.isupper() for a, b in zip(string, string[1:]))
+    return 4 * vowels >= len(letters) and 6 * inner <= len(letters)
+
+
 def base_spans(text: str) -> list[Span]:
     """Secrets of the known forms."""
     found = [(m.start(), m.end(), "assign") for m in _ASSIGN.finditer(text) if len(m[2]) >= 6]
@@ -94,7 +104,9 @@ def added_spans(text: str, known: list[Span], classes: tuple[CharacterClass, ...
             found[-1] = (found[-1][0], max(end, found[-1][1]), "entropy")
         else:
             found.append((start, end, "entropy"))
-    return [s for s in found if not allowed.fullmatch(text, s[0], s[1])
+    words = re.compile(ALLOWED[0])
+    return [s for s in found if not (allowed.fullmatch(text, s[0], s[1])
+                                     and (like_words(text[s[0]:s[1]]) or not words.fullmatch(text, s[0], s[1])))
             and not any(s[0] < end and start < s[1] for start, end, _ in known)]
 
 
