@@ -79,12 +79,12 @@ def random_spans(text: str, kind: CharacterClass) -> Iterator[tuple[int, int]]:
 
 
 def like_words(string: str) -> bool:
-    """Whether letters could be words: a quarter of them are vowels, and capitals within are few, as in
-    names that join words. Of random letters in mixed case almost none pass."""
+    """Whether letters could be words: a quarter of them are vowels, and case changes seldom, as in names
+    that join words. Few random strings of letters in mixed case pass."""
     letters = [c for c in string if c.isalpha()]
     vowels = sum(c in "aeiouAEIOU" for c in letters)
-    inner = sum(a.islower() and b.isupper() for a, b in zip(string, string[1:]))
-    return 4 * vowels >= len(letters) and 6 * inner <= len(letters)
+    changes = sum(a.isupper() != b.isupper() for a, b in zip(letters, letters[1:]))
+    return 4 * vowels >= len(letters) and 3 * changes <= len(letters)
 
 
 def base_spans(text: str) -> list[Span]:
