@@ -12,9 +12,27 @@ class _Obj(list):
     """A JSON object as its list of (name, value) members, repeats kept."""
 
 
+class Number(float):
+    """A JSON number with a fraction or an exponent, and how it is written."""
+
+    def __new__(cls, text):
+        number = super().__new__(cls, text)
+        number.text = text
+        return number
+
+
+def compact(value) -> str:
+    """JSON text without spaces, numbers as written."""
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{compact(k)}:{compact(v)}" for k, v in value.items()) + "}"
+    if isinstance(value, list):
+        return "[" + ",".join(map(compact, value)) + "]"
+    return value.text if isinstance(value, Number) else json.dumps(value, ensure_ascii=False)
+
+
 def _load(text):
     try:
-        return json.loads(text, object_pairs_hook=_Obj)
+        return json.loads(text, object_pairs_hook=_Obj, parse_float=Number)
     except (ValueError, TypeError):
         return None
 
@@ -24,7 +42,7 @@ def _text(value):
         return None
     if isinstance(value, str):
         return value
-    return json.dumps(_plain(value), separators=(",", ":"), ensure_ascii=False)
+    return compact(_plain(value))
 
 
 def _plain(value):
@@ -49,7 +67,7 @@ def _key_text(value):
     if isinstance(value, str):
         return value
     if isinstance(value, (int, float)):
-        return json.dumps(value)
+        return compact(value)
     return None
 
 

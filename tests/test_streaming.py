@@ -9,6 +9,7 @@ from tidewater.operators import alerts as A
 from tidewater.streaming import alerts as SA
 from tidewater.streaming import comments as SC
 from tidewater.streaming import records as SR
+from tidewater.streaming.completion import report_writer, results_at_end
 from tidewater.streaming.runner import read_batches, run_available, stream_files, write_batch
 
 FEED_SCHEMA = "received_at timestamp_ntz, feed string, value string"
@@ -145,8 +146,8 @@ def test_upsert_stream_and_bursts(spark):
     assert after == {"a": ({"v": "4"}, 5, 2), "b": ({"v": "3"}, 3, 1)}
     assert read_batches(spark, f"{root}/rejects").count() == 1
     times = stream_files(spark, f"{root}/in/part00[01]", schema, max_files_per_trigger=1)
-    run_available(SR.request_time_writer(times, f"{root}/times"), f"{root}/ck-times")
-    final = sorted(tuple(r) for r in SR.stream_bursts(read_batches(spark, f"{root}/times")).collect())
+    run_available(report_writer(times, f"{root}/bursts", SR.burst_results()), f"{root}/ck-times")
+    final = sorted(tuple(r) for r in results_at_end(spark, f"{root}/bursts", SR.burst_results(), schema).collect())
     assert final == [("n1", t, t + dt.timedelta(seconds=3), 2), ("n1", t + dt.timedelta(seconds=20), t + dt.timedelta(seconds=20), 1),
                      ("n2", t + dt.timedelta(seconds=21), t + dt.timedelta(seconds=21), 1)]
 
@@ -159,8 +160,8 @@ def test_streams_are_complete_in_any_order_and_after_restart(spark, dataset):
     for name, table in tables.items():
         for part, rows in enumerate(table.randomSplit([1.0] * 4, 7)):
             rows.coalesce(1).write.parquet(f"{root}/{name}/part{part}")
-    jobs = {"alerts": ("sensor_lines", SA.distinct_alert_writer), "hours": ("sensor_lines", SA.hourly_count_writer),
-            "times": ("put_requests", SR.request_time_writer)}
+    jobs = {"alerts": ("sensor_lines", SA.distinct_alert_writer), "hours": ("sensor_lines", lambda lines, out: report_writer(lines, out, SA.HOURLY_COUNTS)),
+            "bursts": ("put_requests", lambda requests, out: report_writer(requests, out, SR.burst_results()))}
     for job, (name, writer) in jobs.items():
         for parts in ("part[12]", "part*"):  # the second run restarts with two more files
             lines = stream_files(spark, f"{root}/{name}/{parts}", tables[name].schema, max_files_per_trigger=1)
@@ -172,8 +173,8 @@ def test_streams_are_complete_in_any_order_and_after_restart(spark, dataset):
     assert same(SA.distinct_alerts(read_batches(spark, f"{root}/alerts")), alerts)
     received = A.threshold_alerts(A.parse_readings(tables["sensor_lines"], keep=keep), keep=keep)
     hours = received.selectExpr("cast(date_trunc('hour', received_at) as timestamp_ntz) as hour_start", "metric")
-    assert same(SA.hourly_alert_totals(read_batches(spark, f"{root}/hours")), hours.groupBy("hour_start", "metric").count())
-    assert same(SR.stream_bursts(read_batches(spark, f"{root}/times")), O.sessions(tables["put_requests"], "node", "received_at"))
+    assert same(results_at_end(spark, f"{root}/hours", SA.HOURLY_COUNTS, tables["sensor_lines"].schema), hours.groupBy("hour_start", "metric").count())
+    assert same(results_at_end(spark, f"{root}/bursts", SR.burst_results(), tables["put_requests"].schema), O.sessions(tables["put_requests"], "node", "received_at"))
 
 
 def test_results_do_not_depend_on_the_session_time_zone(spark):
@@ -188,8 +189,8 @@ def test_results_do_not_depend_on_the_session_time_zone(spark):
         root = tempfile.mkdtemp(prefix="zone-")
         schema = spark.createDataFrame([], FEED_SCHEMA).schema
         frame.coalesce(1).write.parquet(f"{root}/in/part000")
-        run_available(SA.hourly_count_writer(stream_files(spark, f"{root}/in/*", schema), f"{root}/hours"), f"{root}/ck")
-        hours = sorted(tuple(r) for r in SA.hourly_alert_totals(read_batches(spark, f"{root}/hours")).collect())
+        run_available(report_writer(stream_files(spark, f"{root}/in/*", schema), f"{root}/hours", SA.HOURLY_COUNTS), f"{root}/ck")
+        hours = sorted(tuple(r) for r in results_at_end(spark, f"{root}/hours", SA.HOURLY_COUNTS, schema).collect())
         event_hours = A.event_hour(F.lit("2018-03-11 02:30:00"))
         hours += [(spark.range(1).select(event_hours).first()[0], "event hour", 0)]
         bursts = sorted(tuple(r) for r in O.sessions(frame, "feed", "received_at", 300.0).collect())

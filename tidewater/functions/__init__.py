@@ -10,6 +10,7 @@ from tidewater.functions.text import (
 )
 from tidewater.functions.numbers import strict_int, digits_count
 from tidewater.functions.jsonmaps import (
+    has_type,
     json_object_map,
     last_wins,
     parse_json,

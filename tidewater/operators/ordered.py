@@ -73,6 +73,22 @@ def sessions(events: DataFrame, by: str, time: str, gap_seconds: float = 4.0,
     return tagged.groupBy(by, start).agg(F.max(time).alias(end), F.sum("_rows").cast("bigint").alias(count))
 
 
+def joined_sessions(parts: DataFrame, by: str, gap_seconds: float = 4.0, start: str = "burst_start",
+                    end: str = "burst_end", count: str = "requests") -> DataFrame:
+    """Sessions of rows that were formed into sessions apart, such as batch by batch.
+
+    Two sessions that overlap, or lie at most `gap_seconds` apart, are one: any time within a session
+    has another of its times as near. One row per session enters, so a window holds as many rows as
+    there are sessions, not rows."""
+    order = Window.partitionBy(by).orderBy(start, end)
+    last = F.max(end).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    begins = F.when(last.isNull() | (_apart(last, F.col(start)) > F.lit(float(gap_seconds))), F.col(start))
+    first = F.last("_begins", ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    tagged = parts.withColumn("_begins", begins).withColumn("_first", first)
+    return (tagged.groupBy(by, F.col("_first").alias(start))
+            .agg(F.max(end).alias(end), F.sum(count).cast("bigint").alias(count)))
+
+
 def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: list[str],
               value: str, bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """For each probe row, the `value` of the last fact with the same key and a time at or

@@ -15,7 +15,7 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tidewater.functions import last_wins, parse_json
+from tidewater.functions import has_type, last_wins, parse_json
 from tidewater.operators.ordered import next_time, previous_value
 
 SINGLE_PATH = "/process"
@@ -37,12 +37,9 @@ def _key_is_scalar_text(body: Column, key_text: Column) -> Column:
 
     The string parse gives objects, arrays and booleans as JSON text, so only texts that could
     be one of those are parsed again with the matching type."""
-    as_bool = parse_json(body, "key boolean")["key"]
-    as_object = parse_json(body, "key map<string,string>")["key"]
-    as_array = parse_json(body, "key array<string>")["key"]
-    return (F.when(key_text.isin("true", "false"), as_bool.isNull())
-            .when(key_text.startswith("{"), as_object.isNull())
-            .when(key_text.startswith("["), as_array.isNull())
+    return (F.when(key_text.isin("true", "false"), ~has_type(body, "key", "boolean"))
+            .when(key_text.startswith("{"), ~has_type(body, "key", "map<string,string>"))
+            .when(key_text.startswith("["), ~has_type(body, "key", "array<string>"))
             .otherwise(key_text.isNotNull()))
 
 

@@ -17,6 +17,7 @@ from tidewater.sources.text import read_lines
 from tidewater.streaming import alerts as SA
 from tidewater.streaming import comments as SC
 from tidewater.streaming import records as SR
+from tidewater.streaming.completion import report_writer, results_at_end
 from tidewater.streaming.runner import read_batches, run_available, stream_files
 
 
@@ -48,10 +49,11 @@ def stream_alerts_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_hourly_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Alerts per arrival hour and pollutant from the streamed feed."""
+    """Alerts per arrival hour and pollutant from the streamed feed, reported as each hour completes."""
     run = run_folder(spark, "stream_hourly_alert_counts")
-    run_available(SA.hourly_count_writer(table_stream(spark, data_dir, "sensor_lines"), f"{run}/counts"), f"{run}/checkpoint")
-    return SA.hourly_alert_totals(read_batches(spark, f"{run}/counts"))
+    lines = table_stream(spark, data_dir, "sensor_lines")
+    run_available(report_writer(lines, run, SA.HOURLY_COUNTS), f"{run}/checkpoint")
+    return results_at_end(spark, run, SA.HOURLY_COUNTS, lines.schema)
 
 
 def stream_event_time_alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +115,8 @@ def record_upsert_stream_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_write_bursts(spark: SparkSession, data_dir: str, gap_seconds: float = 4.0) -> DataFrame:
-    """Each node's write bursts from streamed write requests."""
+    """Each node's write bursts from streamed write requests, reported as each burst closes."""
     run = run_folder(spark, "stream_write_bursts")
-    run_available(SR.request_time_writer(table_stream(spark, data_dir, "put_requests"), f"{run}/times"), f"{run}/checkpoint")
-    return SR.stream_bursts(read_batches(spark, f"{run}/times"), gap_seconds)
+    requests, bursts = table_stream(spark, data_dir, "put_requests"), SR.burst_results(gap_seconds)
+    run_available(report_writer(requests, run, bursts), f"{run}/checkpoint")
+    return results_at_end(spark, run, bursts, requests.schema)

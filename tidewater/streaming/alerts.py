@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.functions.times import instant_as_wall_clock, wall_clock_hour
 from tidewater.operators import alerts as A
+from tidewater.streaming.completion import Results
 from tidewater.streaming.runner import init_output, stream_files, stream_lines, stream_socket, write_batch
 
 FEED_KEEP = ("received_at", "feed")
@@ -60,22 +63,18 @@ def distinct_alerts(per_batch: DataFrame) -> DataFrame:
     return per_batch.dropDuplicates([*FEED_KEEP, "delivered", "metric"]).drop("delivered", "batch_id")
 
 
-def hourly_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:
-    """Per micro-batch alert counts by arrival hour and metric, each batch in its own folder.
-
-    Lines may arrive in any order: an hour's count is the sum over batches (`hourly_alert_totals`)."""
-    def counts(batch: DataFrame) -> DataFrame:
-        alerts = A.threshold_alerts(A.parse_readings(batch, keep=("received_at",)), keep=("received_at",))
-        return (alerts.groupBy(wall_clock_hour(F.col("received_at")).alias("hour_start"), "metric")
-                .agg(F.count(F.lit(1)).alias("alerts")))
-
-    init_output(lines.sparkSession, output, counts(lines.sparkSession.createDataFrame([], lines.schema)).schema)
-    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(counts(batch), output, batch_id))
+def _hourly_counts(lines: DataFrame) -> DataFrame:
+    alerts = A.threshold_alerts(A.parse_readings(lines, keep=("received_at",)), keep=("received_at",))
+    return (alerts.groupBy(wall_clock_hour(F.col("received_at")).alias("hour_start"), "metric")
+            .agg(F.count(F.lit(1)).alias("alerts")))
 
 
-def hourly_alert_totals(per_batch: DataFrame) -> DataFrame:
-    """Each arrival hour once, with all its alerts (hour_start, metric, alerts)."""
-    return per_batch.groupBy("hour_start", "metric").agg(F.sum("alerts").cast("bigint").alias("alerts"))
+# Alert counts by arrival hour and metric. An hour is complete once a line of a later hour has come.
+HOURLY_COUNTS = Results(
+    keys=("hour_start", "metric"), values=("alerts",), start="hour_start", end="hour_start",
+    clock="received_at", wait=timedelta(hours=1) - timedelta(microseconds=1), reach=timedelta(0),
+    summarise=_hourly_counts,
+    combine=lambda counts: counts.groupBy("hour_start", "metric").agg(F.sum("alerts").alias("alerts")))
 
 
 def event_time_count_writer(lines: DataFrame, output: str) -> DataStreamWriter:

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidewater.streaming import alerts as SA
 from tidewater.streaming import comments as SC
 from tidewater.streaming import records as SR
+from tidewater.streaming.completion import report_writer
 from tidewater.streaming.runner import stream_files, stream_text_deliveries
 
 SCHEMAS = {
@@ -36,13 +37,13 @@ SCHEMAS = {
 JOBS = {
     "alerts": ("feed", lambda s, out: SA.alert_writer(s, out)),
     "alerts-dedup": ("feed", lambda s, out: SA.distinct_alert_writer(s, out)),
-    "hourly-alerts": ("feed", lambda s, out: SA.hourly_count_writer(s, out)),
+    "hourly-alerts": ("feed", lambda s, out: report_writer(s, out, SA.HOURLY_COUNTS)),
     "event-time-alerts": ("feed", lambda s, out: SA.event_time_count_writer(s, out)),
     "month-counts": ("lines", lambda s, out: SC.month_count_writer(s, f"{out}/counts", f"{out}/monthcount")),
     "archive": ("lines", lambda s, out: SC.archive_writer(s, out)),
     "running-totals": ("lines", lambda s, out: SC.totals_writer(s, out)),
     "upserts": ("requests", lambda s, out: SR.upsert_writer(s, f"{out}/log", f"{out}/rejects")),
-    "bursts": ("requests", lambda s, out: SR.request_time_writer(s, out)),
+    "bursts": ("requests", lambda s, out: report_writer(s, out, SR.burst_results())),
 }
 
 

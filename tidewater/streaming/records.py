@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tidewater.operators import records as R
-from tidewater.operators.ordered import sessions
+from tidewater.operators.ordered import joined_sessions, sessions
+from tidewater.streaming.completion import Results
 from tidewater.streaming.runner import init_output, read_batches, write_batch
 
 LOG_COLUMNS = ("request_id", "received_at", "node", "position", "key", "value")
@@ -64,16 +67,11 @@ def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)
 
 
-def request_time_writer(requests: DataFrame, output: str) -> DataStreamWriter:
-    """Per micro-batch the number of requests at each time of each node, in its own folder. Requests
-    may arrive in any order: bursts are formed over all batches on reading (`stream_bursts`)."""
-    def times(batch: DataFrame) -> DataFrame:
-        return batch.groupBy("node", "received_at").agg(F.count(F.lit(1)).alias("requests"))
-
-    init_output(requests.sparkSession, output, times(requests.sparkSession.createDataFrame([], requests.schema)).schema)
-    return requests.writeStream.foreachBatch(lambda batch, batch_id: write_batch(times(batch), output, batch_id))
-
-
-def stream_bursts(per_batch: DataFrame, gap_seconds: float = 4.0) -> DataFrame:
-    """Bursts per node (node, burst_start, burst_end, requests), closed by idle gaps."""
-    return sessions(per_batch, "node", "received_at", gap_seconds, weight="requests")
+def burst_results(gap_seconds: float = 4.0) -> Results:
+    """Bursts of requests per node: a burst closes when the stream has passed it by more than the gap."""
+    gap = timedelta(seconds=gap_seconds)
+    return Results(
+        keys=("node", "burst_start"), values=("burst_end", "requests"), start="burst_start", end="burst_end",
+        clock="received_at", wait=gap, reach=gap,
+        summarise=lambda batch: sessions(batch, "node", "received_at", gap_seconds),
+        combine=lambda bursts: joined_sessions(bursts, "node", gap_seconds))
