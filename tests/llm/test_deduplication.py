@@ -9,7 +9,7 @@ from tidewater.llm.components import connected_components
 from tidewater.llm.line_dedup import drop_boilerplate
 from tidewater.llm.near_dedup import SIMILARITY, drop_near_duplicates, near_duplicates, word_similarity
 from tidewater.llm.staging import numbered
-from tidewater.llm.substring_dedup import WINDOW, remove_repeats
+from tidewater.llm.substring_dedup import PIECE_BITS, WINDOW, _pack, _unpack, remove_repeats
 
 
 def words(seed, count):
@@ -41,6 +41,13 @@ def test_words_of_earlier_windows_are_removed(passages):
     assert sorted(tuple(r)[1:] for r in remove_repeats(passages).collect()) == sorted(expected)
 
 
+@pytest.mark.parametrize("count", [1, 2, 7, 8, 9, 10, 255, 4000, 4001, 30_000])
+def test_packed_cells_come_back(count):
+    cells = np.sort(np.random.default_rng(count).integers(0, 1 << PIECE_BITS, count))
+    cells[-1] = (1 << PIECE_BITS) - 1
+    assert (_unpack(_pack(cells)) == cells).all()
+
+
 def test_boilerplate_is_judged_per_site(spark):
     rows = [(k, "en", "one", f"page {k}\nAll rights reserved\n\nmore {k}", 1) for k in range(40)]
     rows += [(100 + k, "en", "two", f"other {k}\n" + ("All rights reserved" if k == 0 else "text"), 1) for k in range(5)]

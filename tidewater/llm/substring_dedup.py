@@ -38,17 +38,19 @@ def _cells(hashes: np.ndarray) -> np.ndarray:
 
 
 def _pack(cells: np.ndarray) -> bytes:
-    """Sorted cell numbers as steps of one byte each, 255 standing for a longer way to go."""
-    steps = np.diff(cells, prepend=0)
-    size = steps // 255 + 1
-    out = np.full(int(size.sum()), 255, np.uint8)
-    out[np.cumsum(size) - 1] = steps % 255
-    return out.tobytes()
+    """Sorted cell numbers within a piece, in about ten bits each (Elias and Fano): the last byte of every
+    number, after a row of bits in which the k-th one stands at k plus the rest of the k-th number."""
+    bits = np.zeros(len(cells) + (1 << PIECE_BITS - 8), np.uint8)
+    bits[(cells >> 8) + np.arange(len(cells))] = 1
+    return np.packbits(bits).tobytes() + (cells & 255).astype(np.uint8).tobytes()
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    steps = np.frombuffer(packed, np.uint8)
-    return np.cumsum(steps, dtype=np.int64)[steps != 255]
+    data = np.frombuffer(packed, np.uint8)
+    # n numbers take n bytes, and n bits after the fixed ones.
+    count = (len(data) - (1 << PIECE_BITS - 11)) * 8 // 9
+    ones = np.flatnonzero(np.unpackbits(data[:len(data) - count]))
+    return ones - np.arange(count) << 8 | data[len(data) - count:]
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
