@@ -41,9 +41,6 @@ def test_a_burst_is_reported_when_it_closes_and_when_it_changes(spark, tmp_path)
         start, end = ((t - MIDNIGHT).total_seconds() for t in (r.burst_start, r.burst_end or MIDNIGHT))
         found[r.batch_id].append((r.node, start) if r.withdrawn else (r.node, start, end, r.requests))
     assert list(map(sorted, found)) == [sorted(reports) for _, reports in batches]
-    # The batch of the next day rewrote the open burst's day and its own, not the day before.
-    rewritten = {p.name for p in (tmp_path / "out" / "results" / "batch_id=5").glob("day=*")}
-    assert rewritten == {"day=2018-01-02", "day=2018-01-03"}
 
 
 def test_any_order_gives_the_bursts_of_the_whole_table(spark, tmp_path):

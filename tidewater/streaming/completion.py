@@ -76,7 +76,7 @@ def report_writer(rows: DataFrame, root: str, results: Results) -> DataStreamWri
     init_output(spark, f"{root}/days", spark.createDataFrame([], _INDEX).schema)
     reports = spark.createDataFrame([], schema).select(*keys, *values, F.lit(False).alias("withdrawn"))
     init_output(spark, f"{root}/reports", reports.schema)
-    day = F.to_date(results.start).alias("day")
+    day = F.trunc(results.start, "month").alias("day")
     span = [F.min(results.start).alias("first"), F.max(results.end).alias("last")]
 
     def process(batch: DataFrame, batch_id: int) -> None:
@@ -101,7 +101,9 @@ def report_writer(rows: DataFrame, root: str, results: Results) -> DataStreamWri
             write_batch(both.filter(F.col("withdrawn") | (F.col("_complete") & changed)).select(*reports.columns), f"{root}/reports", batch_id)
             kept = both.filter(~F.col("withdrawn"))
             reported = F.when(F.col("_complete"), F.struct(*values)).otherwise(F.col("reported")).alias("reported")
-            write_batch(kept.select(*keys, *values, reported, day), f"{root}/results", batch_id, partition_by=("day",))
+            # One file for each month: its results are bounded by its length, not by the number of rows.
+            by_day = kept.select(*keys, *values, reported, day).repartition("day")
+            write_batch(by_day, f"{root}/results", batch_id, partition_by=("day",))
             written = {r.day: r for r in kept.groupBy(day).agg(*span, F.max(~F.col("_complete")).alias("open")).collect()}
             emptied = [Row(day=d, first=None, last=None, open=False, newest=None) for d in touched if d not in written]
             entries = [Row(day=d, first=r.first, last=r.last, open=r.open, newest=None) for d, r in written.items()]
