@@ -112,9 +112,9 @@ def test_running_totals_and_archive(spark):
     run_available(SC.archive_writer(lines, f"{root}/archive", 2), f"{root}/ck2")
     archived = sorted(r.value for r in spark.read.text(f"{root}/archive").collect())
     assert archived == sorted(["2018-01", "  ", "", "2018-01", "x\ty "])
-    files = spark.read.text(f"{root}/archive").select("batch_id", "value", F.col("_metadata.file_path").alias("f"))
+    files = spark.read.text(f"{root}/archive").select("value", F.col("_metadata.file_path").alias("f"))
     staged = spark.read.parquet(f"{root}/in/*").select(SC.delivery_id().alias("d"), F.regexp_replace("value", "\\r$", "").alias("value"))
-    per_delivery = (files.join(staged, "value").groupBy("batch_id", "d").agg(F.count_distinct("f").alias("files")).collect())
+    per_delivery = (files.join(staged, "value").groupBy("d").agg(F.count_distinct("f").alias("files")).collect())
     assert all(r.files <= 2 for r in per_delivery)
 
 

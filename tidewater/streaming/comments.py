@@ -12,9 +12,8 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidewater.functions import drop_one_trailing_cr
 from tidewater.operators import series as S
 from tidewater.operators import text as T
-from tidewater.streaming.runner import each_batch, init_output, write_batch
-
-DELIVERY = ("file_name", "arrived_at")
+from tidewater.streaming.deliveries import DELIVERY, delivery_id, extend_files, init_places, places, write_files
+from tidewater.streaming.runner import each_batch, init_output, read_batches, write_batch
 
 
 def delivery_token_counts(lines: DataFrame) -> DataFrame:
@@ -24,52 +23,54 @@ def delivery_token_counts(lines: DataFrame) -> DataFrame:
 
 def month_count_writer(lines: DataFrame, counts_root: str, collection: str) -> DataStreamWriter:
     """Per micro-batch, count tokens within each delivery, store the rows under `counts_root`
-    and append one count document `{token: "n"}` per row to `collection`.
+    and one count document `{token: "n"}` per delivery and token in `collection`.
 
-    Each batch writes its own folder, replaced on replay, so a restart neither loses nor repeats
-    a delivery. Counts are never cumulative; a delivery cut across batches is summed on read."""
+    Each batch writes its own folder of counts, replaced on replay, so a restart neither loses nor
+    repeats a delivery. Counts are never cumulative over deliveries. When a delivery is cut across
+    batches, its rows are summed on read, and its documents are replaced by those of the whole."""
     spark = lines.sparkSession
     empty = delivery_token_counts(spark.createDataFrame([], lines.schema))
-    init_output(spark, counts_root, empty.schema)
-    init_output(spark, collection, S.count_documents(empty).schema, fmt="text")
+    init_output(spark, counts_root, empty.select("*", F.lit("").alias("file")).schema)
+    init_places(lines, collection)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        counts = delivery_token_counts(batch).persist()
+        placed = places(batch, collection, batch_id).persist()
         try:
-            write_batch(counts, counts_root, batch_id)
-            write_batch(S.count_documents(counts), collection, batch_id, fmt="text")
+            counts = delivery_token_counts(batch).withColumn("delivery", delivery_id()).join(placed, "delivery")
+            write_batch(counts.select(*empty.columns, F.element_at("files", 1).alias("file")), counts_root, batch_id)
+            # Batches before the oldest of these files hold none of their deliveries.
+            since = placed.agg(F.min("since")).first()[0]
+            stored = read_batches(spark, counts_root).filter(F.col("batch_id").between(batch_id if since is None else since, batch_id))
+            changed = placed.select(F.element_at("files", 1).alias("file")).distinct()
+            totals = delivery_totals(stored.join(changed, "file", "left_semi"), "file")
+            write_files(totals.select("file", S.count_document().alias("value")), collection)
         finally:
-            counts.unpersist()
+            placed.unpersist()
 
     return lines.writeStream.foreachBatch(process)
 
 
-def delivery_totals(per_batch: DataFrame) -> DataFrame:
-    return per_batch.groupBy(*DELIVERY, "token").agg(F.sum("n").cast("bigint").alias("n"))
-
-
-def delivery_id() -> F.Column:
-    """A delivery's name: file name and arrival time to the microsecond."""
-    return F.concat(F.col("file_name"), F.lit("@"),
-                    F.date_format(F.col("arrived_at"), "yyyyMMdd'T'HHmmssSSSSSS"))
+def delivery_totals(per_batch: DataFrame, *keep: str) -> DataFrame:
+    return per_batch.groupBy(*keep, *DELIVERY, "token").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def archive_writer(lines: DataFrame, archive: str, files_per_delivery: int = 1) -> DataStreamWriter:
-    """Archive each delivery's lines (one trailing CR removed) as text under
-    `archive/batch_id=N`, each delivery in at most `files_per_delivery` files.
+    """Archive each delivery's lines (one trailing CR removed) as text under `archive`, each delivery
+    in at most `files_per_delivery` files, also when it is cut across batches. Small deliveries share
+    files. No archived line is ever lost or repeated, also when a batch is replayed."""
+    init_places(lines, archive)
 
-    Rows are hash-partitioned by delivery (plus a salt below `files_per_delivery`), and each task
-    writes one file, so a delivery never spans more tasks than allowed while small deliveries
-    share files. Every batch has its own folder: nothing is overwritten, and a replayed batch
-    replaces only its own folder."""
     def process(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(delivery_id().alias("_delivery"), drop_one_trailing_cr(F.col("value")).alias("value"))
-        if files_per_delivery > 1:
-            salt = F.pmod(F.xxhash64("value", F.monotonically_increasing_id()), F.lit(files_per_delivery))
-            rows = rows.repartition("_delivery", salt)
-        else:
-            rows = rows.repartition("_delivery")
-        write_batch(rows.select("value"), archive, batch_id, fmt="text")
+        placed = places(batch, archive, batch_id, files_per_delivery).persist()
+        try:
+            salt = F.pmod(F.xxhash64("value", F.monotonically_increasing_id()), F.size("files")).cast("int")
+            rows = (batch.select(delivery_id().alias("delivery"), drop_one_trailing_cr(F.col("value")).alias("value"))
+                    .join(placed, "delivery").select(F.get("files", salt).alias("file"), "value", "since"))
+            write_files(rows.filter("since is null"), archive)
+            if not placed.filter("since is not null").isEmpty():
+                extend_files(rows.filter("since is not null"), archive, batch_id)
+        finally:
+            placed.unpersist()
 
     return lines.writeStream.foreachBatch(process)
 
