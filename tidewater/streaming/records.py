@@ -14,6 +14,9 @@ from tidewater.streaming.completion import Results
 from tidewater.streaming.runner import init_output, read_batches, write_batch
 
 LOG_COLUMNS = ("request_id", "received_at", "node", "position", "key", "value")
+LOG_SCHEMA = "request_id bigint, received_at timestamp_ntz, node string, position int, key string, value map<string,string>"
+# A compaction writes whole groups of keys anew. More groups save work where few keys change.
+KEY_GROUPS = 256
 
 
 def upsert_writer(requests: DataFrame, log_root: str, rejects_root: str) -> DataStreamWriter:
@@ -40,31 +43,54 @@ def current_state(spark: SparkSession, log_root: str, snapshot: str | None = Non
     batches written after it (older batch folders are pruned, not read)."""
     log = read_batches(spark, log_root)
     if snapshot:
-        through = spark.read.parquet(snapshot).agg(F.max("through_batch")).scalar()
-        log = read_snapshot(spark, snapshot).unionByName(
-            log.filter(F.col("batch_id") > through).select(*LOG_COLUMNS))
+        through = max(_versions(spark, snapshot).values(), default=-1)
+        log = read_snapshot(spark, snapshot).unionByName(log.filter(F.col("batch_id") > through).select(*LOG_COLUMNS))
     else:
         log = log.select(*LOG_COLUMNS)
     return R.latest_records(log)
 
 
-def compact(spark: SparkSession, log_root: str, new_path: str) -> DataFrame:
-    """Reduce the write log to one write per key and save it to a new path (never over the log
-    being read), noting the last batch it covers. Later reads take the snapshot plus the batches
-    written after it."""
-    log = read_batches(spark, log_root)
-    through = log.agg(F.max("batch_id")).collect()[0][0]
-    state = R.latest_records(log.select(*LOG_COLUMNS))
-    snapshot = state.select(F.col("last_request_id").alias("request_id"),
-                            F.col("last_at").alias("received_at"), F.lit(None).cast("string").alias("node"),
-                            F.col("last_position").alias("position"), "key", "value",
-                            F.lit(through).cast("int").alias("through_batch"))
-    snapshot.write.mode("errorifexists").parquet(new_path)
-    return read_snapshot(spark, new_path)
-
-
-def read_snapshot(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
+def compact(spark: SparkSession, log_root: str, snapshot: str) -> DataFrame:
+    """Bring the snapshot, one write per key, up to the newest batch of the write log.
+
+    Only log batches after the last compaction are read, and only key groups with new writes are
+    written anew, into a folder of their own. A group's former rows stay, so readers and a
+    compaction that failed halfway do no harm."""
+    init_output(spark, f"{snapshot}/groups", spark.createDataFrame([], "key_group int").schema)
+    versions = _versions(spark, snapshot)
+    log = read_batches(spark, log_root).filter(F.col("batch_id") > max(versions.values(), default=-1))
+    log = log.withColumn("key_group", F.pmod(F.xxhash64("key"), F.lit(KEY_GROUPS)).cast("int"))
+    changed = log.groupBy("key_group").agg(F.max("batch_id").alias("batch_id")).collect()
+    if changed:
+        through = max(row.batch_id for row in changed)
+        former = _state_rows(spark, snapshot, {row.key_group: versions[row.key_group] for row in changed if row.key_group in versions})
+        state = R.latest_records(former.unionByName(log.select(*LOG_COLUMNS, "key_group")), by=("key_group",))
+        rows = state.select(F.col("last_request_id").alias("request_id"), F.col("last_at").alias("received_at"),
+                            F.lit(None).cast("string").alias("node"), F.col("last_position").alias("position"),
+                            "key", "value", "key_group")
+        write_batch(rows.repartitionByRange("key_group", "key"), f"{snapshot}/state", through, partition_by=("key_group",))
+        groups = spark.createDataFrame([(row.key_group,) for row in changed], "key_group int")
+        write_batch(groups.coalesce(1), f"{snapshot}/groups", through)
+    return read_snapshot(spark, snapshot)
+
+
+def _versions(spark: SparkSession, snapshot: str) -> dict[int, int]:
+    """The log batch up to which each key group was last written."""
+    groups = read_batches(spark, f"{snapshot}/groups").groupBy("key_group").agg(F.max("batch_id").alias("batch_id"))
+    return {row.key_group: row.batch_id for row in groups.collect()}
+
+
+def _state_rows(spark: SparkSession, snapshot: str, versions: dict[int, int]) -> DataFrame:
+    """The rows of the given key groups; folders of other groups and versions are not read."""
+    if not versions:
+        return spark.createDataFrame([], f"{LOG_SCHEMA}, key_group int")
+    version = F.create_map(*[F.lit(x) for item in versions.items() for x in item])
+    rows = spark.read.schema(f"{LOG_SCHEMA}, batch_id int, key_group int").parquet(f"{snapshot}/state")
+    return rows.filter(F.col("batch_id") == version[F.col("key_group")]).drop("batch_id")
+
+
+def read_snapshot(spark: SparkSession, snapshot: str) -> DataFrame:
+    return _state_rows(spark, snapshot, _versions(spark, snapshot)).select(*LOG_COLUMNS)
 
 
 def burst_results(gap_seconds: float = 4.0) -> Results:
