@@ -61,6 +61,21 @@ def test_replayed_batch_leaves_one_copy(spark):
     assert read_batches(spark, f"{root}/out/alerts").count() == alerts.count()
 
 
+def test_repeated_lines_are_dropped_before_they_are_stored(spark):
+    root = tempfile.mkdtemp(prefix="repeats-")
+    schema = spark.createDataFrame([], FEED_SCHEMA).schema
+    at, text = dt.datetime(2018, 3, 1, 1), "2018-03-01 01:00:00,7,150,350,0,0,0,0"
+    first = [(at, "feed-01", text), (at, "feed-01", text), (None, None, text)]
+    later = [(at, "feed-02", text), (at + dt.timedelta(minutes=1), "feed-01", text)]
+    for part, rows in enumerate([first, later, [], first + later]):
+        _stage(spark, f"{root}/in", part, rows, FEED_SCHEMA)
+    for _ in range(2):
+        lines = stream_files(spark, f"{root}/in/*", schema, max_files_per_trigger=1)
+        run_available(SA.distinct_alert_writer(lines, f"{root}/alerts"), f"{root}/ck")
+    stored = read_batches(spark, f"{root}/alerts").groupBy("batch_id").count().collect()
+    assert {r.batch_id: r["count"] for r in stored} == {0: 4, 1: 4}
+
+
 def test_event_time_and_hourly_counts(spark):
     root = tempfile.mkdtemp(prefix="hours-")
     schema = spark.createDataFrame([], FEED_SCHEMA).schema

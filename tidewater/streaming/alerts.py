@@ -11,7 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tidewater.functions.times import instant_as_wall_clock, wall_clock_hour
 from tidewater.operators import alerts as A
 from tidewater.streaming.completion import Results
-from tidewater.streaming.runner import init_output, stream_files, stream_lines, stream_socket, write_batch
+from tidewater.streaming.runner import init_output, read_batches, stream_files, stream_lines, stream_socket, write_batch
 
 FEED_KEEP = ("received_at", "feed")
 
@@ -47,20 +47,38 @@ def alert_writer(lines: DataFrame, output: str) -> DataStreamWriter:
 
 
 def distinct_alert_writer(lines: DataFrame, output: str) -> DataStreamWriter:
-    """Per micro-batch the alerts of its distinct lines, each batch in its own folder. Copies that
-    arrive in later batches, however late, are dropped on reading (`distinct_alerts`)."""
+    """Per micro-batch the alerts of its distinct lines, each batch in its own folder, without those of
+    lines that an earlier batch had, however long ago.
+
+    Copies have the same arrival time, so only earlier alerts from the batch's own arrival hours are
+    compared; files from other times are skipped."""
+    spark, line = lines.sparkSession, (*FEED_KEEP, "delivered")
+
     def alerts(batch: DataFrame) -> DataFrame:
         distinct = batch.select(*FEED_KEEP, "value").distinct().withColumn("delivered", F.col("value"))
-        keep = (*FEED_KEEP, "delivered")
-        return A.threshold_alerts(A.parse_readings(distinct, keep=keep), keep=keep)
+        return A.threshold_alerts(A.parse_readings(distinct, keep=line), keep=line)
 
-    init_output(lines.sparkSession, output, alerts(lines.sparkSession.createDataFrame([], lines.schema)).schema)
-    return lines.writeStream.foreachBatch(lambda batch, batch_id: write_batch(alerts(batch), output, batch_id))
+    def process(batch: DataFrame, batch_id: int) -> None:
+        new = alerts(batch).persist()
+        try:
+            hours = new.select(wall_clock_hour(F.col("received_at")).alias("hour")).distinct()
+            span = new.agg(F.min("received_at").alias("first"), F.max("received_at").alias("last")).first()
+            near = F.col("received_at").isNull() | F.col("received_at").between(F.lit(span.first), F.lit(span.last))
+            seen = (read_batches(spark, output).filter((F.col("batch_id") < batch_id) & near)
+                    .select(*[F.col(c).alias(f"seen_{c}") for c in line])
+                    .join(hours, wall_clock_hour(F.col("seen_received_at")).eqNullSafe(F.col("hour")), "left_semi"))
+            copy = [F.col(c).eqNullSafe(F.col(f"seen_{c}")) for c in line]
+            write_batch(new.join(seen, copy, "left_anti"), output, batch_id)
+        finally:
+            new.unpersist()
+
+    init_output(spark, output, alerts(spark.createDataFrame([], lines.schema)).schema)
+    return lines.writeStream.foreachBatch(process)
 
 
 def distinct_alerts(per_batch: DataFrame) -> DataFrame:
     """Alerts from distinct deliveries: lines equal in (received_at, feed, value) are one."""
-    return per_batch.dropDuplicates([*FEED_KEEP, "delivered", "metric"]).drop("delivered", "batch_id")
+    return per_batch.drop("delivered", "batch_id")
 
 
 def _hourly_counts(lines: DataFrame) -> DataFrame:

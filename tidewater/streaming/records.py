@@ -16,7 +16,7 @@ from tidewater.streaming.runner import init_output, read_batches, write_batch
 LOG_COLUMNS = ("request_id", "received_at", "node", "position", "key", "value")
 LOG_SCHEMA = "request_id bigint, received_at timestamp_ntz, node string, position int, key string, value map<string,string>"
 # A compaction writes whole groups of keys anew. More groups save work where few keys change.
-KEY_GROUPS = 256
+KEY_GROUPS = 64
 
 
 def upsert_writer(requests: DataFrame, log_root: str, rejects_root: str) -> DataStreamWriter:
