@@ -82,7 +82,7 @@ def comment_month_chart_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def comment_archive_job(spark: SparkSession, data_dir: str, files_per_delivery: int = 1) -> DataFrame:
-    """Export lines streamed into an append-only text archive; returns the archived lines."""
+    """Export lines streamed into a text archive, each delivery in one file; returns the archived lines."""
     run = run_folder(spark, "comment_archive_job")
     lines = table_stream(spark, data_dir, "comment_lines")
     run_available(SC.archive_writer(lines, f"{run}/archive", files_per_delivery), f"{run}/checkpoint")
