@@ -40,6 +40,30 @@ def test_pollution_episodes(spark, dataset):
     assert want and _rows(sensor.pollution_episodes(spark, dataset)) == sorted(want, key=repr)
 
 
+def test_episodes_cross_days_and_read_the_feed_once(spark, tmp_path):
+    # Made-up feed lines for the test; PM2.5 alerts from 150 on.
+    def line(time, pm2_5, station=7):
+        return f"{time},{station},{pm2_5},0,0,0,0,0"
+
+    lines = [line("2018-01-01 22:00:00", 149), line("2018-01-01 23:00:00", 150), line("2018-01-02 12:00:00", 180),
+             line("2018-01-05 01:00:00", 160), line("2018-01-05 01:00:00", 20), line("2018-01-05 01:00:00", 160),
+             line("2018-01-06 01:00:00", 10), line("2018-01-07 01:00:00", 151), line("2018-01-07 02:00:00", -5),
+             line("2018-01-07 03:00:00", 152), line("2018-01-07 04:00:00", 900, 0), line("2018-02-30 00:00:00", 900),
+             line("", 900), line("2018-01-07 05:00:00", "x"), "", None]
+    spark.createDataFrame([(v,) for v in lines], "value string").write.parquet(f"{tmp_path}/sensor_lines.parquet")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        episodes = sensor.pollution_episodes(spark, str(tmp_path))
+        got = sorted((r.station_id, r.metric, str(r.started_at), str(r.ended_at), r.measurements, r.peak) for r in episodes.collect())
+        plan = episodes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == [(7, "PM2.5", "2018-01-01 23:00:00", "2018-01-05 01:00:00", 3, 180),
+                   (7, "PM2.5", "2018-01-07 01:00:00", "2018-01-07 01:00:00", 1, 151),
+                   (7, "PM2.5", "2018-01-07 03:00:00", "2018-01-07 03:00:00", 1, 152)]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
 def test_product_opinions(spark, dataset):
     polarity = {r.word: r.polarity for r in read_table(spark, dataset, "adjectives").collect()}
     texts = read_table(spark, dataset, "comment_texts").collect()

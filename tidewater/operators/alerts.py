pollution_episodes: send the measurements by day once, with alerting values only

Symptom: pollution_episodes wrote 261 MB of shuffle and read it again for 0.04 GB of feed lines.
Evidence: The plan parsed the feed twice, because the measurements and the row per station and day had different filters and columns and so could not share an exchange. Each exchange carried all six values, and one of them six time columns on top.
Fix: Both parts now read the same exchange. Values under their limit are left out before the first one, and an episode is told by the number of measurements under the limit before it instead of by their last time. Days without an alert are dropped before the join.
Effect: at 1 GB of input CPU 792 -> 472 s, shuffle 2.68 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.27 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 369 -> 243 MB; at 6 GB of input CPU 3238 -> 1824 s, shuffle 16.16 -> 4.75 GB, spill 0.00 -> 0.00 GB, read 3.29 -> 1.65 GB, longest task 38 -> 52 s, peak JVM execution memory of a task 705 -> 537 MB; with hot keys, at 1 GB of input CPU 790 -> 465 s, shuffle 2.68 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.27 GB, longest task 23 -> 20 s, peak JVM execution memory of a task 369 -> 243 MB.

@@ -174,25 +174,33 @@ def pollution_episodes(readings: DataFrame, limits=DEFAULT_LIMITS) -> DataFrame:
     """Per station and metric, maximal runs of measurements at or over the limit, by event time.
 
     Readings of one station and time are one measurement with the highest values. Measurements of
-    an episode have in common the last time before them at which the value was under its limit.
-    That time is looked for within the day, and before it in one row per station and day, so a busy
-    station is spread over as many tasks as it has days."""
+    an episode have in common how many measurements under the limit came before them. These are
+    counted within the day, and for earlier days in one row per station and day, so a busy station is
+    spread over as many tasks as it has days.
+
+    Only values at or over their limit are kept, which leaves little to send. Both counts read one
+    exchange of measurements, as both filter on the day and count by `at`: Spark shares an exchange
+    only between plans with equal filters and columns."""
     metrics = [column for _, column, _ in limits]
-    measured = (drop_sentinel(readings).select("station_id", event_wall_clock(F.col("time")).alias("at"), *metrics)
-                .filter(F.col("at").isNotNull())
+    over = [F.when(F.col(column) >= limit, F.col(column)).alias(column) for _, column, limit in limits]
+    measured = (drop_sentinel(readings).select("station_id", event_wall_clock(F.col("time")).alias("at"), *over)
                 .groupBy("station_id", "at").agg(*[F.max(m).alias(m) for m in metrics])
-                .withColumn("_day", F.to_date("at")))
-    day = Window.partitionBy("station_id", "_day").orderBy("at")
-    calm = measured.select("*", *[F.max(F.when(F.col(column) < limit, F.col("at"))).over(day).alias(f"_calm_{column}")
-                                  for _, column, limit in limits])
-    days = calm.groupBy("station_id", "_day").agg(*[F.max(f"_calm_{m}").alias(f"_calm_{m}") for m in metrics])
+                .withColumn("_day", F.to_date("at")).filter(F.col("_day").isNotNull())
+                .repartition("station_id", "_day"))
+    every = F.count("at")
+    days = measured.groupBy("station_id", "_day").agg(
+        (F.count(F.coalesce(*metrics)) > 0).alias("_any"), *[(every - F.count(m)).alias(f"_calm_{m}") for m in metrics])
     earlier = Window.partitionBy("station_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    days = days.select("station_id", "_day", *[F.max(f"_calm_{m}").over(earlier).alias(f"_before_{m}") for m in metrics])
-    checks = F.array(*[
-        F.struct(F.lit(metric).alias("metric"), F.col(column).alias("value"), F.lit(limit).alias("limit"),
-                 F.coalesce(f"_calm_{column}", f"_before_{column}").alias("calm")) for metric, column, limit in limits])
-    over = F.filter(checks, lambda c: c["value"] >= c["limit"])
-    return (calm.join(days, ["station_id", "_day"]).select("station_id", "at", F.inline(over))
+    before = (days.select("station_id", "_day", "_any", *[F.sum(f"_calm_{m}").over(earlier).alias(f"_before_{m}") for m in metrics])
+              .filter("_any").drop("_any"))
+    day = Window.partitionBy("station_id", "_day").orderBy("at")
+    counted = measured.select("*", *[(every.over(day) - F.count(m).over(day)).alias(f"_calm_{m}") for m in metrics])
+    runs = F.array(*[
+        F.struct(F.lit(metric).alias("metric"), F.col(column).alias("value"),
+                 (F.col(f"_calm_{column}") + F.coalesce(f"_before_{column}", F.lit(0))).alias("calm"))
+        for metric, column, _ in limits])
+    return (counted.filter(F.coalesce(*metrics).isNotNull()).join(before, ["station_id", "_day"])
+            .select("station_id", "at", F.inline(F.filter(runs, lambda r: r["value"].isNotNull())))
             .groupBy("station_id", "metric", "calm")
             .agg(F.min("at").alias("started_at"), F.max("at").alias("ended_at"),
                  F.count(F.lit(1)).alias("measurements"), F.max("value").alias("peak")).drop("calm"))
