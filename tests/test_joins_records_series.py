@@ -112,6 +112,46 @@ def test_sessions_cross_bucket_edges(spark):
                    ("n2", base, base, 2)]
 
 
+def test_previous_value_sends_rows_once(spark, tmp_path):
+    base = dt.datetime(2018, 1, 1, 0, 0, 0)
+    hours = [(0, "a"), (0.1, "b"), (0.2, None), (0.3, "c"), (5, "d"), (30, "e"), (30.5, "f")]
+    # The row of 5 o'clock comes twice; rows without key or time are left out, but
+    # the one without a time counts as the first of its key.
+    rows = [("k", base + dt.timedelta(hours=h), n, v) for n, (h, v) in enumerate(hours)]
+    rows += [rows[4], ("j", base, 20, "x"), (None, base, 21, "y"), (None, base, 22, "z"), ("k", None, 23, "w")]
+    spark.createDataFrame(rows, "key string, at timestamp_ntz, id int, value string").write.parquet(f"{tmp_path}/events")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        # A column under a second name, as in a write log.
+        events = spark.read.parquet(f"{tmp_path}/events").selectExpr("key", "at", "id", "id as copy", "value")
+        found = O.previous_value(events, "key", "at", ["id"], "value", "old")
+        got = sorted((r.id, r.copy, r.value or "", r.old or "") for r in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert found.columns == ["key", "at", "id", "copy", "value", "old"]
+    assert got == [(0, 0, "a", "w"), (1, 1, "b", "a"), (2, 2, "", "b"), (3, 3, "c", ""), (4, 4, "d", "c"), (4, 4, "d", "d"),
+                   (5, 5, "e", "d"), (6, 6, "f", "e"), (20, 20, "x", "")]
+    assert plan.count("FileScan") == 1 and "ReusedExchange" in plan
+
+
+def test_attribute_changes_parse_each_body_once(spark, tmp_path):
+    # Made-up write requests for the test.
+    bodies = ['{"key": "k", "value": {"a": "1"}}', '{"key": "k", "value": {"a": "2"}}', '{"key": "k", "value": {"b": "2"}}']
+    spark.createDataFrame([(n, dt.datetime(2018, 1, 1, 3 * n), "n", "/process", b) for n, b in enumerate(bodies)],
+                          "request_id bigint, received_at timestamp_ntz, node string, path string, body string"
+                          ).write.parquet(f"{tmp_path}/put_requests")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        changes = R.attribute_changes(R.parse_writes(spark.read.parquet(f"{tmp_path}/put_requests")))
+        got = sorted((r.request_id, r.attribute, r.change) for r in changes.collect())
+        plan = changes._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert got == [(0, "a", "added"), (1, "a", "changed"), (2, "a", "removed"), (2, "b", "added")]
+    assert plan.count("FileScan") == 1
+
+
 def test_asof_last(spark):
     base = dt.datetime(2018, 1, 1, 0, 0, 0)
     facts = spark.createDataFrame(

record_attribute_changes: parse and send each write once, then only bucket edges by key

Symptom: record_attribute_changes wrote 194 MB of shuffle and read it again for 0.02 GB of requests.
Evidence: The plan parsed every body twice, sent each record's map twice in the same row, and sent the last map of every key and hour two more times, to the key and back.
Fix: Writes go to their key and hour once, and both parts of the query read that exchange. Only the first and last write of an hour go on to the key, where an hour's first write finds its previous one, so nothing is sent back and no join is left.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 762 -> 538 s, shuffle 1.93 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 27 -> 22 s, peak JVM execution memory of a task 260 -> 235 MB; at 6 GB of input CPU 3348 -> 2256 s, shuffle 11.68 -> 7.03 GB, spill 0.00 -> 0.00 GB, read 2.15 -> 1.07 GB, longest task 59 -> 63 s, peak JVM execution memory of a task 570 -> 201 MB; with hot keys, at 1 GB of input CPU 763 -> 553 s, shuffle 1.93 -> 1.14 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.18 GB, longest task 26 -> 26 s, peak JVM execution memory of a task 260 -> 235 MB.

@@ -159,12 +159,26 @@ def next_time(events: DataFrame, key: str, time: str, order: list[str], name: st
 def previous_value(events: DataFrame, key: str, time: str, order: list[str], value: str, name: str,
                    bucket: str = DEFAULT_BUCKET) -> DataFrame:
     """Add `name`, the `value` of the previous row of the same key in (time, *order) order, NULL
-    for the first row. A bucket's first row takes the last value of the key's previous non-empty
-    bucket, from a per-(key, bucket) table."""
-    rows = events.withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
-    held = F.struct(F.col(value).alias("v"))
+    for the first row. Rows without a key or time are left out; one without a time still counts as
+    earlier than the key's other rows.
+
+    Rows are sent to their (key, bucket) once. There each row finds its previous one, except for a
+    bucket's first row: that one is the last row of an earlier bucket. So only the first and last
+    rows of the buckets are sent on and brought together by key. Rows that are equal in time and
+    order count as first or last together, so each row comes out once however they are sorted."""
+    place = F.struct(time, *order)
+    rows = (events.withColumn("_bucket", F.date_trunc(bucket, F.col(time)))
+            .filter(F.col(key).isNotNull()).repartition(key, "_bucket"))
     in_bucket = Window.partitionBy(key, "_bucket").orderBy(time, *order)
-    lasts = rows.groupBy(key, "_bucket").agg(F.max_by(held, F.struct(time, *order)).alias("_last"))
-    carried = lasts.select(key, "_bucket", F.lag("_last").over(Window.partitionBy(key).orderBy("_bucket")).alias("_carried"))
-    joined = rows.withColumn("_previous", F.lag(held).over(in_bucket)).join(carried, [key, "_bucket"])
-    return joined.withColumn(name, F.coalesce("_previous", "_carried")["v"]).drop("_bucket", "_previous", "_carried")
+    whole = in_bucket.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = rows.select("*", F.lag(value).over(in_bucket).alias(name),
+                         (place == F.min(place).over(whole)).alias("_first"),
+                         (place == F.max(place).over(whole)).alias("_last"))
+    across = Window.partitionBy(key).orderBy(time, *order)
+    firsts = placed.filter("_first or _last").withColumn(name, F.lag(value).over(across))
+    columns = [*events.columns, name]
+    # New names for the columns of the union let Spark simplify the plans below it alike, and so
+    # parse and send the rows once for both parts.
+    timed = F.col(time).isNotNull()
+    others = placed.filter(~F.col("_first") & timed).select(*[F.col(c).alias(c) for c in columns])
+    return others.unionByName(firsts.filter(F.col("_first") & timed).select(*columns))
