@@ -167,6 +167,32 @@ def test_asof_last(spark):
                    14: (False, None), 15: (False, None)}
 
 
+def test_asof_last_reads_facts_once(spark, tmp_path):
+    base = dt.datetime(2018, 1, 1, 0, 0, 0)
+    def at(hours):
+        return base + dt.timedelta(hours=hours)
+    facts = [("k", at(0), 1, "v1"), ("k", at(0.2), 2, None), ("k", at(30), 3, "v3"), ("k", at(30), 4, "v4"),
+             ("late", at(9), 5, "x"), (None, at(0), 6, "y"), ("unasked", at(0), 7, "z"), ("timeless", None, 8, "t")]
+    spark.createDataFrame(facts, "key string, at timestamp_ntz, id int, value string").write.parquet(f"{tmp_path}/facts")
+    probes = spark.createDataFrame(
+        [("k", at(0.1), "a"), ("k", at(0.3), "b"), ("k", at(29), "c"), ("k", at(30), "d"), ("k", at(30), "d"), ("k", None, "e"),
+         ("late", at(8), "f"), (None, at(1), "g"), (None, None, "h"), ("new", at(1), "i"), ("timeless", at(1), "j"),
+         ("timeless", None, "k")], "key string, at timestamp_ntz, name string")
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        found = O.asof_last(probes, spark.read.parquet(f"{tmp_path}/facts"), "key", "at", ["id"], "value")
+        got = sorted((r.name, r.found, r.value or "") for r in found.collect())
+        plan = found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert found.columns == ["key", "at", "name", "found", "value"]
+    assert got == [("a", True, "v1"), ("b", True, ""), ("c", True, ""), ("d", True, "v4"), ("d", True, "v4"), ("e", False, ""),
+                   ("f", False, ""), ("g", False, ""), ("h", False, ""), ("i", False, ""), ("j", True, "t"), ("k", True, "t")]
+    assert plan.count("FileScan") == 1 and "hashpartitioning(key" not in plan
+    bare = O.asof_last(probes.select("at", "key"), spark.read.parquet(f"{tmp_path}/facts"), "key", "at", ["id"], "value")
+    assert bare.columns == ["at", "key", "found", "value"] and bare.filter("found").count() == 7
+
+
 DOCS = [
     ("01", "monthcount", '{"_id": {"$oid": "01"}, "2024-02": "5"}'),
     ("02", "monthcount", '{"_id": {"$oid": "02"}, "2024-01": "2"}'),

@@ -13,6 +13,9 @@ from pyspark.sql import functions as F
 
 DEFAULT_BUCKET = "hour"
 
+# Slots over which keys are dealt by hash, to tell keys that nobody asks for.
+KEY_SLOTS = 65_536
+
 
 def _apart(earlier: Column, later: Column) -> Column:
     """Seconds from `earlier` to `later`, on the values themselves (no time-zone conversion)."""
@@ -97,46 +100,43 @@ def asof_last(probes: DataFrame, facts: DataFrame, key: str, time: str, order: l
     Within a (key, bucket) partition, probes and facts are merged in time order (facts first at
     equal times) and each probe takes the last fact seen. A probe whose bucket has no earlier
     fact takes the carry: the last fact of the key's earlier buckets, found on a small
-    per-(key, bucket) timeline. Facts of keys that no probe asks for are left out first.
-    """
-    facts = facts.join(probes.select(key).distinct(), key, "left_semi")
+    per-(key, bucket) timeline. Both read one exchange, in which a busy key is spread by bucket.
+
+    Facts of keys that no probe asks for are left out first, as far as the keys' slots tell: there
+    are KEY_SLOTS of them at most, so the list of slots asked for is small for any number of probes."""
+    def slot(column: str) -> Column:
+        return F.pmod(F.hash(column), F.lit(KEY_SLOTS))
+
+    asked = probes.select(slot(key).alias("_slot")).distinct()
+    facts = (facts.filter(F.col(key).isNotNull()).withColumn("_slot", slot(key))
+             .join(F.broadcast(asked), "_slot", "left_semi"))
     ranks = [f"_o{i}" for i in range(len(order))]
-    fact_rows = facts.filter(F.col(key).isNotNull()).select(F.col(key).alias("_k"), F.col(time).alias("_t"),
-                             *[F.col(c).alias(r) for c, r in zip(order, ranks)],
+    fact_rows = facts.select(F.col(key).alias("_k"), F.col(time).alias("_t"), *[F.col(c).alias(r) for c, r in zip(order, ranks)],
                              F.struct(F.col(value).alias("v")).alias("_w"))
-    fact_rows = fact_rows.withColumn("_b", F.date_trunc(bucket, F.col("_t")))
-    hit_type = fact_rows.schema["_w"].dataType
-    # A probe with a NULL key matches no fact (NULL never equals a key) and comes out not found.
-    probe_rows = probes.select(F.col(key).alias("_k"), F.col(time).alias("_t"),
-                              F.struct(*[F.col(c) for c in probes.columns]).alias("_probe"))
-    probe_rows = probe_rows.withColumn("_b", F.date_trunc(bucket, F.col("_t")))
-
-    # Last fact of each (key, bucket), and for each probe bucket the last fact of earlier buckets.
-    last_in_bucket = fact_rows.groupBy("_k", "_b").agg(
-        F.max_by("_w", F.struct("_t", *ranks)).alias("_w"))
-    probe_buckets = probe_rows.select("_k", "_b").distinct()
-    timeline = (last_in_bucket.withColumn("_kind", F.lit(1))
-                .unionByName(probe_buckets.select("_k", "_b", F.lit(0).alias("_kind"),
-                                                  F.lit(None).cast(hit_type).alias("_w"))))
-    before = Window.partitionBy("_k").orderBy("_b", "_kind").rowsBetween(Window.unboundedPreceding, 0)
+    rest = [c for c in probes.columns if c not in (key, time)]
+    probe_rows = probes.filter(F.col(key).isNotNull()).select(
+        F.col(key).alias("_k"), F.col(time).alias("_t"), F.struct(*rest).alias("_probe"))
+    merged = (fact_rows.unionByName(probe_rows, allowMissingColumns=True)
+              .withColumn("_b", F.date_trunc(bucket, F.col("_t"))).repartition("_k", "_b"))
+
+    # Last fact of each (key, bucket), and for each bucket with probes the last fact of earlier buckets.
+    is_probe = F.col("_probe").isNotNull()
+    timeline = merged.groupBy("_k", "_b").agg(
+        F.max_by("_w", F.when(~is_probe, F.struct("_t", *ranks))).alias("_w"), F.max(is_probe).alias("_asked"))
+    before = Window.partitionBy("_k").orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     carry = (timeline.withColumn("_carry", F.last("_w", ignorenulls=True).over(before))
-             .filter(F.col("_kind") == 0).select("_k", "_b", "_carry"))
-
-    # Facts and probes of a bucket in one time-ordered stream.
-    probe_type = probe_rows.schema["_probe"].dataType
-    merged = (fact_rows.select("_k", "_b", "_t", F.lit(0).alias("_kind"), *ranks, "_w",
-                               F.lit(None).cast(probe_type).alias("_probe"))
-              .unionByName(probe_rows.select("_k", "_b", "_t", F.lit(1).alias("_kind"),
-                                             *[F.lit(None).cast(fact_rows.schema[r].dataType).alias(r) for r in ranks],
-                                             F.lit(None).cast(hit_type).alias("_w"), "_probe")))
-    upto = (Window.partitionBy("_k", "_b").orderBy("_t", "_kind", *ranks)
+             .filter("_asked and _carry is not null").select("_k", "_b", "_carry"))
+
+    upto = (Window.partitionBy("_k", "_b").orderBy("_t", is_probe, *ranks)
             .rowsBetween(Window.unboundedPreceding, 0))
     answered = (merged.withColumn("_seen", F.last("_w", ignorenulls=True).over(upto))
-                .filter(F.col("_kind") == 1)
+                .filter(is_probe)
                 .join(carry, ["_k", "_b"], "left")
-                .select("_probe.*", F.coalesce("_seen", "_carry").alias("_hit")))
+                .select(F.col("_k").alias(key), F.col("_t").alias(time), "_probe.*", F.coalesce("_seen", "_carry").alias("_hit")))
+    # A probe with a NULL key matches no fact (NULL never equals a key) and comes out not found.
+    keyless = probes.filter(F.col(key).isNull()).select("*", F.lit(False).alias("found"))
     return answered.select(*probes.columns, F.col("_hit").isNotNull().alias("found"),
-                           F.col("_hit.v").alias("value"))
+                           F.col("_hit.v").alias("value")).unionByName(keyless, allowMissingColumns=True)
 
 
 def next_time(events: DataFrame, key: str, time: str, order: list[str], name: str = "next_at",
